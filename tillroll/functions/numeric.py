@@ -21,6 +21,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
+def holds(condition: Column) -> Column:
+    """A condition that is false where it would be null."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     """The sum of one or more columns within a row."""
     return reduce(operator.add, terms)
@@ -33,7 +43,12 @@ def double(value: float | None) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false for null, NaN and the infinities."""
-    return F.isnotnull(value) & (F.abs(F.nanvl(value, F.lit(math.inf))) < math.inf)
+    return F.isnotnull(value) & (F.abs(value) < math.inf)
+
+
+def all_finite(names: Iterable[str]) -> Column:
+    """Whether all the named columns hold ordinary numbers."""
+    return all_of(is_finite(F.col(name).cast("double")) for name in names)
 
 
 def finite_or_null(value: Column) -> Column:

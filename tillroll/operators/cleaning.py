@@ -72,6 +72,11 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return raw.where(all_of(validity_rules().values())).withColumn("amount", amount())
 
 
+def market_sales(raw: DataFrame, market: str = HOME_MARKET) -> DataFrame:
+    """One market's valid lines, outliers included, so that no line's fate depends on another."""
+    return valid_lines(raw).where(in_market(market))
+
+
 def outlier_cutoff(raw: DataFrame, probability: float = OUTLIER_QUANTILE) -> float | None:
     """The largest amount that a clean line may have."""
     return quantile(valid_lines(raw), F.col("amount"), probability)
@@ -123,19 +128,19 @@ def funnel(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
     )
 
 
-def summary(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row on a cleaning run: rows kept and removed, customers, dates and revenue."""
-    kept = F.col("kept")
-    removed = F.count_if(~kept)
-    return raw.withColumn("kept", all_of(rules.values())).agg(
-        F.count("*").alias("original_rows"),
-        F.count_if(kept).alias("final_rows"),
+    original = F.lit(raw.count()).cast("bigint")
+    removed = original - F.count("*")
+    return clean.agg(
+        original.alias("original_rows"),
+        F.count("*").alias("final_rows"),
         removed.alias("removed_total"),
-        F.round(percent(removed, F.count("*")), 1).alias("removal_pct"),
-        F.count_distinct(F.when(kept, F.col("customer_id"))).alias("unique_customers"),
-        F.min(F.when(kept, F.col("invoice_date"))).alias("date_range_start"),
-        F.max(F.when(kept, F.col("invoice_date"))).alias("date_range_end"),
-        F.round(total(F.when(kept, amount())), 2).alias("total_revenue"),
+        F.round(percent(removed, original), 1).alias("removal_pct"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.min("invoice_date").alias("date_range_start"),
+        F.max("invoice_date").alias("date_range_end"),
+        F.round(total("amount"), 2).alias("total_revenue"),
     )
 
 

@@ -1,8 +1,9 @@
 """Exact, linearly interpolated quantiles of any amount of data.
 
 Rows are first reduced to one count per distinct value, which is all that a quantile depends on
-and is usually little. Spark's ``percentile`` holds a group's distinct values in one task, so it
-is used only when they are known to be few. Otherwise the values are ranked across the cluster.
+and is usually little. One task ranks a group's distinct values only when they are known to be
+few. Otherwise they are cut into ranges across the cluster, and only the ranges that hold a wanted
+rank are sorted.
 
 Nulls are skipped. Callers turn NaN into null.
 """
@@ -11,12 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import with_running_sum
+from tillroll.functions.numeric import any_of
+from tillroll.operators.skew import BROADCAST_GROUPS, with_running_sum
+from tillroll.sources.tables import small_table
 
-TASK_VALUES = 500_000
+# The most distinct values of one group that a single task is given.
+TASK_VALUES = 200_000
 
 
 def group_quantiles(
@@ -27,11 +31,24 @@ def group_quantiles(
     task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Per group that has values, their number ``n`` and the array of their ``quantiles``."""
-    values = rows.select(*by, value.cast("double").alias("value"), F.lit(1).alias("n"))
-    variety = values.groupBy(*by).agg(F.approx_count_distinct("value", 0.2).alias("variety"))
-    crowded = not variety.where(F.col("variety") > task_values).isEmpty()
-    finish = _across_tasks if crowded else _within_task
-    return finish(_value_counts(values, by), probabilities, by).drop("n_distinct")
+    keys = list(by)
+    values = rows.select(*keys, value.cast("double").alias("value"), F.lit(1).alias("n"))
+    variety = values.groupBy(*keys).agg(F.approx_count_distinct("value", 0.2).alias("variety"))
+    crowded = variety.where(F.col("variety") > task_values).select(*keys)
+    found = crowded.take(BROADCAST_GROUPS + 1)
+
+    if not found:
+        ranked = _rank_within_task(_value_counts(values, keys), keys)
+    elif len(found) > BROADCAST_GROUPS:
+        ranked = _rank_across_tasks(_value_counts(values, keys), probabilities, keys)
+    else:
+        named = F.broadcast(small_table(rows.sparkSession, found, crowded.schema))
+        few = _value_counts(values.join(named, keys, "left_anti"), keys)
+        many = _value_counts(values.join(named, keys, "left_semi"), keys)
+        ranked = _rank_within_task(few, keys).unionByName(
+            _rank_across_tasks(many, probabilities, keys)
+        )
+    return _interpolate(ranked, probabilities, keys)
 
 
 def collect_quantiles(
@@ -51,9 +68,12 @@ def collect_quantiles(
     counts = _value_counts(values, ["measure"])
 
     # The size check rides on the cheap method: its answer stands only if the guard cut nothing.
-    found = _within_task(counts.limit(task_values + 1), probabilities, ["measure"]).collect()
+    in_one_task = F.percentile("value", list(probabilities), F.col("n")).alias("quantiles")
+    guarded = counts.limit(task_values + 1).groupBy("measure")
+    found = guarded.agg(F.count("*").alias("n_distinct"), in_one_task).collect()
     if sum(row.n_distinct for row in found) > task_values:
-        found = _across_tasks(counts, probabilities, ["measure"]).collect()
+        ranked = _rank_across_tasks(counts, probabilities, ["measure"])
+        found = _interpolate(ranked, probabilities, ["measure"]).collect()
 
     by_place = {row.measure: row.quantiles for row in found}
     return {name: by_place.get(at, [None] * len(probabilities)) for at, name in enumerate(measures)}
@@ -70,27 +90,36 @@ def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.where(F.isnotnull("value")).groupBy(*by, "value").agg(F.sum("n").alias("n"))
 
 
-def _summarize(counts: DataFrame, quantiles: Column, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(
-        F.sum("n").alias("n"), F.count("*").alias("n_distinct"), quantiles.alias("quantiles")
-    )
+def _rank_of(probability: float) -> Column:
+    return (F.col("group_total") - 1) * probability
 
 
-def _within_task(counts: DataFrame, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
-    return _summarize(counts, F.percentile("value", list(probabilities), F.col("n")), by)
+def _rank_within_task(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy("value")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {"running": F.sum("n").over(so_far), "group_total": F.sum("n").over(whole)}
+    )
 
 
-def _across_tasks(
+def _rank_across_tasks(
     counts: DataFrame, probabilities: Sequence[float], by: Sequence[str]
 ) -> DataFrame:
+    start, end = F.col("carry"), F.col("carry") + F.col("subtotal")
+    needed = any_of((F.ceil(rank) >= start) & (rank < end) for rank in map(_rank_of, probabilities))
+    return with_running_sum(counts, F.col("n"), ["value"], by, needed=needed)
+
+
+def _interpolate(ranked: DataFrame, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("running") > rank, F.col("value")))
 
-    def interpolate(probability: float) -> Column:
-        rank = (F.col("group_total") - 1) * probability
+    def between_ranks(probability: float) -> Column:
+        rank = _rank_of(probability)
         low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
         share = F.max(rank - F.floor(rank))
         return F.when(low == high, low).otherwise((1 - share) * low + share * high)
 
-    ranked = with_running_sum(counts, F.col("n"), ["value"], by)
-    return _summarize(ranked, F.array(*map(interpolate, probabilities)), by)
+    quantiles = F.array(*map(between_ranks, probabilities))
+    return ranked.groupBy(*by).agg(F.max("group_total").alias("n"), quantiles.alias("quantiles"))

@@ -21,6 +21,7 @@ def with_running_sum(
     order: Sequence[str],
     by: Sequence[str] = (),
     slice_of: Column | None = None,
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add ``running``, the sum of ``value`` up to each row of its group, and ``group_total``.
 
@@ -29,6 +30,10 @@ def with_running_sum(
 
     Slices are ranges of about equal size. A caller that knows an evenly filled expression rising
     with ``order`` can pass it as ``slice_of``, which saves sampling and storing the ranges.
+
+    A caller that looks for certain running sums can say in ``needed`` which slices may hold them,
+    in terms of ``carry`` (the sum before the slice), ``subtotal`` and ``group_total``. Only those
+    slices are then sorted and returned.
     """
     if slice_of is None:
         ranged = rows.repartitionByRange(*by, *order)
@@ -41,16 +46,18 @@ def with_running_sum(
     earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = sliced.groupBy(*slice_keys).agg(F.sum(value).alias("subtotal"))
     carries = subtotals.select(
-        *slice_keys,
+        "*",
         F.coalesce(F.sum("subtotal").over(earlier_slices), F.lit(0)).alias("carry"),
         F.sum("subtotal").over(group).alias("group_total"),
     )
+    if needed is not None:
+        carries = carries.where(needed)
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.join(carries, slice_keys)
         .withColumn("running", F.col("carry") + F.sum(value).over(so_far))
-        .drop("slice", "carry")
+        .drop("slice", "subtotal", "carry")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 from tillroll.sources.schemas import BIGINT, schema_of
-from tillroll.sources.tables import small_table, write_table
+from tillroll.sources.tables import small_table, write_parquet
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,9 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as stored."""
-        return write_table(rows.select(*self.schema.names), f"{self.path}/batch={batch_id}")
+        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        write_parquet(rows.select(*declared), f"{self.path}/batch={batch_id}")
+        return self.read_batches([batch_id]).drop("batch")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those before a given one."""

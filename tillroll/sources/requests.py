@@ -1,7 +1,9 @@
-"""Validation of the JSON requests sent to the scoring service."""
+"""Validation of the JSON requests sent to the scoring service. All of it works on streams too."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ UNSUPPORTED_TYPE = "unsupported_type"
 BAD_BODY = "bad_body"
 
 
+def is_accepted() -> Column:
+    """Whether a parsed request can be scored."""
+    return F.col("status") == OK
+
+
 def parse_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
     """Add ``status``, 'ok' or the first fault found, and ``features``, null unless 'ok'."""
     supported = F.col("content_type").eqNullSafe(CONTENT_TYPE)
@@ -38,29 +45,26 @@ def parse_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -
     return judged.select(*requests.columns, status.alias("status"), features.alias("features"))
 
 
-def distinct_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
-    """Each request once, as the service sees it: 'ok', 'unsupported_type' or 'bad_body'.
+def service_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
+    """Requests as the service sees them: 'ok', 'unsupported_type' or 'bad_body'.
 
-    Bodies can be long, so they are parsed and left behind before repeats are shuffled together.
-    Works on tables and streams alike.
+    Bodies can be long, so they are left behind here, before anything is shuffled.
     """
     status = F.col("status")
     return (
         parse_requests(requests, n_features)
         .withColumn("status", F.when(status.isin(OK, UNSUPPORTED_TYPE), status).otherwise(BAD_BODY))
         .drop("content_type", "request_body")
-        .transform(once_per_request)
     )
 
 
-def once_per_request(requests: DataFrame) -> DataFrame:
-    """Drop the copies of requests that were logged more than once."""
-    # Copies are equal in all columns. A stream keeps the least state by remembering ids alone; a
-    # table avoids a sort by comparing whole rows.
-    return requests.dropDuplicates(["request_id"]) if requests.isStreaming else requests.distinct()
+def accepted_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
+    """The ``request_id``, ``received_at`` and ``features`` of the requests that can be scored."""
+    accepted = parse_requests(requests, n_features).where(is_accepted())
+    return accepted.select("request_id", "received_at", "features")
 
 
-def accepted_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
-    """Each accepted request once: ``request_id``, ``received_at`` and ``features``."""
-    accepted = parse_requests(requests, n_features).where(F.col("status") == OK)
-    return once_per_request(accepted.select("request_id", "received_at", "features"))
+def with_named_features(parsed: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Replace the ``features`` array by one column per position."""
+    named = {name: F.col("features")[slot] for slot, name in enumerate(names)}
+    return parsed.withColumns(named).drop("features")

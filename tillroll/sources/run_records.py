@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import json_values
-from tillroll.sources.schemas import METRICS, PROFILE_STATISTICS
+from tillroll.sources import files
+from tillroll.sources.schemas import METRICS, MODEL_RUNS, PROFILE_STATISTICS
+from tillroll.sources.tables import has_table, read_table, small_table
+
+METRICS_FILE = "metrics.json"
+FEATURE_LIST_FILE = "feature_list.json"
+PROFILE_FILE = "training_profile.json"
+
+# The number under which a single training job's folder is read.
+ONLY_RUN = 0
 
 _METRICS_FIELDS = {
     "model_name": json_values.string,
@@ -18,6 +27,20 @@ _METRICS_FIELDS = {
 }
 
 
+def read_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a training job's folder as one run. A missing file is a null text."""
+    names = (METRICS_FILE, FEATURE_LIST_FILE, PROFILE_FILE)
+    texts = [files.read_text(spark, f"{folder}/{name}") for name in names]
+    return small_table(spark, [(ONLY_RUN, *texts)], MODEL_RUNS)
+
+
+def read_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``model_runs`` table, or the one run of a training job whose folder this is."""
+    if has_table(spark, folder, "model_runs"):
+        return read_table(spark, folder, "model_runs")
+    return read_run(spark, folder)
+
+
 def parse_metrics(runs: DataFrame) -> DataFrame:
     """One typed row per run. A field of the wrong JSON type is null and spoils no other.
 

@@ -9,6 +9,7 @@ INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+DATE = T.DateType()
 SHOP_TIME = T.TimestampNTZType()
 
 
@@ -41,8 +42,9 @@ CLEAN_LINES = schema_of(
 
 LABEL = "total_spend"
 
-# The 30 customer features that a model may choose from.
-_CANDIDATES = schema_of(
+CUSTOMER_FEATURES = schema_of(
+    customer_id=BIGINT,
+    total_spend=DOUBLE,
     num_transactions=BIGINT,
     num_unique_invoices=BIGINT,
     avg_transaction_amount=DOUBLE,
@@ -55,26 +57,64 @@ _CANDIDATES = schema_of(
     max_quantity=BIGINT,
     avg_price=DOUBLE,
     max_price=DOUBLE,
-    days_since_last_purchase=BIGINT,
-    customer_lifetime_days=BIGINT,
-    purchase_frequency_days=DOUBLE,
-    weekend_ratio=DOUBLE,
     avg_month=DOUBLE,
     avg_day_of_week=DOUBLE,
     avg_hour=DOUBLE,
+    weekend_purchases=BIGINT,
     num_unique_products=BIGINT,
     num_unique_descriptions=BIGINT,
+    days_since_last_purchase=BIGINT,
+    customer_lifetime_days=BIGINT,
+    purchase_frequency_days=DOUBLE,
+    weekend_ratio=DOUBLE,
     avg_items_per_invoice=DOUBLE,
     amount_per_unit=DOUBLE,
+    high_value_txn_count=BIGINT,
     high_value_ratio=DOUBLE,
+    frequency=BIGINT,
+    monetary=DOUBLE,
     r_score=INT,
     f_score=INT,
     m_score=INT,
     rfm_score=INT,
     peak_shopping_month=INT,
+    q4_spend=DOUBLE,
     q4_spend_ratio=DOUBLE,
 )
-CANDIDATE_FEATURES = tuple(_CANDIDATES.names)
+
+# The 30 customer features that a model may choose from.
+CANDIDATE_FEATURES = (
+    "num_transactions",
+    "num_unique_invoices",
+    "avg_transaction_amount",
+    "max_transaction_amount",
+    "min_transaction_amount",
+    "std_transaction_amount",
+    "median_transaction",
+    "total_quantity",
+    "avg_quantity",
+    "max_quantity",
+    "avg_price",
+    "max_price",
+    "days_since_last_purchase",
+    "customer_lifetime_days",
+    "purchase_frequency_days",
+    "weekend_ratio",
+    "avg_month",
+    "avg_day_of_week",
+    "avg_hour",
+    "num_unique_products",
+    "num_unique_descriptions",
+    "avg_items_per_invoice",
+    "amount_per_unit",
+    "high_value_ratio",
+    "r_score",
+    "f_score",
+    "m_score",
+    "rfm_score",
+    "peak_shopping_month",
+    "q4_spend_ratio",
+)
 
 # The 16 features of the spend model, in the order of a scoring request's array.
 MODEL_FEATURES = (
@@ -124,7 +164,17 @@ TABLES = {
     "invoice_lines_y2": INVOICE_LINES,
     "invoice_feed": schema_of(*schema_of(message_id=BIGINT, arrived_at=SHOP_TIME), *INVOICE_LINES),
     "invoice_csv": schema_of(record_id=BIGINT, file_name=STRING, record_text=STRING),
-    "customer_exports": schema_of(*schema_of(customer_id=BIGINT, total_spend=DOUBLE), *_CANDIDATES),
+    "clean_lines": CLEAN_LINES,
+    "customer_features": CUSTOMER_FEATURES,
+    "customer_exports": schema_of(
+        *(CUSTOMER_FEATURES[name] for name in ("customer_id", LABEL, *CANDIDATE_FEATURES))
+    ),
+    "split_customers": schema_of(
+        *(CUSTOMER_FEATURES[name] for name in ("customer_id", LABEL, *MODEL_FEATURES)),
+        stratum=INT,
+        split=STRING,
+        fold=INT,
+    ),
     "score_requests": schema_of(
         request_id=BIGINT,
         received_at=SHOP_TIME,

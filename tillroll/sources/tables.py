@@ -1,4 +1,8 @@
-"""Reading and writing Parquet tables."""
+"""Reading and writing Parquet tables.
+
+A table named ``name`` lies at ``<folder>/<name>.parquet``, so one job's output folder can be the
+next one's input folder.
+"""
 
 from __future__ import annotations
 
@@ -22,92 +26,119 @@ class InputError(ValueError):
     """An input is unfit for the job that was asked to read it."""
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(folder: str, name: str) -> str:
     """Where a named table lies: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{folder}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds a table of that name, finished or not."""
+    return files.exists(spark, table_path(folder, name))
+
+
+def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a job wrote the named table to its end."""
+    return files.exists(spark, f"{table_path(folder, name)}/_SUCCESS")
+
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+def read_finished(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Another job's table, refused if that job stopped before it had written all of it."""
+    if not is_finished(spark, folder, name):
+        raise InputError(f"no completely written table at {table_path(folder, name)}")
+    return read_table(spark, folder, name)
 
 
-def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly extracts stacked by column name, repeats kept."""
-    return stack(read_table(spark, data_dir, name) for name in EXTRACTS.values())
+    return stack(read_table(spark, folder, name) for name in EXTRACTS.values())
 
 
-def read_extracts_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_extracts_with_source(spark: SparkSession, folder: str) -> DataFrame:
     """The stacked extracts, with the one that holds each row named in ``source``."""
     return stack(
-        read_table(spark, data_dir, name).withColumn("source", F.lit(source))
+        read_table(spark, folder, name).withColumn("source", F.lit(source))
         for source, name in EXTRACTS.items()
     )
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
+def customer_table_name(spark: SparkSession, folder: str) -> str:
+    """The feature job's own table if ``folder`` holds one, else the one that other shops export."""
+    own = "customer_features"
+    return own if has_table(spark, folder, own) else "customer_exports"
 
 
-def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
-    """Raise an error naming every required column that ``rows`` lacks."""
-    present = set(rows.columns)
-    missing = [name for name in required if name not in present]
-    if missing:
-        raise InputError(f"{what} lacks required columns: {', '.join(missing)}")
+def read_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table of one row per customer, with the label and the candidate features."""
+    name = customer_table_name(spark, folder)
+    return (read_table if name == "customer_exports" else read_finished)(spark, folder, name)
 
 
-def require_stored_columns(
-    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None
-) -> None:
-    """Check the files themselves, since a declared schema reads an absent column as nulls."""
-    stored = spark.read.parquet(table_path(data_dir, name))
-    require_columns(stored, TABLES[name].names if required is None else required, name)
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stored rows in the column order of ``schema``, wherever their partition columns stand."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace all rows at ``path``."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that occur in ``rows`` and return the whole stored table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the named table and return it as stored."""
+    write_parquet(rows, table_path(folder, name), partition_by)
+    return read_parquet(rows.sparkSession, table_path(folder, name), rows.schema)
 
 
-def write_reports(
-    spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name, and return them as stored."""
-    stored = map_concurrently(
-        spark, lambda name: write_table(reports[name], f"{out_dir}/{name}"), reports
-    )
-    return dict(zip(reports, stored))
+    stored = map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
+    return dict(zip(tables, stored))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table in the column order of ``schema``, wherever its partition columns stand."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def read_finished(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Another job's table, refused if that job stopped before it had written all of it."""
-    if not is_finished(spark, path):
-        raise InputError(f"no completely written table at {path}")
-    return read_parquet(spark, path, schema)
+def replace_partitions(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str]
+) -> DataFrame:
+    """Replace only the partitions that occur in ``rows`` and return the whole stored table."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(table_path(folder, name))
+    return read_parquet(rows.sparkSession, table_path(folder, name), rows.schema)
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` ran to its end."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name."""
+    return reduce(lambda first, second: first.unionByName(second), parts)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held in the plan itself, so that reading them starts no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
+    """Raise an error naming every required column that ``rows`` lacks."""
+    present = set(rows.columns)
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise InputError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+def require_stored_columns(
+    spark: SparkSession, folder: str, names: Iterable[str], required: Sequence[str]
+) -> None:
+    """Check the tables' own files, since a declared schema reads an absent column as nulls."""
+
+    def check(name: str) -> None:
+        require_columns(spark.read.parquet(table_path(folder, name)), required, name)
+
+    map_concurrently(spark, check, names)

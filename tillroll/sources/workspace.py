@@ -33,9 +33,14 @@ def _local_folder(master: str) -> str:
     return tempfile.mkdtemp(prefix="tillroll-")
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A name inside the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/folder-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir`` if given, else a new folder inside the shared one."""
-    return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return out_dir or new_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
