@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.sources.schemas import TABLES
+from tillroll.sources.schemas import MODEL_FEATURES, TABLES
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -19,7 +22,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+                # Unless told, DuckDB concludes from a file's statistics that it holds no NaN.
+                scan = f"read_parquet('{source}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -59,3 +64,20 @@ def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def assert_matches_sql(found: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """Assert that a result is what the SQL gives on the same tables."""
     assert_same(found, run_sql(sql, data_dir))
+
+
+def usable_rows(data_dir: str, features: Sequence[str] = MODEL_FEATURES) -> pd.DataFrame:
+    """The exported customers with a positive spend and finite features, by id."""
+    exported = pd.read_parquet(f"{data_dir}/customer_exports.parquet").set_index("customer_id")
+    values = exported[["total_spend", *features]].astype(float).sort_index()
+    return values[np.isfinite(values).all(axis=1) & (values.total_spend > 0)]
+
+
+def r_squared(actual: pd.Series, predicted: pd.Series) -> float:
+    """The share of the variance of ``actual`` that ``predicted`` explains."""
+    return 1 - ((actual - predicted) ** 2).sum() / ((actual - actual.mean()) ** 2).sum()
+
+
+def log_r_squared(actual: pd.Series, predicted: pd.Series) -> float:
+    """The same on the scale ln(1 + x)."""
+    return r_squared(np.log1p(actual), np.log1p(predicted))

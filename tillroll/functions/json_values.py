@@ -6,11 +6,11 @@ null instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import is_finite
-
 _NUMBER_TYPES = "(BIGINT|DECIMAL|DOUBLE)"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -19,6 +19,11 @@ _STANDARD_JSON = {
 }
 
 
+def evaluate_once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once per row however often ``use`` refers to it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def parse_strictly(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``, or null unless it is exactly one valid JSON value of that type.
 
@@ -28,8 +33,7 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"value":'), F.when(is_single, text), F.lit("}"))
     parsed = F.from_json(wrapped, f"value {data_type}, unparsed string", _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda result: result["unparsed"].isNull())
-    return F.get(intact, 0)["value"]
+    return evaluate_once(parsed, lambda result: F.when(result["unparsed"].isNull(), result["value"]))
 
 
 def _cast_if(value: Column, json_type: str, data_type: str) -> Column:
@@ -65,9 +69,3 @@ def strings(value: Column) -> Column:
     """A JSON array, possibly empty, that holds nothing but strings."""
     no_nulls = F.forall(value.try_cast("array<string>"), F.isnotnull)
     return F.when(no_nulls, _cast_if(value, "ARRAY<(STRING|VOID)>", "array<string>"))
-
-
-def finite_numbers(value: Column) -> Column:
-    """A JSON array of one or more finite numbers and nothing else."""
-    all_finite = F.forall(value.try_cast("array<double>"), is_finite)
-    return F.when(all_finite, _cast_if(value, f"ARRAY<{_NUMBER_TYPES}", "array<double>"))

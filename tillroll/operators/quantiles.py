@@ -10,6 +10,7 @@ Nulls are skipped. Callers turn NaN into null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,13 +41,13 @@ def group_quantiles(
     if not found:
         ranked = _rank_within_task(_value_counts(values, keys), keys)
     elif len(found) > BROADCAST_GROUPS:
-        ranked = _rank_across_tasks(_value_counts(values, keys), probabilities, keys)
+        ranked = _rank_across_tasks(_value_counts(values, keys), probabilities, keys, math.inf)
     else:
         named = F.broadcast(small_table(rows.sparkSession, found, crowded.schema))
         few = _value_counts(values.join(named, keys, "left_anti"), keys)
         many = _value_counts(values.join(named, keys, "left_semi"), keys)
         ranked = _rank_within_task(few, keys).unionByName(
-            _rank_across_tasks(many, probabilities, keys)
+            _rank_across_tasks(many, probabilities, keys, len(found))
         )
     return _interpolate(ranked, probabilities, keys)
 
@@ -72,7 +73,7 @@ def collect_quantiles(
     guarded = counts.limit(task_values + 1).groupBy("measure")
     found = guarded.agg(F.count("*").alias("n_distinct"), in_one_task).collect()
     if sum(row.n_distinct for row in found) > task_values:
-        ranked = _rank_across_tasks(counts, probabilities, ["measure"])
+        ranked = _rank_across_tasks(counts, probabilities, ["measure"], len(measures))
         found = _interpolate(ranked, probabilities, ["measure"]).collect()
 
     by_place = {row.measure: row.quantiles for row in found}
@@ -104,11 +105,12 @@ def _rank_within_task(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _rank_across_tasks(
-    counts: DataFrame, probabilities: Sequence[float], by: Sequence[str]
+    counts: DataFrame, probabilities: Sequence[float], by: Sequence[str], max_groups: float
 ) -> DataFrame:
     start, end = F.col("carry"), F.col("carry") + F.col("subtotal")
     needed = any_of((F.ceil(rank) >= start) & (rank < end) for rank in map(_rank_of, probabilities))
-    return with_running_sum(counts, F.col("n"), ["value"], by, needed=needed)
+    max_needed = 2 * len(probabilities) * max_groups
+    return with_running_sum(counts, F.col("n"), ["value"], by, needed=needed, max_needed=max_needed)
 
 
 def _interpolate(ranked: DataFrame, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:

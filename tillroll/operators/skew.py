@@ -5,6 +5,7 @@ Group keys must not be null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ def with_running_sum(
     by: Sequence[str] = (),
     slice_of: Column | None = None,
     needed: Column | None = None,
+    max_needed: float = math.inf,
 ) -> DataFrame:
     """Add ``running``, the sum of ``value`` up to each row of its group, and ``group_total``.
 
@@ -33,7 +35,8 @@ def with_running_sum(
 
     A caller that looks for certain running sums can say in ``needed`` which slices may hold them,
     in terms of ``carry`` (the sum before the slice), ``subtotal`` and ``group_total``. Only those
-    slices are then sorted and returned.
+    slices are then sorted and returned. If it also knows that at most ``max_needed`` are, and
+    that is few, the other slices are not even shuffled.
     """
     if slice_of is None:
         ranged = rows.repartitionByRange(*by, *order)
@@ -52,6 +55,7 @@ def with_running_sum(
     )
     if needed is not None:
         carries = carries.where(needed)
+    carries = carries.hint("broadcast" if max_needed <= BROADCAST_GROUPS else "merge")
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import json_values
+from tillroll.functions.json_values import evaluate_once, parse_strictly, string
+from tillroll.functions.numeric import is_finite
 from tillroll.sources.schemas import MODEL_FEATURES
 
 CONTENT_TYPE = "application/json"
@@ -22,27 +23,48 @@ def is_accepted() -> Column:
 
 
 def parse_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
-    """Add ``status``, 'ok' or the first fault found, and ``features``, null unless 'ok'."""
-    supported = F.col("content_type").eqNullSafe(CONTENT_TYPE)
-
-    def judge(body: Column) -> Column:
-        length = json_values.array_length(body["features"])
-        numbers = json_values.finite_numbers(body["features"])
-        fault = (
-            F.when(~supported, UNSUPPORTED_TYPE)
-            .when(body.isNull(), "bad_json")
-            .when(length.isNull(), "no_features")
-            .when(length != n_features, "wrong_length")
-        )
-        return F.struct(fault.alias("fault"), numbers.alias("numbers"))
+    """Add ``status``, 'ok' or the first fault found, and ``features``, null unless 'ok'.
 
-    text = F.when(supported, F.col("request_body"))
-    body = json_values.parse_strictly(text, "struct<features: variant>")
+    Most bodies are sound and are read straight into numbers. Only the others are examined step by
+    step, which costs several times as much.
+    """
+    body = F.col("request_body")
+    numbers = parse_strictly(body, "struct<features: array<double>>")["features"]
+    verdict = F.when(
+        F.col("content_type") == CONTENT_TYPE,
+        F.coalesce(_accept(numbers, n_features), _examine(body, n_features)),
+    ).otherwise(_reject(UNSUPPORTED_TYPE))
     # Filters can't be pushed below a generator, so no later filter parses the body a second time.
-    judged = requests.select("*", F.inline(F.transform(F.array(body), judge)))
-    status = F.coalesce("fault", F.when(F.col("numbers").isNull(), "bad_value").otherwise(OK))
-    features = F.when(F.col("fault").isNull(), F.col("numbers"))
-    return judged.select(*requests.columns, status.alias("status"), features.alias("features"))
+    return requests.select("*", F.inline(F.array(verdict)))
+
+
+def _reject(fault: str) -> Column:
+    return F.struct(F.lit(fault).alias("status"), F.lit(None).alias("features"))
+
+
+def _accept(numbers: Column, n_features: int) -> Column:
+    def if_complete(values: Column) -> Column:
+        complete = (F.array_size(values) == n_features) & F.forall(values, is_finite)
+        return F.when(complete, F.struct(F.lit(OK).alias("status"), values.alias("features")))
+
+    return evaluate_once(numbers, if_complete)
+
+
+def _examine(body: Column, n_features: int) -> Column:
+    # Read as text, an array and a string that merely looks like one are the same.
+    is_string = F.isnotnull(string(parse_strictly(body, "struct<features: variant>")["features"]))
+
+    def first_fault(document: Column) -> Column:
+        length = F.json_array_length(document["features"])
+        accepted = _accept(parse_strictly(document["features"], "array<double>"), n_features)
+        return (
+            F.when(document.isNull(), _reject("bad_json"))
+            .when(length.isNull() | is_string, _reject("no_features"))
+            .when(length != n_features, _reject("wrong_length"))
+            .otherwise(F.coalesce(accepted, _reject("bad_value")))
+        )
+
+    return evaluate_once(parse_strictly(body, "struct<features: string>"), first_fault)
 
 
 def service_requests(requests: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataFrame:
