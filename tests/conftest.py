@@ -7,6 +7,7 @@ import pytest
 
 from tests import awkward
 from tests.making import store
+from tillroll.operators import skew
 from tillroll.session import build_session
 
 
@@ -58,9 +59,14 @@ def out_dir(tmp_path):
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffles spread over several tasks, as large ones are."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+def shrink_limits(spark, monkeypatch):
+    """Make small inputs take the routes of large ones, their shuffles spread over several tasks."""
+
+    def shrink(task_values=skew.TASK_VALUES, broadcast_rows=skew.BROADCAST_ROWS):
+        monkeypatch.setattr(skew, "TASK_VALUES", task_values)
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    yield shrink
+    spark.conf.unset(merging)

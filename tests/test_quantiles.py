@@ -11,7 +11,10 @@ from tillroll.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 from tillroll.sources.tables import small_table
 
 PROBABILITIES = [0.0, 0.05, 0.2, 0.5, 0.6, 0.999, 1.0]
-ONE_TASK_OR_MANY = pytest.mark.parametrize("task_values", [quantiles.TASK_VALUES, 40, 0])
+
+
+def expected(values):
+    return pytest.approx(np.quantile(values, PROBABILITIES).tolist(), rel=1e-12)
 
 
 @pytest.fixture(scope="module")
@@ -34,40 +37,35 @@ def rows(spark, groups):
     return small_table(spark, cells + gaps, schema_of(name=STRING, x=DOUBLE))
 
 
-@ONE_TASK_OR_MANY
-@pytest.mark.usefixtures("uncoalesced")
-def test_quantiles_per_group(rows, groups, task_values):
-    found = quantiles.group_quantiles(rows, F.col("x"), PROBABILITIES, ["name"], task_values)
-    assert {row.name: (row.n, row.quantiles) for row in found.collect()} == {
-        name: (len(values), pytest.approx(np.quantile(values, PROBABILITIES).tolist(), rel=1e-12))
-        for name, values in groups.items()
-    }
-
-
-@pytest.mark.usefixtures("uncoalesced")
-def test_more_crowded_groups_than_can_be_broadcast(rows, groups, monkeypatch):
-    monkeypatch.setattr(quantiles, "BROADCAST_GROUPS", 1)
-    found = quantiles.group_quantiles(rows, F.col("x"), [0.5], ["name"], task_values=40)
-    medians = {name: np.median(values) for name, values in groups.items()}
-    assert {row.name: row.quantiles[0] for row in found.collect()} == pytest.approx(medians)
+@pytest.mark.parametrize(
+    ("task_values", "broadcast_rows"), [(10_000, 100), (40, 100), (40, 1), (0, 100)]
+)
+def test_quantiles_per_group(rows, groups, shrink_limits, task_values, broadcast_rows):
+    shrink_limits(task_values, broadcast_rows)
+    greatest = F.max("x").alias("greatest")
+    found = quantiles.group_quantiles(rows, F.col("x"), PROBABILITIES, ["name"], greatest)
+    assert {row.name: (row.n, row.greatest, row.quantiles) for row in found.collect()} == {
+        name: (len(values), max(values), expected(values)) for name, values in groups.items()
+    } | {"only nulls": (0, None, None)}
 
 
-@ONE_TASK_OR_MANY
-@pytest.mark.usefixtures("uncoalesced")
-def test_quantiles_of_several_measures(rows, groups, task_values):
+@pytest.mark.parametrize("task_values", [10_000, 40])
+def test_quantiles_of_several_measures(rows, groups, shrink_limits, task_values):
+    shrink_limits(task_values)
     measures = {"x": F.col("x"), "negated": -F.col("x"), "absent": F.lit(None)}
-    found = quantiles.collect_quantiles(rows, measures, PROBABILITIES, task_values=task_values)
     values = np.concatenate(list(groups.values()))
-    assert found["x"] == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
-    assert found["negated"] == pytest.approx(np.quantile(-values, PROBABILITIES), rel=1e-12)
-    assert found["absent"] == [None] * len(PROBABILITIES)
+    assert quantiles.collect_quantiles(rows, measures, PROBABILITIES) == {
+        "x": expected(values),
+        "negated": expected(-values),
+        "absent": [None] * len(PROBABILITIES),
+    }
 
 
-@pytest.mark.usefixtures("uncoalesced")
-def test_ranks_on_the_borders_between_tasks(spark):
-    halfway = [step / 38 for step in range(39)]
-    found = quantiles.collect_quantiles(spark.range(20), {"id": F.col("id")}, halfway, task_values=1)
-    assert found["id"] == pytest.approx([step / 2 for step in range(39)])
+def test_ranks_on_the_borders_between_tasks(spark, shrink_limits):
+    shrink_limits(task_values=1)
+    for rank in (2, 2.5, 3, 4.5, 7.5, 9.5):
+        found = quantiles.quantile(spark.range(17), F.col("id"), rank / 16)
+        assert found == pytest.approx(rank)
 
 
 def test_a_weight_counts_like_repeated_rows(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same
 from tillroll.operators.skew import join_group_values, with_running_sum
 
-pytestmark = pytest.mark.usefixtures("uncoalesced")
+pytestmark = pytest.mark.usefixtures("shrink_limits")
 
 
 @pytest.fixture
@@ -39,9 +39,10 @@ def test_a_hot_group_is_summed_by_several_tasks(rows):
     assert len({row.task for row in placed if row.key == 0}) > 1
 
 
-@pytest.mark.parametrize("broadcast_groups", [1000, 10])
-def test_group_values_reach_every_row_and_no_task_gets_the_hot_key(rows, broadcast_groups):
+@pytest.mark.parametrize("broadcast_rows", [1000, 10])
+def test_group_values_reach_every_row_without_a_hot_task(rows, shrink_limits, broadcast_rows):
+    shrink_limits(broadcast_rows=broadcast_rows)
     per_group = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
-    joined = join_group_values(rows, per_group, ["key"], broadcast_groups)
+    joined = join_group_values(rows, per_group, ["key"])
     assert_same(joined, rows.join(per_group, "key"))
     assert largest_task_share(joined) < 0.25

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import adjusted_skewness, finite_or_null, sum_of
+from tillroll.functions.numeric import finite_or_null, sum_of
 from tillroll.operators.quantiles import group_quantiles
 
 QUINTILE_EDGES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
@@ -39,12 +39,11 @@ def moments() -> list[Column]:
 
 
 def describe(cells: DataFrame, quantiles: Mapping[str, float], *more: Column) -> DataFrame:
-    """Per feature of a long table: its moments, skew, the named exact quantiles and ``more``."""
-    skew = adjusted_skewness("value").alias("skew")
-    summary = cells.groupBy("feature").agg(*moments(), skew, *more)
-    exact = group_quantiles(cells, F.col("value"), list(quantiles.values()), ["feature"])
-    named = (F.col("quantiles")[at].alias(name) for at, name in enumerate(quantiles))
-    return summary.join(exact.select("feature", *named), "feature", "left")
+    """Per feature of a long table: its moments, the named exact quantiles and ``more``."""
+    probabilities = list(quantiles.values())
+    summary = group_quantiles(cells, F.col("value"), probabilities, ["feature"], *moments(), *more)
+    named = {name: F.col("quantiles")[at] for at, name in enumerate(quantiles)}
+    return summary.withColumns(named).drop("n", "quantiles")
 
 
 def edges_below(value: Column, edges: Sequence[Column | float | None]) -> Column:

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.distributions import moments
-from tillroll.operators.quantiles import group_quantiles
+from tillroll.operators.distributions import describe
 
 
 def request_values(accepted: DataFrame, *keep: Column | str) -> DataFrame:
@@ -25,23 +24,19 @@ def mean_shift(mean: Column) -> Column:
 
 def overall_drift(accepted: DataFrame, baseline: DataFrame) -> DataFrame:
     """Per model input: location and spread in the requests, and values outside the known range."""
-    values, value = request_values(accepted), F.col("value")
-    summary = (
-        values.join(F.broadcast(baseline), "slot")
-        .groupBy("slot")
-        .agg(
-            *moments(),
-            F.count_if(value < F.col("seen_min")).alias("n_below"),
-            F.count_if(value > F.col("seen_max")).alias("n_above"),
-        )
+    cells = request_values(accepted).join(F.broadcast(baseline), "slot")
+    summary = describe(
+        cells,
+        {"median": 0.5},
+        F.count_if(F.col("value") < F.col("seen_min")).alias("n_below"),
+        F.count_if(F.col("value") > F.col("seen_max")).alias("n_above"),
     )
-    medians = group_quantiles(values, value, [0.5], ["slot"])
-    report = baseline.join(summary.join(medians, "slot"), "slot", "left").select(
+    report = baseline.join(summary, "feature", "left").select(
         "feature",
         F.col("n_values").alias("n_requests"),
         "mean",
         "std",
-        F.col("quantiles")[0].alias("median"),
+        "median",
         mean_shift(F.col("mean")).alias("mean_shift"),
         (F.col("std") / F.col("spread")).alias("std_ratio"),
         "n_below",

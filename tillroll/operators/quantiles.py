@@ -1,55 +1,47 @@
 """Exact, linearly interpolated quantiles of any amount of data.
 
-Rows are first reduced to one count per distinct value, which is all that a quantile depends on
-and is usually little. One task ranks a group's distinct values only when they are known to be
-few. Otherwise they are cut into ranges across the cluster, and only the ranges that hold a wanted
-rank are sorted.
+Spark's ``percentile`` holds a group's values in one task, so it is used only where they have been
+counted and are few. Otherwise the rows are reduced to one count per distinct value, those are cut
+into ranges across the cluster, and only the ranges that hold a wanted rank are sorted.
 
 Nulls are skipped. Callers turn NaN into null.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import any_of
-from tillroll.operators.skew import BROADCAST_GROUPS, with_running_sum
-from tillroll.sources.tables import small_table
-
-# The most distinct values of one group that a single task is given.
-TASK_VALUES = 200_000
+from tillroll.operators import skew
 
 
 def group_quantiles(
-    rows: DataFrame,
-    value: Column,
-    probabilities: Sequence[float],
-    by: Sequence[str],
-    task_values: int = TASK_VALUES,
+    rows: DataFrame, value: Column, probabilities: Sequence[float], by: Sequence[str], *more: Column
 ) -> DataFrame:
-    """Per group that has values, their number ``n`` and the array of their ``quantiles``."""
-    keys = list(by)
-    values = rows.select(*keys, value.cast("double").alias("value"), F.lit(1).alias("n"))
-    variety = values.groupBy(*keys).agg(F.approx_count_distinct("value", 0.2).alias("variety"))
-    crowded = variety.where(F.col("variety") > task_values).select(*keys)
-    found = crowded.take(BROADCAST_GROUPS + 1)
-
-    if not found:
-        ranked = _rank_within_task(_value_counts(values, keys), keys)
-    elif len(found) > BROADCAST_GROUPS:
-        ranked = _rank_across_tasks(_value_counts(values, keys), probabilities, keys, math.inf)
-    else:
-        named = F.broadcast(small_table(rows.sparkSession, found, crowded.schema))
-        few = _value_counts(values.join(named, keys, "left_anti"), keys)
-        many = _value_counts(values.join(named, keys, "left_semi"), keys)
-        ranked = _rank_within_task(few, keys).unionByName(
-            _rank_across_tasks(many, probabilities, keys, len(found))
-        )
-    return _interpolate(ranked, probabilities, keys)
+    """Per group: the number ``n`` of values, the array of their ``quantiles``, and ``more``."""
+    number = value.cast("double")
+    aggregates = [F.count(number).alias("n"), *more]
+
+    def within_task(small: DataFrame) -> DataFrame:
+        quantiles = F.percentile(number, list(probabilities)).alias("quantiles")
+        return small.groupBy(*by).agg(*aggregates, quantiles)
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        quantiles = large_group_quantiles(large, number, probabilities, by)
+        return large.groupBy(*by).agg(*aggregates).join(quantiles, list(by), "left")
+
+    return skew.by_group_size(rows, by, within_task, across_tasks)
+
+
+def large_group_quantiles(
+    rows: DataFrame, value: Column, probabilities: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """The array of ``quantiles`` of each group that has values, however many."""
+    values = rows.select(*by, value.alias("value"), F.lit(1).alias("n"))
+    return _interpolate(_value_counts(values, by), probabilities, by)
 
 
 def collect_quantiles(
@@ -57,11 +49,11 @@ def collect_quantiles(
     measures: Mapping[str, Column],
     probabilities: Sequence[float],
     weight: Column | None = None,
-    task_values: int = TASK_VALUES,
 ) -> dict[str, list[float | None]]:
     """The quantiles of a few measures over all rows, as constants for later steps.
 
-    A row counts ``weight`` times. A measure without values has None for every quantile.
+    A row counts ``weight`` times. A measure without values has None for every quantile. Measures
+    such as prices have few distinct values in any number of rows, and then one scan is enough.
     """
     numbers = F.array(*(measure.cast("double") for measure in measures.values()))
     times = F.lit(1) if weight is None else weight
@@ -70,11 +62,10 @@ def collect_quantiles(
 
     # The size check rides on the cheap method: its answer stands only if the guard cut nothing.
     in_one_task = F.percentile("value", list(probabilities), F.col("n")).alias("quantiles")
-    guarded = counts.limit(task_values + 1).groupBy("measure")
+    guarded = counts.limit(skew.TASK_VALUES + 1).groupBy("measure")
     found = guarded.agg(F.count("*").alias("n_distinct"), in_one_task).collect()
-    if sum(row.n_distinct for row in found) > task_values:
-        ranked = _rank_across_tasks(counts, probabilities, ["measure"], len(measures))
-        found = _interpolate(ranked, probabilities, ["measure"]).collect()
+    if sum(row.n_distinct for row in found) > skew.TASK_VALUES:
+        found = _interpolate(counts, probabilities, ["measure"]).collect()
 
     by_place = {row.measure: row.quantiles for row in found}
     return {name: by_place.get(at, [None] * len(probabilities)) for at, name in enumerate(measures)}
@@ -91,37 +82,18 @@ def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.where(F.isnotnull("value")).groupBy(*by, "value").agg(F.sum("n").alias("n"))
 
 
-def _rank_of(probability: float) -> Column:
-    return (F.col("group_total") - 1) * probability
-
-
-def _rank_within_task(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*by).orderBy("value")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {"running": F.sum("n").over(so_far), "group_total": F.sum("n").over(whole)}
-    )
-
-
-def _rank_across_tasks(
-    counts: DataFrame, probabilities: Sequence[float], by: Sequence[str], max_groups: float
-) -> DataFrame:
+def _interpolate(counts: DataFrame, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
+    ranks = [(F.col("group_total") - 1) * probability for probability in probabilities]
     start, end = F.col("carry"), F.col("carry") + F.col("subtotal")
-    needed = any_of((F.ceil(rank) >= start) & (rank < end) for rank in map(_rank_of, probabilities))
-    max_needed = 2 * len(probabilities) * max_groups
-    return with_running_sum(counts, F.col("n"), ["value"], by, needed=needed, max_needed=max_needed)
-
+    needed = any_of((F.ceil(rank) >= start) & (rank < end) for rank in ranks)
+    ranked = skew.with_running_sum(counts, F.col("n"), ["value"], by, needed=needed)
 
-def _interpolate(ranked: DataFrame, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("running") > rank, F.col("value")))
+    def value_at(whole_rank: Column) -> Column:
+        return F.min(F.when(F.col("running") > whole_rank, F.col("value")))
 
-    def between_ranks(probability: float) -> Column:
-        rank = _rank_of(probability)
+    def between_neighbours(rank: Column) -> Column:
         low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
         share = F.max(rank - F.floor(rank))
         return F.when(low == high, low).otherwise((1 - share) * low + share * high)
 
-    quantiles = F.array(*map(between_ranks, probabilities))
-    return ranked.groupBy(*by).agg(F.max("group_total").alias("n"), quantiles.alias("quantiles"))
+    return ranked.groupBy(*by).agg(F.array(*map(between_neighbours, ranks)).alias("quantiles"))

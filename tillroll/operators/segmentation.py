@@ -29,19 +29,18 @@ def assign_segments(clean: DataFrame) -> DataFrame:
 def segment_revenue(measures: DataFrame) -> DataFrame:
     """Size, revenue and buying habits of all four segments, from customers' RFM measures."""
     customers = measures.withColumn("segment", segment_of(F.col("monetary")))
-    habits = customers.groupBy("segment").agg(
-        F.count("*").alias("n_customers"),
+    habits = [
         F.sum("monetary").alias("revenue"),
         F.avg("frequency").alias("avg_invoices"),
         F.avg("recency_days").alias("avg_recency_days"),
-    )
-    medians = group_quantiles(customers, F.col("monetary"), [0.5], ["segment"])
+    ]
+    occupied = group_quantiles(customers, F.col("monetary"), [0.5], ["segment"], *habits)
     segments = small_table(measures.sparkSession, zip(SEGMENT_NAMES), schema_of(segment=STRING))
-    four_rows = segments.join(habits.join(medians, "segment"), "segment", "left")
+    four_rows = segments.join(occupied, "segment", "left")
     share = percent(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
     report = four_rows.select(
         "segment",
-        "n_customers",
+        F.col("n").alias("n_customers"),
         "revenue",
         share.alias("revenue_pct"),
         F.col("quantiles")[0].alias("median_spend"),

@@ -1,19 +1,40 @@
-"""Running sums and per-group lookups that stay parallel when one group holds most rows.
+"""Aggregates, running sums and lookups that stay parallel when one group holds most rows.
 
 Group keys must not be null.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import small_table
 from tillroll.sources.workspace import materialize
 
-BROADCAST_GROUPS = 100_000
+# The most values of one group that a single task is given, and the most rows that are broadcast.
+TASK_VALUES = 200_000
+BROADCAST_ROWS = 100_000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def by_group_size(rows: DataFrame, by: Sequence[str], small: Step, large: Step) -> DataFrame:
+    """Apply ``small`` to the groups that fit in a task, ``large`` to the others, and stack both.
+
+    This lets an operator use a cheap method that holds a group in memory, and keep one that
+    spreads a group over the cluster for the few groups that a count shows to need it.
+    """
+    keys = list(by)
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > TASK_VALUES).select(*keys)
+    found = oversized.take(BROADCAST_ROWS + 1)
+    if not found:
+        return small(rows)
+    if len(found) > BROADCAST_ROWS:
+        return large(rows)
+    named = F.broadcast(small_table(rows.sparkSession, found, oversized.schema))
+    return small(rows.join(named, keys, "anti")).unionByName(large(rows.join(named, keys, "semi")))
 
 
 def with_running_sum(
@@ -23,7 +44,6 @@ def with_running_sum(
     by: Sequence[str] = (),
     slice_of: Column | None = None,
     needed: Column | None = None,
-    max_needed: float = math.inf,
 ) -> DataFrame:
     """Add ``running``, the sum of ``value`` up to each row of its group, and ``group_total``.
 
@@ -35,8 +55,7 @@ def with_running_sum(
 
     A caller that looks for certain running sums can say in ``needed`` which slices may hold them,
     in terms of ``carry`` (the sum before the slice), ``subtotal`` and ``group_total``. Only those
-    slices are then sorted and returned. If it also knows that at most ``max_needed`` are, and
-    that is few, the other slices are not even shuffled.
+    slices are then sorted and returned.
     """
     if slice_of is None:
         ranged = rows.repartitionByRange(*by, *order)
@@ -53,36 +72,35 @@ def with_running_sum(
         F.coalesce(F.sum("subtotal").over(earlier_slices), F.lit(0)).alias("carry"),
         F.sum("subtotal").over(group).alias("group_total"),
     )
+
+    # A merge join shares its shuffle with the window. A broadcast spares unneeded slices even that.
+    strategy = "merge"
     if needed is not None:
-        carries = carries.where(needed)
-    carries = carries.hint("broadcast" if max_needed <= BROADCAST_GROUPS else "merge")
+        carries = materialize(carries.where(needed))
+        strategy = "broadcast" if carries.count() <= BROADCAST_ROWS else "merge"
+
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.join(carries, slice_keys)
+        sliced.join(carries.hint(strategy), slice_keys)
         .withColumn("running", F.col("carry") + F.sum(value).over(so_far))
         .drop("slice", "subtotal", "carry")
     )
 
 
-def join_group_values(
-    rows: DataFrame,
-    per_group: DataFrame,
-    by: Sequence[str],
-    broadcast_groups: int = BROADCAST_GROUPS,
-) -> DataFrame:
-    """Give every row the columns of its group's one row in ``per_group``.
+def join_group_values(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give rows the columns of their group's one row in ``per_group``; leave out other groups.
 
-    ``per_group`` holds the size of each group in ``n``. It is broadcast if it has at most
-    ``broadcast_groups`` rows. Beyond that only the heavy groups are, those with more than one
-    part in ``broadcast_groups`` of all rows, and the light ones meet in a shuffle without skew.
+    ``per_group`` holds the size of each group in ``n``. It is broadcast if it is small enough.
+    Beyond that only the heavy groups are, those with more than one part in ``BROADCAST_ROWS`` of
+    all rows, and the light ones meet in a shuffle without skew.
     """
     keys = list(by)
     per_group = materialize(per_group)
     n_groups, n_rows = per_group.agg(F.count("*"), F.sum("n")).first()
-    if n_groups <= broadcast_groups:
+    if n_groups <= BROADCAST_ROWS:
         return rows.join(F.broadcast(per_group), keys)
 
-    heavy = per_group.where(F.col("n") > n_rows / broadcast_groups)
-    light_rows = rows.join(F.broadcast(heavy.select(*keys)), keys, "left_anti")
+    heavy = per_group.where(F.col("n") > n_rows / BROADCAST_ROWS)
+    light_rows = rows.join(F.broadcast(heavy.select(*keys)), keys, "anti")
     return rows.join(F.broadcast(heavy), keys).unionByName(light_rows.join(per_group, keys))

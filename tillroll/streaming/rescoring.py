@@ -109,7 +109,7 @@ class CustomerScores:
         earlier = self._spark.read.parquet(self._history_path(previous))
         affected = materialize(_affected_customers(lines, new, earlier, then, now))
         their_lines = join_group_values(clean, affected, ["customer_id"]).drop("n")
-        unaffected = earlier.join(affected, "customer_id", "left_anti")
+        unaffected = earlier.join(affected, "customer_id", "anti")
         return unaffected.unionByName(features.purchase_history(their_lines, now.median))
 
 

@@ -75,7 +75,7 @@ def stream_segment_upgrades(
     def update(batch: DataFrame, batch_id: int) -> None:
         new = arrivals.write(batch, batch_id)
         earlier = kept_lines.read(before=batch_id)
-        touched = earlier.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+        touched = earlier.join(new.select("customer_id").distinct(), "customer_id", "semi")
         lines = new.withColumn("is_new", F.lit(True)).unionByName(touched, allowMissingColumns=True)
         climbed = materialize(climb(lines))
         run_concurrently(
