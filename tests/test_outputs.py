@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same
 from tests.making import as_arrow, line, store, stored_json, stored_rows
 from tests.stopping import stop_while_writing
 from tillroll.plans import (
@@ -23,6 +23,7 @@ from tillroll.plans import (
     profiling_sql,
     scoring,
 )
+from tillroll.sources.run_records import read_runs
 from tillroll.sources.schemas import CANDIDATE_FEATURES, MODEL_FEATURES, PROFILE_STATISTICS
 from tillroll.sources.tables import InputError
 
@@ -136,3 +137,14 @@ def test_the_written_profile_holds_the_returned_statistics(spark, awkward_dir, o
     assert stored_json(out_dir, "training_profile.json") == {
         row.feature: {name: row[name] for name in PROFILE_STATISTICS} for row in profile
     }
+
+
+def test_an_archive_of_run_folders_reads_like_the_table_of_runs(spark, awkward_dir, tmp_path):
+    names = ("metrics.json", "feature_list.json", "training_profile.json")
+    runs = stored_rows(awkward_dir, "model_runs")[:7]
+    for run_id, *texts in (run.values() for run in runs):
+        folder = Path(store(tmp_path / f"run_id={run_id}", **awkward.model()))
+        for name, text in zip(names, texts):
+            if text is not None:
+                (folder / name).write_text(text)
+    assert_same(read_runs(spark, str(tmp_path)), as_arrow("model_runs", runs))

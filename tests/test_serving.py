@@ -75,7 +75,7 @@ def test_a_saved_forest_keeps_its_importances_and_has_no_tree_twice(spark, fitte
 
 def test_differing_copies_are_noticed(spark, customers, fitted, awkward_dir):
     with pytest.raises(artifacts.InconsistentModel):
-        artifacts.confirm_same_predictions(fitted[0], SpendModel.load(spark, awkward_dir), customers)
+        artifacts.confirmed_predictions(fitted[0], SpendModel.load(spark, awkward_dir), customers)
 
 
 def test_a_forest_too_large_to_broadcast_is_refused(spark, awkward_dir):

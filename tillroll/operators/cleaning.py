@@ -13,7 +13,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import all_of, double, is_missing, nan_to_null, percent, total
+from tillroll.functions.numeric import (
+    all_of,
+    double,
+    is_missing,
+    money,
+    nan_to_null,
+    percent,
+    total,
+)
 from tillroll.functions.shop_time import calendar_columns
 from tillroll.operators.quantiles import collect_quantiles, quantile
 from tillroll.sources.workspace import materialize
@@ -140,7 +148,7 @@ def summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"),
         F.min("invoice_date").alias("date_range_start"),
         F.max("invoice_date").alias("date_range_end"),
-        F.round(total("amount"), 2).alias("total_revenue"),
+        F.round(money(total("amount")), 2).alias("total_revenue"),
     )
 
 

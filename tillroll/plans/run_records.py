@@ -1,7 +1,7 @@
 """Reading, checking and gating the JSON files that training runs leave.
 
-The input folder holds either the ``model_runs`` table or the files of one training job, which are
-then read as run 0.
+The input folder holds the ``model_runs`` table, or the output folders of many training jobs under
+the names ``run_id=<number>``, or the files of one training job, which are then read as run 0.
 """
 
 from __future__ import annotations

@@ -5,13 +5,15 @@ The model is read from ``model_dir``, which is the input folder unless another i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.functions.numeric import all_finite, money
 from tillroll.functions.segments import recommendation, segment_of
-from tillroll.ml.artifacts import confirm_same_predictions
+from tillroll.ml.artifacts import confirmed_predictions
 from tillroll.ml.scaling import Scaling
 from tillroll.ml.serving import SpendModel, impurity_importance
 from tillroll.ml.versions import deployed_folder
@@ -122,10 +124,10 @@ def check_deployed_model(
 
     Fails if two separately loaded copies of the model disagree on any customer.
     """
-    customers = read_customers(spark, data_dir)
-    model = SpendModel.load(spark, model_dir or data_dir)
-    confirm_same_predictions(model, SpendModel.load(spark, model_dir or data_dir), customers)
-    return quality.check_predictions(model.predict(customers))
+    load = partial(SpendModel.load, spark, deployed_folder(spark, model_dir or data_dir))
+    first, second = run_concurrently(spark, load, load)
+    scored = confirmed_predictions(first, second, read_customers(spark, data_dir))
+    return quality.check_predictions(scored)
 
 
 def smoke_score_sample(

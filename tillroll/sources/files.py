@@ -26,6 +26,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder at ``path`` is replaced or added to."""
     file_system, location = _locate(spark, path)

@@ -13,6 +13,11 @@ from tillroll.sources.tables import has_table, read_table, small_table
 METRICS_FILE = "metrics.json"
 FEATURE_LIST_FILE = "feature_list.json"
 PROFILE_FILE = "training_profile.json"
+_RUN_FILES = {
+    "metrics_json": METRICS_FILE,
+    "feature_list_json": FEATURE_LIST_FILE,
+    "profile_json": PROFILE_FILE,
+}
 
 # The number under which a single training job's folder is read.
 ONLY_RUN = 0
@@ -29,15 +34,30 @@ _METRICS_FIELDS = {
 
 def read_run(spark: SparkSession, folder: str) -> DataFrame:
     """The files in a training job's folder as one run. A missing file is a null text."""
-    names = (METRICS_FILE, FEATURE_LIST_FILE, PROFILE_FILE)
-    texts = [files.read_text(spark, f"{folder}/{name}") for name in names]
+    texts = [files.read_text(spark, f"{folder}/{name}") for name in _RUN_FILES.values()]
     return small_table(spark, [(ONLY_RUN, *texts)], MODEL_RUNS)
 
 
+def read_run_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One run for each subfolder ``run_id=<number>`` that has any of the files."""
+    wanted = "{" + ",".join(_RUN_FILES.values()) + "}"
+    reader = spark.read.schema("value string, run_id bigint").option("basePath", folder)
+    texts = reader.text(f"{folder}/run_id=*", wholetext=True, pathGlobFilter=wanted)
+    named = texts.select("run_id", "value", "_metadata.file_name")
+    return named.groupBy("run_id").agg(
+        *(
+            F.max(F.when(F.col("file_name") == name, F.col("value"))).alias(column)
+            for column, name in _RUN_FILES.items()
+        )
+    )
+
+
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``model_runs`` table, or the one run of a training job whose folder this is."""
+    """A folder's runs: its ``model_runs`` table, its archive of runs, or its own files."""
     if has_table(spark, folder, "model_runs"):
         return read_table(spark, folder, "model_runs")
+    if files.any_matching(spark, f"{folder}/run_id=*"):
+        return read_run_archive(spark, folder)
     return read_run(spark, folder)
 
 

@@ -52,12 +52,10 @@ def running_totals(messages: DataFrame) -> DataFrame:
     would grow without bound. So every line states two facts, 'this line was sold' and 'this
     invoice exists', and once repeated facts are dropped, plain counts remain.
     """
-    no_text = F.lit(None).cast("string")
-    facts = F.stack(
-        F.lit(2),
-        *("message_id", no_text, "amount", "invoice_date"),
-        *(F.lit(None), "invoice", F.lit(None), F.lit(None)),
-    ).alias("message_id", "invoice", "amount", "invoice_date")
+    blank = F.lit(None)
+    sold = ("message_id", "amount", "invoice_date", blank)
+    exists = (blank, blank, blank, "invoice")
+    facts = F.stack(F.lit(2), *sold, *exists).alias("message_id", "amount", "sold_at", "invoice")
     stated = cleaning.market_sales(messages).select("customer_id", facts)
     spend = money(F.sum("amount"))
     return (
@@ -68,8 +66,8 @@ def running_totals(messages: DataFrame) -> DataFrame:
             F.count("invoice").alias("n_invoices"),
             spend.alias("total_spend"),
             F.max("amount").alias("max_amount"),
-            F.min("invoice_date").alias("first_purchase"),
-            F.max("invoice_date").alias("last_purchase"),
+            F.min("sold_at").alias("first_purchase"),
+            F.max("sold_at").alias("last_purchase"),
             segment_of(spend).alias("segment"),
         )
     )
