@@ -27,6 +27,11 @@ def _parameters(job: Callable) -> set[str]:
     return set(inspect.signature(job).parameters)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Customer spend analytics.")
@@ -39,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         add("--input", required=True, help="the folder that holds the input tables")
         add("--output", required=True, help="the folder to write to")
         add("--show", type=int, default=0, metavar="N", help="print N rows of the result")
+        add("--conf", type=_setting, action="append", default=[], help="a Spark setting: KEY=VALUE")
         if "model_dir" in _parameters(job):
             add("--model", dest="model_dir", help="the model folder (default: the input folder)")
         if "since" in _parameters(job):
@@ -73,7 +79,7 @@ def is_refusal(result: DataFrame, options: argparse.Namespace) -> bool:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = build_parser().parse_args(arguments)
-    spark = build_session(f"tillroll {options.job.__name__}")
+    spark = build_session(f"tillroll {options.job.__name__}", dict(options.conf))
     try:
         result = run_job(spark, options)
     except InputError as error:
