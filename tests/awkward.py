@@ -33,7 +33,7 @@ ODD_TEXTS = (
     "#hash",
     "tab\tbed",
     "crème \U0001f381",
-    "﻿marked",
+    "\ufeffmarked",
     "long " * 3000,
 )
 

@@ -25,6 +25,7 @@ def stop_while_writing(table: str, finished: bool = False) -> Iterator[None]:
                 Path(path, "_SUCCESS").unlink(missing_ok=True)
             raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", write_and_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

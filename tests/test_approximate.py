@@ -71,9 +71,8 @@ def test_rfm_scores(spark, data_dir):
 
     found = scores.to_pandas()
     assert (found.rfm_score == found.r_score + found.f_score + found.m_score).all()
-    levels = {"recency_days": 6 - found.r_score, "frequency": found.f_score, "monetary": found.m_score}
-    for measure, level in levels.items():
-        values = found[measure]
+    measures = (found.recency_days, found.frequency, found.monetary)
+    for values, level in zip(measures, (6 - found.r_score, found.f_score, found.m_score)):
         for step in range(1, 5):
             edge = values[level <= step].max()
             assert ((values <= edge) == (level <= step)).all()
@@ -89,7 +88,8 @@ def test_training_profile(spark, data_dir):
         if values.empty:
             assert row[1:] == (0, *[None] * 8)
             continue
-        assert row[1:6] == pytest.approx(values.agg(["count", "mean", "std", "min", "max"]).tolist())
+        moments = values.agg(["count", "mean", "std", "min", "max"])
+        assert row[1:6] == pytest.approx(moments.tolist())
         for level, probability in approximate.PROFILE_LEVELS.items():
             assert row[level] in set(values)
             assert_near_rank(row[level], values, probability, 0.001)

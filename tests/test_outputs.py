@@ -97,8 +97,8 @@ def test_bad_records_are_quarantined_with_their_file_and_text(spark, awkward_dir
     loaded = exchange.load_invoice_csv(spark, awkward_dir, out_dir).collect()
     bad = {row.record_id for row in loaded if row.status == "bad"}
     dropped = [row for row in stored_rows(awkward_dir, "invoice_csv") if row["record_id"] in bad]
-    quarantine = pq.read_table(f"{out_dir}/branch_records.parquet/status=bad", columns=[*dropped[0]])
-    assert quarantine.sort_by("record_id").to_pylist() == dropped
+    quarantine = pq.read_table(f"{out_dir}/branch_records.parquet/status=bad")
+    assert quarantine.select(list(dropped[0])).sort_by("record_id").to_pylist() == dropped
 
 
 def test_rejected_requests_are_quarantined_with_their_body(spark, awkward_dir, out_dir):
@@ -111,13 +111,17 @@ def test_rejected_requests_are_quarantined_with_their_body(spark, awkward_dir, o
 
 def test_responses_are_written_as_json_and_rejections_apart(spark, awkward_dir, out_dir):
     answers = scoring.score_requests_batch(spark, awkward_dir, out_dir).collect()
-    written = {row["request_id"]: row["response"] for row in json_lines(f"{out_dir}/responses.json")}
+    responses = json_lines(f"{out_dir}/responses.json")
+    written = {row["request_id"]: row["response"] for row in responses}
     assert written == {row.request_id: json.loads(row.response) for row in answers if row.response}
-    rejected = {row["request_id"]: row["status"] for row in stored_rows(out_dir, "rejected_requests")}
+    apart = stored_rows(out_dir, "rejected_requests")
+    rejected = {row["request_id"]: row["status"] for row in apart}
     assert rejected == {row.request_id: row.status for row in answers if row.status != "ok"}
 
 
-def test_there_is_one_campaign_list_per_segment_and_one_for_the_unscored(spark, awkward_dir, out_dir):
+def test_there_is_one_campaign_list_per_segment_and_one_for_the_unscored(
+    spark, awkward_dir, out_dir
+):
     listed = scoring.campaign_lists(spark, awkward_dir, out_dir).collect()
     folders = Path(out_dir, "campaign_lists.parquet").glob("list=*")
     sizes = {folder.name: pq.read_table(folder).num_rows for folder in folders}

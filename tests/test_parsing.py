@@ -62,8 +62,9 @@ def test_requests_are_judged_like_a_strict_json_parser_would(spark):
     bodies = [
         *(plain.replace("7", value, 1) for value in first_values),
         *(plain[:length] for length in range(len(plain))),
-        *(plain + tail for tail in (" \n", ",", "}", "]", "x", plain, ', "value": {}', "],[1", "\0")),
-        *(head + plain for head in ("\t", "﻿", "[", "// note\n")),
+        *(plain + tail for tail in (" \n", ",", "}", "]", "x", "\0")),
+        *(plain + tail for tail in (plain, ', "value": {}', "],[1")),
+        *(head + plain for head in ("\t", "\ufeff", "[", "// note\n")),
         plain.replace('"', "'"),
         plain.replace("[", '"[').replace("]", ']"'),
         plain.replace("]", ",]"),
@@ -78,7 +79,8 @@ def test_requests_are_judged_like_a_strict_json_parser_would(spark):
         *damaged(plain.replace("}", ', "note": "a\\"b"}'), '{}[]",:.-e019 \\\n', 4000),
     ]
     logged = as_frame(spark, "score_requests", map(request, range(len(bodies)), bodies))
-    found = {row.request_body: (row.status, row.features) for row in parse_requests(logged).collect()}
+    parsed = parse_requests(logged).collect()
+    found = {row.request_body: (row.status, row.features) for row in parsed}
     assert {body: verdict for body, verdict in found.items() if verdict != judge_body(body)} == {}
     assert len({status for status, _ in found.values()}) == 5
 

@@ -96,10 +96,12 @@ def test_an_incomplete_model_is_refused(spark, tmp_path, table, kept, complaint)
 
 def test_a_version_is_served_only_once_it_is_deployed(spark, customers, out_dir):
     def served():
-        return {row.predicted_log for row in SpendModel.load(spark, out_dir).predict(customers).collect()}
+        scored = SpendModel.load(spark, out_dir).predict(customers)
+        return {row.predicted_log for row in scored.collect()}
 
     parts = awkward.model()
-    store(versions.version_folder(out_dir, 9), **parts | {"forest_trees": parts["forest_trees"][:1]})
+    bare_leaf = parts | {"forest_trees": parts["forest_trees"][:1]}
+    store(versions.version_folder(out_dir, 9), **bare_leaf)
     store(versions.version_folder(out_dir, 10), **parts)
     versions.deploy(spark, out_dir, 9)
     assert served() == {6.0}

@@ -67,7 +67,16 @@ def test_a_stop_in_the_middle_of_a_write(spark, tmp_path, out_dir, job, table):
     assert_matches_sql(job(spark, data_dir, out_dir), STATED_RESULTS[job], data_dir)
 
 
-def test_a_late_line_moves_an_upgrade_and_lines_beyond_the_top_are_not_kept(spark, tmp_path, out_dir):
+def test_totals_stay_right_across_a_compaction_of_their_table(spark, tmp_path):
+    job, rows = feed.stream_customer_totals, awkward.tables()["invoice_feed"]
+    for part in range(18):
+        store(tmp_path, invoice_feed=rows[part::18])
+    assert_matches_sql(job(spark, str(tmp_path), pace=FILE_BY_FILE), STATED_RESULTS[job], tmp_path)
+
+
+def test_a_late_line_moves_an_upgrade_and_lines_beyond_the_top_are_not_kept(
+    spark, tmp_path, out_dir
+):
     def reached():
         found = upgrades.stream_segment_upgrades(spark, str(tmp_path), out_dir).collect()
         return {row.segment: (row.message_id, row.running_spend) for row in found}
@@ -82,7 +91,9 @@ def test_a_late_line_moves_an_upgrade_and_lines_beyond_the_top_are_not_kept(spar
     assert reached() == {"Medium Value": (100, 2500), "High Value": (100, 2500), "VIP": (3, 5500)}
 
 
-def test_a_moving_cutoff_brings_in_and_removes_a_customer_without_feed_lines(spark, tmp_path, out_dir):
+def test_a_moving_cutoff_brings_in_and_removes_a_customer_without_feed_lines(
+    spark, tmp_path, out_dir
+):
     def customers_after(*messages):
         store(tmp_path, invoice_feed=messages)
         found = rescoring.stream_rescore_customers(spark, str(tmp_path), out_dir).toArrow()

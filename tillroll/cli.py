@@ -64,7 +64,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         offered["pace"] = Pace(options.every, options.files_per_batch)
     taken = {name: offered[name] for name in _parameters(options.job) & offered.keys()}
     result = options.job(spark, options.input, **taken)
-    return result if "out_dir" in taken else write_table(result, options.output, options.job.__name__)
+    if "out_dir" in taken:
+        return result
+    return write_table(result, options.output, options.job.__name__)
 
 
 def is_refusal(result: DataFrame, options: argparse.Namespace) -> bool:

@@ -33,7 +33,7 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"value":'), F.when(is_single, text), F.lit("}"))
     parsed = F.from_json(wrapped, f"value {data_type}, unparsed string", _STANDARD_JSON)
-    return evaluate_once(parsed, lambda result: F.when(result["unparsed"].isNull(), result["value"]))
+    return evaluate_once(parsed, lambda found: F.when(found["unparsed"].isNull(), found["value"]))
 
 
 def _cast_if(value: Column, json_type: str, data_type: str) -> Column:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.numeric import any_of
+
 SATURDAY = 5
+MAX_SCAN_RANGES = 32
 
 
 def calendar_columns(time: Column) -> dict[str, Column]:
@@ -27,6 +32,22 @@ def moment(time: datetime | None) -> Column:
     return F.lit(time and time.isoformat()).cast("timestamp_ntz")
 
 
+def roughly_within(time: Column, periods: Iterable[tuple[date, date]]) -> Column:
+    """A filter by which a scan can skip files: true from each period's first through its last day.
+
+    If there are many periods, neighbours are bridged, so an exact test has to follow.
+    """
+    ordered = sorted(periods)
+    step = max(1, math.ceil(len(ordered) / MAX_SCAN_RANGES))
+    ranges = [F.lit(False)]
+    for at in range(0, len(ordered), step):
+        bridged = ordered[at : at + step]
+        start = datetime.combine(bridged[0][0], datetime.min.time())
+        end = datetime.combine(bridged[-1][1], datetime.max.time())
+        ranges.append((time >= moment(start)) & (time <= moment(end)))
+    return any_of(ranges)
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Complete 24-hour periods from ``start`` to ``end``, not midnights passed."""
     return F.extract(F.lit("DAY"), end - start).cast("bigint")

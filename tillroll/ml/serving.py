@@ -68,7 +68,9 @@ def _node_arrays(trees: pa.Table) -> tuple[np.ndarray, ...]:
     return roots, exits, np.where(splits, slots, 0), thresholds, values
 
 
-def _forest_function(spark: SparkSession, trees: pa.Table, width: int) -> Callable[[Column], Column]:
+def _forest_function(
+    spark: SparkSession, trees: pa.Table, width: int
+) -> Callable[[Column], Column]:
     """A function from an array of scaled values to the mean of the leaves that it reaches.
 
     Spark ML can't take in trees from a table, and as nested CASE expressions a forest is far
@@ -128,7 +130,8 @@ def impurity_importance(trees: DataFrame, scaling: Scaling) -> DataFrame:
         .select("feature", "slot", importance.alias("importance"), "n_splits")
         .fillna(0)
     )
-    return with_importance_rank(inputs, F.round("importance", RANKING_DECIMALS), "slot").drop("slot")
+    ranked = with_importance_rank(inputs, F.round("importance", RANKING_DECIMALS), "slot")
+    return ranked.drop("slot")
 
 
 def with_importance_rank(features: DataFrame, importance: Column, ties_by: str) -> DataFrame:

@@ -32,8 +32,8 @@ def _near_quantiles(name: str, probabilities: Sequence[float], rank_error: float
 
 def monthly_sketches(raw: DataFrame) -> DataFrame:
     """Per ``period`` (yyyy-MM): the row count and a mergeable sketch of each counted column."""
-    months = raw.groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"))
-    sketches = months.agg(
+    time = F.col("invoice_date")
+    sketches = raw.groupBy(F.year(time).alias("year"), F.month(time).alias("month")).agg(
         F.count("*").alias("n_rows"),
         *(_distinct_sketch(name).alias(name) for name in COUNTED_COLUMNS.values()),
     )

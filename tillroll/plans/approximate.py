@@ -15,7 +15,9 @@ AMOUNT_LEVELS = {"p50": 0.5, "p95": 0.95, "p999": cleaning.OUTLIER_QUANTILE}
 PROFILE_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 
 
-def approx_raw_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_raw_overview(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate the distinct customers, products, invoices and countries per month and in all.
 
     Writes ``monthly_sketches``, from which :func:`tillroll.operators.sketches.span_estimates`

@@ -25,7 +25,9 @@ def clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(read_extracts(spark, data_dir))
 
 
-def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_invoice_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the home market's priced sales to known customers, without outliers.
 
     Writes and returns ``clean_lines``. Also writes the stage counts, the summary, and a report

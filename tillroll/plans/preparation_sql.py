@@ -33,7 +33,8 @@ FROM (UNPIVOT counted ON COLUMNS(*) INTO NAME rule VALUE violations)
 TARGET_SKEW_PROFILE = """
 WITH spends AS (SELECT total_spend AS x FROM customer_exports WHERE isfinite(total_spend)),
 scaled AS (
-    SELECT 'raw' AS scale, x FROM spends UNION ALL SELECT 'log1p', ln(1 + x) FROM spends WHERE x > -1
+    SELECT 'raw' AS scale, x FROM spends
+    UNION ALL SELECT 'log1p', ln(1 + x) FROM spends WHERE x > -1
 )
 SELECT scale, count(x) AS n_customers, min(x) AS min, max(x) AS max, avg(x) AS mean,
     median(x) AS median,

@@ -21,7 +21,9 @@ FROM ({RAW_LINES})
 """
 
 RAW_NULL_PROFILE = f"""
-WITH raw AS (SELECT * REPLACE (CASE WHEN NOT isnan(price) THEN price END AS price) FROM ({RAW_LINES})),
+WITH raw AS (
+    SELECT * REPLACE (CASE WHEN NOT isnan(price) THEN price END AS price) FROM ({RAW_LINES})
+),
 gaps AS (
     UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM raw)
     ON COLUMNS(*) INTO NAME column_name VALUE null_count

@@ -7,14 +7,15 @@ month should hold, and the extracts are read only for the months that hold somet
 
 from __future__ import annotations
 
-from datetime import datetime
+from calendar import monthrange
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.functions.numeric import double
-from tillroll.functions.shop_time import moment
+from tillroll.functions.shop_time import roughly_within
 from tillroll.operators import cleaning
 from tillroll.operators.copies import once_per
 from tillroll.operators.quantiles import quantile
@@ -40,7 +41,9 @@ _TALLY = schema_of(
 )
 
 
-def refresh_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_clean_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add the feed to the stored clean table, rewriting only the months whose lines change.
 
     The first run starts by writing ``clean_lines`` from the extracts, partitioned by month. Every
@@ -118,11 +121,10 @@ def _by_month(contents: DataFrame) -> dict[Month, list[int]]:
 
 
 def _in_months(months: list[Month]) -> Column:
-    """Whether a line falls in one of the months. The plain bound lets the scan skip older files."""
     time = F.col("invoice_date")
+    periods = [(date(*month, 1), date(*month, monthrange(*month)[1])) for month in months]
     numbers = [12 * year + month for year, month in months]
-    earliest = moment(datetime(*min(months), 1))
-    return (time >= earliest) & (12 * F.year(time) + F.month(time)).isin(numbers)
+    return roughly_within(time, periods) & (12 * F.year(time) + F.month(time)).isin(numbers)
 
 
 def _empty_month(spark: SparkSession, out: str, month: Month) -> None:

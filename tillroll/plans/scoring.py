@@ -149,7 +149,8 @@ def smoke_score_sample(
 def deployed_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs of the folder's forest by the squared error that their splits remove."""
     folder = deployed_folder(spark, data_dir)
-    return impurity_importance(read_table(spark, folder, "forest_trees"), Scaling.load(spark, folder))
+    trees = read_table(spark, folder, "forest_trees")
+    return impurity_importance(trees, Scaling.load(spark, folder))
 
 
 def request_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

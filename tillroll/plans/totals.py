@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +47,7 @@ class CustomerTotals:
     def merged_extracts(self) -> list[str]:
         """The names of the extracts that the totals cover, in the order of their merges."""
         entries = (f"{self._log}/{number}.json" for number in self._customers.batch_ids())
-        return [json.loads(files.read_text(self._spark, entry)) for entry in entries]
+        return [files.read_json(self._spark, entry) for entry in entries]
 
     def merge(self, name: str, extract: DataFrame) -> None:
         """Add an extract's lines, unless an extract of that name was merged before."""

@@ -1,4 +1,4 @@
-"""Parquet tables that grow by numbered batches, for jobs that must resume safely.
+"""Parquet tables that change by numbered batches, for jobs that must resume safely.
 
 Every batch has its own folder and counts only once Spark has marked that folder complete. A stop
 therefore leaves the table as it was, and writing a batch again does not double its rows.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +18,17 @@ from tillroll.sources.schemas import BIGINT, schema_of
 from tillroll.sources.tables import small_table, write_parquet
 
 
-@dataclass(frozen=True)
 class BatchTable:
     """A table to which each batch adds rows."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as stored."""
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        write_parquet(rows.select(*declared), f"{self.path}/batch={batch_id}")
-        return self.read_batches([batch_id]).drop("batch")
+        write_parquet(rows.select(*declared), self._folder(batch_id))
+        return self.read_batch(batch_id)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those before a given one."""
@@ -39,53 +36,94 @@ class BatchTable:
         found = (int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(batch_id for batch_id in found if before is None or batch_id < before)
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its number in ``batch``."""
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._read_numbered([batch_id]).drop("batch")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a given batch."""
+        return self._read_numbered(self.batch_ids(before)).drop("batch")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def _read_numbered(self, batch_ids: Sequence[int]) -> DataFrame:
         numbered = schema_of(*self.schema, batch=BIGINT)
         if not batch_ids:
             return small_table(self.spark, [], numbered)
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch_id}" for batch_id in batch_ids))
+        return reader.parquet(*map(self._folder, batch_ids))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a given batch."""
-        return self.read_batches(self.batch_ids(before)).drop("batch")
 
-
-@dataclass(frozen=True)
 class SnapshotTable(BatchTable):
-    """A table that each batch replaces as a whole."""
+    """A table that each batch replaces as a whole.
+
+    So that a long-running stream doesn't fill its storage, the batch folders that this very object
+    created are removed once they are two whole tables behind. The table before the newest stays,
+    for its readers and for a repeat of the last batch. Folders of earlier runs are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema)
+        self._created: list[int] = []
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch, return it as stored, and drop what it has made obsolete."""
+        if not files.exists(self.spark, self._folder(batch_id)):
+            self._created.append(batch_id)
+        stored = super().write(rows, batch_id)
+
+        oldest_needed = min(self._live_batches(before=batch_id), default=batch_id)
+        while self._created and self._created[0] < oldest_needed:
+            files.remove_folder(self.spark, self._folder(self._created.pop(0)))
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches(self.batch_ids(before)[-1:]).drop("batch")
+        """The table as it stands, or as it stood before the latest batch."""
+        return self._read_numbered(self._live_batches(before)).drop("batch")
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        return self.batch_ids(before)[-1:]
 
 
-@dataclass(frozen=True)
-class KeyedTable(BatchTable):
+class KeyedTable(SnapshotTable):
     """A table in which each batch inserts or replaces rows by key.
 
     A batch stores only the rows it changes, and the newest row of a key wins on reading. Every
-    ``compact_every``-th batch stores all rows, so a reader never goes back further than that.
+    ``compact_every``-th batch is a snapshot of all rows, so a reader never goes back further.
     """
 
-    keys: Sequence[str]
-    compact_every: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys, self.compact_every = keys, compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id % self.compact_every == 0 and (earlier := self._live_batches(batch_id)):
+        """Store the changed rows of one batch, or all rows if it is time for a snapshot."""
+        if self._is_snapshot(batch_id) and (earlier := self._live_batches(before=batch_id)):
             changed = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-            rows = self._newest(self.read_batches(earlier).unionByName(changed))
+            rows = self._newest(self._read_numbered(earlier).unionByName(changed))
         return super().write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The newest row of every key, now or before the latest batch."""
         live = self._live_batches(before)
-        versions = self.read_batches(live)
+        versions = self._read_numbered(live)
         return self._newest(versions) if len(live) > 1 else versions.drop("batch")
 
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id % self.compact_every == 0
+
     def _live_batches(self, before: int | None) -> list[int]:
         batch_ids = self.batch_ids(before)
-        whole = [at for at, batch_id in enumerate(batch_ids) if batch_id % self.compact_every == 0]
-        return batch_ids[max(whole, default=0) :]
+        start = max(filter(self._is_snapshot, batch_ids), default=0)
+        return [batch_id for batch_id in batch_ids if batch_id >= start]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "batch").alias("newest")

@@ -51,6 +51,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The document in a small JSON file, or None if there is no such file."""
+    return json.loads(read_text(spark, path) or "null")
+
+
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Write one small document as a single JSON file."""
     content = json.dumps(document, indent=2, allow_nan=False).encode()
@@ -60,3 +65,9 @@ def write_json(spark: SparkSession, document: Any, path: str) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -42,7 +42,7 @@ CLEAN_LINES = schema_of(
 
 LABEL = "total_spend"
 
-CUSTOMER_FEATURES = schema_of(
+_ROLLED_UP = schema_of(
     customer_id=BIGINT,
     total_spend=DOUBLE,
     num_transactions=BIGINT,
@@ -63,6 +63,20 @@ CUSTOMER_FEATURES = schema_of(
     weekend_purchases=BIGINT,
     num_unique_products=BIGINT,
     num_unique_descriptions=BIGINT,
+)
+
+PURCHASE_HISTORY = schema_of(
+    *_ROLLED_UP,
+    n_lines=BIGINT,
+    first_purchase=SHOP_TIME,
+    last_purchase=SHOP_TIME,
+    high_value_txn_count=BIGINT,
+    q4_spend=DOUBLE,
+    monthly_spend=T.ArrayType(DOUBLE),
+)
+
+CUSTOMER_FEATURES = schema_of(
+    *_ROLLED_UP,
     days_since_last_purchase=BIGINT,
     customer_lifetime_days=BIGINT,
     purchase_frequency_days=DOUBLE,

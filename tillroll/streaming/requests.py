@@ -26,7 +26,8 @@ def score_requests_stream(
 ) -> DataFrame:
     """Answer each incoming request once with the deployed model, across restarts.
 
-    Appends to and returns ``responses``, where rejected requests stand with their status.
+    Appends to and returns ``responses``, where rejected requests stand with their status. A newly
+    deployed model is taken up at the next start.
     """
     model = SpendModel.load(spark, model_dir or data_dir)
     incoming = read_stream(spark, data_dir, "score_requests", pace)
@@ -60,7 +61,8 @@ def stream_request_health(
     Upserts into and returns ``request_health``.
     """
     hours = hourly_health(read_stream(spark, data_dir, "score_requests", pace))
-    return keep_current(hours, ["hour_start"], output_folder(spark, out_dir), "request_health", pace)
+    out = output_folder(spark, out_dir)
+    return keep_current(hours, ["hour_start"], out, "request_health", pace)
 
 
 def stream_request_drift(
@@ -72,7 +74,7 @@ def stream_request_drift(
 ) -> DataFrame:
     """Track day by day how far the features in requests lie from the model's training baseline.
 
-    Upserts into and returns ``daily_drift``.
+    Upserts into and returns ``daily_drift``. Give each model its own output folder.
     """
     scaling = Scaling.load(spark, model_dir or data_dir)
     incoming = read_stream(spark, data_dir, "score_requests", pace)

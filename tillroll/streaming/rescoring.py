@@ -8,7 +8,6 @@ Recency and scores depend on all customers, and are derived afresh from their on
 
 from __future__ import annotations
 
-import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +29,11 @@ from tillroll.sources.schemas import (
     DOUBLE,
     INVOICE_LINES,
     LABEL,
+    PURCHASE_HISTORY,
     STRING,
     schema_of,
 )
-from tillroll.sources.tables import read_extracts, small_table, write_parquet
+from tillroll.sources.tables import read_extracts, small_table
 from tillroll.sources.workspace import materialize, output_folder
 from tillroll.streaming.runner import CATCH_UP, Pace, for_each_batch, read_stream
 
@@ -57,66 +57,64 @@ class Thresholds(NamedTuple):
         clean = tally.where(F.col("at_home") & (amount <= double(cutoff)))
         return cls(cutoff, quantile(clean, amount, 0.5, weight))
 
+    def clean(self, lines: DataFrame) -> DataFrame:
+        """The lines that are clean under this cut-off."""
+        return cleaning.clean_lines(lines, cleaning.cleaning_rules(self.cutoff))
+
 
 class CustomerScores:
     """The stored features and scores of all customers, and what is needed to update them."""
 
     def __init__(self, extracts: DataFrame, model: SpendModel, folder: str) -> None:
         self._spark = spark = extracts.sparkSession
-        self._extracts, self._model, self._folder = extracts, model, folder
+        self._extracts, self._model = extracts, model
+        self._thresholds_dir = f"{folder}/amount_thresholds"
         self._arrivals = BatchTable(spark, f"{folder}/valid_feed_lines", INVOICE_LINES)
         self._tallies = SnapshotTable(spark, f"{folder}/amount_tally", _TALLY)
+        self._histories = SnapshotTable(spark, f"{folder}/purchase_history", PURCHASE_HISTORY)
         self.table = SnapshotTable(spark, f"{folder}/live_customer_scores", _SCORES)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of lines to the state that the batches before it left."""
-        previous = max(self.table.batch_ids(before=batch_id), default=None)
         new = self._arrivals.write(batch, batch_id)
         lines = self._extracts.unionByName(self._arrivals.read(before=batch_id + 1))
+        if self.table.batch_ids(before=batch_id):
+            history = self._revised_history(lines, new, batch_id)
+        else:
+            thresholds = self._store_tally(_amounts(lines), batch_id)
+            history = features.purchase_history(thresholds.clean(lines), thresholds.median)
+
+        customers = features.features_from_history(self._histories.write(history, batch_id))
+        scored = self._model.predict(customers)
+        self.table.write(scored.select("*", *recommendation(F.col("predicted"))), batch_id)
 
-        thresholds = Thresholds.of(self._add_to_tally(lines, new, previous, batch_id))
-        files.write_json(self._spark, thresholds, self._thresholds_path(batch_id))
-        history = self._history(lines, new, previous, thresholds)
-        write_parquet(history, self._history_path(batch_id))
+    def _store_tally(self, amounts: DataFrame, batch_id: int) -> Thresholds:
+        tally = amounts.groupBy("amount", "at_home").agg(F.sum("n_lines").alias("n_lines"))
+        thresholds = Thresholds.of(self._tallies.write(tally, batch_id))
+        files.write_json(self._spark, thresholds, f"{self._thresholds_dir}/{batch_id}.json")
+        return thresholds
 
-        stored = self._spark.read.schema(history.schema).parquet(self._history_path(batch_id))
-        scored = self._model.predict(features.features_from_history(stored))
-        self.table.write(scored.select("*", *recommendation(F.col("predicted"))), batch_id)
+    def _revised_history(self, lines: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+        recorded = files.read_json(self._spark, f"{self._thresholds_dir}/{batch_id - 1}.json")
+        amounts = self._tallies.read(before=batch_id).unionByName(_amounts(new))
+        then, now = Thresholds(*recorded), self._store_tally(amounts, batch_id)
 
-    def _thresholds_path(self, batch_id: int) -> str:
-        return f"{self._folder}/amount_thresholds/{batch_id}.json"
-
-    def _history_path(self, batch_id: int) -> str:
-        return f"{self._folder}/purchase_history/batch={batch_id}"
-
-    def _add_to_tally(
-        self, lines: DataFrame, new: DataFrame, previous: int | None, batch_id: int
-    ) -> DataFrame:
-        untallied = cleaning.valid_lines(lines if previous is None else new)
-        ones = untallied.select("amount", cleaning.in_market(), F.lit(1))
-        so_far = self._tallies.read_batches([] if previous is None else [previous]).drop("batch")
-        amounts = so_far.union(ones).groupBy("amount", "at_home")
-        return self._tallies.write(amounts.agg(F.sum("n_lines").alias("n_lines")), batch_id)
-
-    def _history(
-        self, lines: DataFrame, new: DataFrame, previous: int | None, now: Thresholds
-    ) -> DataFrame:
-        clean = cleaning.clean_lines(lines, cleaning.cleaning_rules(now.cutoff))
-        if previous is None:
-            return features.purchase_history(clean, now.median)
-
-        then = Thresholds(*json.loads(files.read_text(self._spark, self._thresholds_path(previous))))
-        earlier = self._spark.read.parquet(self._history_path(previous))
+        earlier = self._histories.read(before=batch_id)
         affected = materialize(_affected_customers(lines, new, earlier, then, now))
-        their_lines = join_group_values(clean, affected, ["customer_id"]).drop("n")
+        their_lines = join_group_values(now.clean(lines), affected, ["customer_id"])
         unaffected = earlier.join(affected, "customer_id", "anti")
         return unaffected.unionByName(features.purchase_history(their_lines, now.median))
 
 
+def _amounts(lines: DataFrame) -> DataFrame:
+    at_home = cleaning.in_market().alias("at_home")
+    return cleaning.valid_lines(lines).select("amount", at_home, F.lit(1).alias("n_lines"))
+
+
 def _affected_customers(
     lines: DataFrame, new: DataFrame, earlier: DataFrame, then: Thresholds, now: Thresholds
 ) -> DataFrame:
-    """The customers whose history may have changed, with about how many lines they have in ``n``."""
+    """The customers whose history may have changed, with their rough number of lines in ``n``."""
     moves = [sorted([old or 0.0, moved or 0.0]) for old, moved in zip(then, now) if old != moved]
     causes = cleaning.market_sales(new)
     if moves:

@@ -102,7 +102,7 @@ class ModelKeeper:
             decided = self._decide(batch_id + 1)
             row = [decided.get(name) for name in _REVIEWS.names]
             self.reviews.write(tables.small_table(self._spark, [row], _REVIEWS), batch_id)
-        recorded = self.reviews.read_batches([batch_id]).first()
+        recorded = self.reviews.read_batch(batch_id).first()
         if recorded.decision == REPLACED:
             versions.deploy(self._spark, self._folder, recorded.deployed_version)
 
@@ -115,8 +115,8 @@ class ModelKeeper:
             return {**review, "decision": STEADY}
 
         # Training is repeatable, so the same customers would only give the same verdict again.
-        source = tables.table_path(self._data_dir, tables.customer_table_name(spark, self._data_dir))
-        signature = files.signature(spark, source)
+        source = tables.customer_table_name(spark, self._data_dir)
+        signature = files.signature(spark, tables.table_path(self._data_dir, source))
         if not self.reviews.read().where(F.col("trained_on") == signature).isEmpty():
             return {**review, "decision": NO_NEW_DATA}
         return {**review, "trained_on": signature, **self._challenge(review_no)}
@@ -128,7 +128,8 @@ class ModelKeeper:
 
         record = run_records.parse_metrics(run_records.read_run(self._spark, folder))
         verdict = gates.release_verdicts(record).first()
-        outcome = {**record.select(*METRICS).first().asDict(), "failed_checks": verdict.failed_checks}
+        metrics = record.select(*METRICS).first().asDict()
+        outcome = {**metrics, "failed_checks": verdict.failed_checks}
         if verdict.approved:
             return {**outcome, "decision": REPLACED, "deployed_version": version}
         return {**outcome, "decision": REFUSED}

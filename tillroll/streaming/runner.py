@@ -23,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark ignores a file that turns up a week older than the newest.
+ANY_FILE_AGE = "36500d"
+
 _start_lock = threading.Lock()
 
 
@@ -42,9 +45,10 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """A table with its declared schema, as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch)
-    # Files are taken however old they are. Spark wants a folder, but lets a pattern match a file.
-    return reader.option("maxFileAge", "36500d").parquet(table_path(folder, "{" + name + "}"))
+    reader = spark.readStream.schema(TABLES[name])
+    paced = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=ANY_FILE_AGE)
+    # Spark wants a folder, but a pattern may match a table that is a single file.
+    return paced.parquet(table_path(folder, "{" + name + "}"))
 
 
 def append_to_table(
@@ -60,7 +64,7 @@ def append_to_table(
 def keep_current(
     aggregated: DataFrame, keys: Sequence[str], folder: str, name: str, pace: Pace
 ) -> DataFrame:
-    """Run a streaming aggregate, upserting the groups that each batch changes; return all groups."""
+    """Run a streaming aggregate, upserting the groups that each batch changes, and return all."""
     table = KeyedTable(aggregated.sparkSession, f"{folder}/{name}", aggregated.schema, keys)
     for_each_batch(aggregated, table.write, folder, name, pace)
     return table.read()

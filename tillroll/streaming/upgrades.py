@@ -38,7 +38,7 @@ _UPGRADES = schema_of(
 
 
 def climb(lines: DataFrame) -> DataFrame:
-    """Each customer's lines up to the one that reaches the top limit, with the ``running`` spend."""
+    """Each customer's lines up to the one that reaches the top limit, with ``running`` spend."""
     amount = F.col("amount")
     below_top = F.col("carry") <= TOP_LIMIT * _SAFETY_FACTOR
     summed = with_running_sum(lines, amount, LINE_ORDER, ["customer_id"], needed=below_top)
