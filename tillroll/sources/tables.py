@@ -36,6 +36,12 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return files.exists(spark, table_path(folder, name))
 
 
+def require_table(spark: SparkSession, folder: str, name: str) -> None:
+    """Raise an error if ``folder`` holds no table of that name."""
+    if not has_table(spark, folder, name):
+        raise InputError(f"no table at {table_path(folder, name)}")
+
+
 def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether a job wrote the named table to its end."""
     return files.exists(spark, f"{table_path(folder, name)}/_SUCCESS")
@@ -43,6 +49,7 @@ def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared schema."""
+    require_table(spark, folder, name)
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
@@ -139,6 +146,7 @@ def require_stored_columns(
     """Check the tables' own files, since a declared schema reads an absent column as nulls."""
 
     def check(name: str) -> None:
+        require_table(spark, folder, name)
         require_columns(spark.read.parquet(table_path(folder, name)), required, name)
 
     map_concurrently(spark, check, names)
