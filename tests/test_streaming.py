@@ -1,5 +1,7 @@
 """Batch boundaries, restarts and stops halfway change the result of no stream."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -123,7 +125,30 @@ def test_every_other_message_is_quarantined_with_a_reason(spark, awkward_dir, ou
     assert all((row["reason"] is None) == (row["outcome"] == "clean") for row in stored)
 
 
-def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path, out_dir):
+    def wait_for_batch(number):
+        commit = Path(out_dir, f"checkpoints/daily_funnel/commits/{number}")
+        deadline = time.monotonic() + 120
+        while not (commit.exists() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.1)
+
+    data_dir = store(tmp_path / "in", invoice_feed=[message(1)])
+    (later,) = Path(store(tmp_path / "later", invoice_feed=[message(2)])).rglob("part-*")
+    pace = runner.Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.stream_daily_funnel, spark, data_dir, out_dir, pace)
+        try:
+            wait_for_batch(0)
+            Path(data_dir, "invoice_feed.parquet/later.parquet").hardlink_to(later)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().n_messages == 2
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, empty_dir, out_dir):
     settings = spark.conf.getAll
-    feed.stream_daily_funnel(spark, empty_dir)
+    feed.stream_daily_funnel(spark, empty_dir, out_dir)
+    assert "RocksDB" in Path(out_dir, "checkpoints/daily_funnel/offsets/0").read_text()
     assert (spark.conf.getAll, spark.streams.active) == (settings, [])

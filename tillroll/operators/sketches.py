@@ -26,8 +26,8 @@ def _distinct_sketch(name: str) -> Column:
 
 
 def _near_quantiles(name: str, probabilities: Sequence[float], rank_error: float) -> Column:
-    # Half of the error allowed is kept in reserve for merging the summaries.
-    return F.percentile_approx(name, list(probabilities), round(2 / rank_error))
+    # Most of the error allowed is kept in reserve for merging summaries and rounding to a rank.
+    return F.percentile_approx(name, list(probabilities), round(3 / rank_error))
 
 
 def monthly_sketches(raw: DataFrame) -> DataFrame:

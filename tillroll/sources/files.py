@@ -57,8 +57,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
-    """Write one small document as a single JSON file."""
-    content = json.dumps(document, indent=2, allow_nan=False).encode()
+    """Write one small document as a single JSON file, with null for numbers that JSON lacks."""
+    standard = json.loads(json.dumps(document), parse_constant=lambda _: None)
+    content = json.dumps(standard, indent=2).encode()
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:

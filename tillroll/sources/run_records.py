@@ -100,8 +100,11 @@ def parse_profiles(runs: DataFrame) -> DataFrame:
 
 def profile_entries(runs: DataFrame) -> DataFrame:
     """One row per run and profiled feature, with its first place in the run's feature list."""
-    entries = parse_profiles(runs).select(
-        "run_id", "listed", F.explode("profile").alias("feature", "statistics")
+    # Ahead of a plain explode Spark would filter out empty maps, parsing every file twice.
+    entries = (
+        parse_profiles(runs)
+        .select("run_id", "listed", F.explode_outer("profile").alias("feature", "statistics"))
+        .where(F.isnotnull("feature"))
     )
     place = F.nullif(F.array_position("listed", F.col("feature")), F.lit(0))
     slot = (place - 1).cast("int").alias("slot")
