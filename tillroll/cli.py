@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,14 @@ from tillroll.plans.run_records import gate_model_metrics
 from tillroll.session import build_session
 from tillroll.sources.run_records import ONLY_RUN
 from tillroll.sources.tables import InputError, write_table
-from tillroll.streaming.runner import CATCH_UP, Pace
+from tillroll.streaming.runner import Pace
 
 EXIT_REFUSED = 1
 EXIT_BAD_INPUT = 2
 
 
-def _parameters(job: Callable) -> set[str]:
-    return set(inspect.signature(job).parameters)
+def _parameters(job: Callable) -> Mapping[str, inspect.Parameter]:
+    return inspect.signature(job).parameters
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -49,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
             add("--model", dest="model_dir", help="the model folder (default: the input folder)")
         if "since" in _parameters(job):
             add("--since", type=date.fromisoformat, help="replace only the months from this day's")
-        if "pace" in _parameters(job):
+        if pace := _parameters(job).get("pace"):
             add("--every", help="keep running, looking for new files this often, e.g. '1 minute'")
-            add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+            add("--files-per-batch", type=int, default=pace.default.files_per_batch)
         if job is gate_model_metrics:
             add("--run-id", type=int, default=ONLY_RUN, help="the run that sets the exit status")
     return parser
@@ -62,7 +62,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     offered = {**vars(options), "out_dir": options.output}
     if "every" in offered:
         offered["pace"] = Pace(options.every, options.files_per_batch)
-    taken = {name: offered[name] for name in _parameters(options.job) & offered.keys()}
+    taken = {name: offered[name] for name in _parameters(options.job) if name in offered}
     result = options.job(spark, options.input, **taken)
     if "out_dir" in taken:
         return result

@@ -198,9 +198,10 @@ def column_report(clean: DataFrame) -> DataFrame:
 
     counts = clean.agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("customer_id").alias("n_customers"),
         F.array(*(findings(*column) for column in clean.dtypes)).alias("findings"),
     )
-    return counts.select("n_rows", "n_customers", F.inline("findings")).select(
+    # Counted apart, so that the other counts aren't shuffled along with every customer.
+    n_customers = clean.agg(F.count_distinct("customer_id")).scalar().alias("n_customers")
+    return counts.select("n_rows", n_customers, F.inline("findings")).select(
         "column_name", "data_type", "n_rows", "n_customers", "null_count", "negative_count"
     )

@@ -35,10 +35,13 @@ from tillroll.sources.schemas import (
 )
 from tillroll.sources.tables import read_extracts, small_table
 from tillroll.sources.workspace import materialize, output_folder
-from tillroll.streaming.runner import CATCH_UP, Pace, for_each_batch, read_stream
+from tillroll.streaming.runner import Pace, for_each_batch, read_stream
 
 BEFORE_THE_FEED = -1
 
+# Every batch scans the history for its customers' lines, so a backlog is best taken in one go.
+LARGE_BATCHES = Pace(files_per_batch=1_000_000)
+
 _TALLY = schema_of(amount=DOUBLE, at_home=BOOLEAN, n_lines=BIGINT)
 _SCORES = schema_of(*CUSTOMER_FEATURES, predicted_spend=DOUBLE, segment=STRING, action=STRING)
 
@@ -130,7 +133,7 @@ def stream_rescore_customers(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    pace: Pace = LARGE_BATCHES,
 ) -> DataFrame:
     """Keep all customers' features and predictions as a rebuild from extracts and feed would be.
 

@@ -15,12 +15,13 @@ from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import read_parquet, require_table, table_path
 
 # The ids that a stream has seen outgrow any heap, so state lives on disk unless the session says
-# otherwise, and only its changes are uploaded with each batch.
+# otherwise. Only its changes are uploaded, and no extra lookup is spent on counting its rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # By default Spark ignores a file that turns up a week older than the newest.
