@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.ml import splits, versions
+from tillroll.ml.fitting import NoTrainingRows
 from tillroll.ml.recipes import LIGHT_FOREST, Recipe
 from tillroll.ml.scaling import Scaling
 from tillroll.ml.training import train_single
@@ -124,7 +125,10 @@ class ModelKeeper:
     def _challenge(self, version: int) -> dict[str, object]:
         folder = versions.version_folder(self._folder, version)
         usable = splits.usable_customers(tables.read_customers(self._spark, self._data_dir))
-        train_single(self._recipe, materialize(splits.with_stratified_split(usable)), folder)
+        try:
+            train_single(self._recipe, materialize(splits.with_stratified_split(usable)), folder)
+        except NoTrainingRows:
+            return {"decision": NO_NEW_DATA}
 
         record = run_records.parse_metrics(run_records.read_run(self._spark, folder))
         verdict = gates.release_verdicts(record).first()
