@@ -1,6 +1,7 @@
 """Properties of the physical plans and of the workspace that matter on a cluster."""
 
 import re
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -82,12 +83,15 @@ class ClusterContext:
         return self.folder
 
     def setCheckpointDir(self, folder):
-        self.folder = folder
+        self.folder = f"{folder}/{uuid.uuid4()}"
 
 
 def test_a_cluster_uses_its_shared_folder_and_must_name_one():
     named = {"spark.checkpoint.dir": "hdfs:///shared"}
     session = SimpleNamespace(sparkContext=ClusterContext(), conf=named)
     assert workspace.output_folder(session, None).startswith("hdfs:///shared/")
+    assert workspace.shared_folder(session) == workspace.shared_folder(session)
+    named["spark.checkpoint.dir"] = "hdfs:///moved"
+    assert workspace.shared_folder(session).startswith("hdfs:///moved/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=ClusterContext(), conf={}))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if current is None or (configured and not _lies_in(current, configured)):
             context.setCheckpointDir(configured or _local_folder(context.master))
         return context.getCheckpointDir()
 
 
+def _lies_in(folder: str, parent: str) -> bool:
+    return posixpath.dirname(folder).endswith(posixpath.normpath(urlparse(parent).path))
+
+
 def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.mkdtemp(prefix="tillroll-")
 
