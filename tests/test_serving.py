@@ -9,10 +9,12 @@ from tests import awkward
 from tests.comparing import assert_same
 from tests.making import SMALL_BOOSTING, SMALL_FOREST, as_frame, store, stored_rows
 from tillroll.ml import artifacts, versions
-from tillroll.ml.fitting import fit_models
+from tillroll.ml.fitting import fit_models, labelled_points
 from tillroll.ml.serving import SpendModel
+from tillroll.ml.tree_tables import stored_nodes, tree_table
 from tillroll.plans import scoring
 from tillroll.sources.tables import InputError, read_customers
+from tillroll.streaming.runner import CATCH_UP, append_to_table, read_stream
 
 
 def walk(tree, scaled):
@@ -78,9 +80,31 @@ def test_differing_copies_are_noticed(spark, customers, fitted, awkward_dir):
         artifacts.confirmed_predictions(fitted[0], SpendModel.load(spark, awkward_dir), customers)
 
 
-def test_a_forest_too_large_to_broadcast_is_refused(spark, awkward_dir):
-    with pytest.raises(InputError, match="9 nodes"):
-        SpendModel.load(spark, awkward_dir, max_nodes=8)
+@pytest.mark.parametrize(("folder", "max_nodes"), [("awkward_dir", 1), ("small_dir", 10_000)])
+def test_a_forest_too_large_to_broadcast_is_scored_in_groups(spark, request, folder, max_nodes):
+    data_dir = request.getfixturevalue(folder)
+    rows = read_customers(spark, data_dir)
+    whole, grouped = SpendModel.load(spark, data_dir), SpendModel.load(spark, data_dir, max_nodes)
+    assert_same(grouped.predict(rows), whole.predict(rows))
+    reasons = ("customer_id", "base_log", "posexplode(contributions)")
+    assert_same(*(model.explain(rows).selectExpr(*reasons) for model in (grouped, whole)))
+
+
+def test_a_stream_is_scored_in_groups_too(spark, awkward_dir, out_dir):
+    incoming = read_stream(spark, awkward_dir, "customer_exports", CATCH_UP)
+    scored = SpendModel.load(spark, awkward_dir, max_nodes=1).predict(incoming)
+    expected = SpendModel.load(spark, awkward_dir).predict(read_customers(spark, awkward_dir))
+    assert_same(append_to_table(scored, out_dir, "scores", CATCH_UP), expected)
+
+
+@pytest.mark.parametrize("recipe", [SMALL_FOREST, SMALL_BOOSTING], ids=["forest", "boosting"])
+def test_a_table_of_trees_predicts_as_spark_ml_does(spark, customers, fitted, recipe):
+    scaling = fitted[0].scaling
+    points = labelled_points(customers, scaling)
+    ensemble = recipe.estimators(200)[0].fit(points)
+    found = SpendModel(scaling, tree_table(stored_nodes(spark, ensemble))).predict(customers)
+    expected = ensemble.transform(points).selectExpr("prediction AS predicted_log")
+    assert_same(found.select("predicted_log"), expected)
 
 
 @pytest.mark.parametrize(

@@ -7,53 +7,95 @@ that layout, so their models and one trained elsewhere are served by the same co
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import run_concurrently
-from tillroll.functions.numeric import RANKING_DECIMALS, all_finite, total
+from tillroll.functions.numeric import RANKING_DECIMALS, all_finite
 from tillroll.ml.scaling import Scaling
 from tillroll.ml.versions import deployed_folder
 from tillroll.sources.tables import InputError, read_table
+from tillroll.sources.workspace import materialize
 
-# Every executor gets a copy of the forest, at 28 bytes per node.
+# The most nodes, of 28 bytes each, that are broadcast at once.
 MAX_NODES = 10_000_000
 N_TOP_FEATURES = 10
 
 _ROUTING_COLUMNS = ("left_child", "right_child", "split_slot", "threshold", "node_value")
 
 
-@dataclass(frozen=True)
 class SpendModel:
-    """A stored forest with its scaling, ready to score tables and streams without a shuffle."""
+    """A stored forest with its scaling, ready to score tables and streams without a shuffle.
 
-    scaling: Scaling
-    mean_leaf_value: Callable[[Column], Column]
+    A forest of more than ``max_nodes`` is broadcast in groups of trees. A table passes one group
+    after the other, and its sums are stored in between. A stream has to hold all groups at once.
+    """
+
+    def __init__(self, scaling: Scaling, trees: DataFrame, max_nodes: int = MAX_NODES) -> None:
+        self.scaling, self._trees = scaling, trees
+        outline = trees.select("tree_id", F.size("node_value"), F.get("node_value", 0)).collect()
+        if not outline:
+            raise InputError("the forest has 0 nodes")
+        self._n_trees = len(outline)
+        self._base_log = sum(root for *_, root in sorted(outline)) / len(outline)
+
+        self._groups: list[list[int]] = []
+        room = 0
+        for tree_id, n_nodes, _ in sorted(outline):
+            if n_nodes > room:
+                self._groups.append([])
+                room = max_nodes
+            self._groups[-1].append(tree_id)
+            room -= n_nodes
+        self._last_group = self._broadcast(self._groups.pop())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, max_nodes: int = MAX_NODES) -> SpendModel:
-        """Read a model folder, refusing a forest that is empty or too large to broadcast."""
+        """Read the model that a folder has in service."""
         folder = deployed_folder(spark, folder)
         trees = read_table(spark, folder, "forest_trees")
-        scaling, (n_nodes,) = run_concurrently(
-            spark,
-            lambda: Scaling.load(spark, folder),
-            trees.agg(total(F.size("left_child"))).first,
-        )
-        if not 0 < n_nodes <= max_nodes:
-            raise InputError(f"the forest in {folder} has {n_nodes} nodes, not 1 to {max_nodes}")
-        routing = trees.select("tree_id", *_ROUTING_COLUMNS).toArrow().sort_by("tree_id")
-        return cls(scaling, _forest_function(spark, routing, len(scaling.inputs)))
+        return cls(Scaling.load(spark, folder), trees, max_nodes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_log`` and ``predicted`` pounds; null where a feature isn't finite."""
-        complete = F.when(all_finite(self.scaling.features), self.scaling.scaled())
-        scored = rows.withColumn("predicted_log", self.mean_leaf_value(complete))
-        return scored.withColumn("predicted", F.expm1("predicted_log"))
+        return self._with_means(rows, explained=False).drop("tree_means")
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the predictions, the roots' mean ``base_log``, and ``contributions`` by slot.
+
+        Each step down a tree credits its change in value to the feature that decided it, so base
+        and contributions add up to ``predicted_log``.
+        """
+        contributions = F.slice("tree_means", 2, len(self.scaling.inputs))
+        reasons = {"base_log": F.lit(self._base_log), "contributions": contributions}
+        return self._with_means(rows, explained=True).withColumns(reasons).drop("tree_means")
+
+    def _with_means(self, rows: DataFrame, explained: bool) -> DataFrame:
+        scaled = F.when(all_finite(self.scaling.features), self.scaling.scaled())
+
+        def add(so_far: DataFrame, group: Broadcast) -> DataFrame:
+            share = _walker(group, self._n_trees, len(self.scaling.inputs), explained)(scaled)
+            if so_far is not rows:
+                share = F.zip_with("tree_means", share, lambda x, y: x + y)
+            return so_far.withColumn("tree_means", share)
+
+        summed = rows
+        for group in map(self._broadcast, self._groups):
+            summed = add(summed, group)
+            if not rows.isStreaming:
+                summed = materialize(summed)
+                group.destroy()
+        output = F.col("tree_means")[0]
+        predictions = {"predicted_log": output, "predicted": F.expm1(output)}
+        return add(summed, self._last_group).withColumns(predictions)
+
+    def _broadcast(self, tree_ids: list[int]) -> Broadcast:
+        group = self._trees.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
+        routing = group.select("tree_id", *_ROUTING_COLUMNS).toArrow().sort_by("tree_id")
+        return group.sparkSession.sparkContext.broadcast(_node_arrays(routing))
 
 
 def _node_arrays(trees: pa.Table) -> tuple[np.ndarray, ...]:
@@ -68,33 +110,36 @@ def _node_arrays(trees: pa.Table) -> tuple[np.ndarray, ...]:
     return roots, exits, np.where(splits, slots, 0), thresholds, values
 
 
-def _forest_function(
-    spark: SparkSession, trees: pa.Table, width: int
+def _walker(
+    group: Broadcast, n_trees: int, width: int, explained: bool
 ) -> Callable[[Column], Column]:
-    """A function from an array of scaled values to the mean of the leaves that it reaches.
+    """A function from scaled values to a group's share of the mean leaf value, and of each credit.
 
     Spark ML can't take in trees from a table, and as nested CASE expressions a forest is far
     beyond what code generation compiles. So each Arrow batch descends the trees level by level.
     """
-    shared = spark.sparkContext.broadcast(_node_arrays(trees))
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def mean_leaf_value(scaled: pa.Array) -> pa.Array:
-        roots, exits, slots, thresholds, values = shared.value
+        roots, exits, slots, thresholds, values = group.value
         cells = scaled.drop_null().flatten().to_numpy()
         row_starts = np.arange(0, len(cells), width)
-        sums = np.zeros(len(row_starts))
+        sums, credits = np.zeros(len(row_starts)), np.zeros(len(cells))
         for root in roots:
             nodes, previous = np.full(len(row_starts), root), None
             while not np.array_equal(nodes, previous):
-                goes_right = cells.take(row_starts + slots.take(nodes)) > thresholds.take(nodes)
+                asked = row_starts + slots.take(nodes)
+                goes_right = cells.take(asked) > thresholds.take(nodes)
                 previous, nodes = nodes, exits.take(2 * nodes + goes_right)
+                if explained:
+                    credits[asked] += values.take(nodes) - values.take(previous)
             sums += values.take(nodes)
 
-        missing = scaled.is_null().to_numpy(zero_copy_only=False)
-        means = np.zeros(len(scaled))
-        means[~missing] = sums / len(roots)
-        return pa.array(means, mask=missing)
+        shares = np.column_stack([sums, credits.reshape(-1, width)] if explained else [sums])
+        missing = scaled.is_null()
+        ends = np.cumsum(~missing.to_numpy(zero_copy_only=False)) * shares.shape[1]
+        offsets = np.append(0, ends).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, shares.ravel() / n_trees, mask=missing)
 
     return mean_leaf_value
 
