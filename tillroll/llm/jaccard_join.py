@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,7 +170,8 @@ def _probe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
                 rarest = np.lexsort((keys, holders))[: similarity.reach(len(hashes)) + 1]
                 chosen += keys[rarest[holders[rarest] > 1]].tolist()
         probes = lists(np.array(chosen, np.int64), np.array(starts))
-        text = pc.if_else(pc.greater(probes.value_lengths(), 0), block["text"], None)
+        idle = probes.value_lengths().to_numpy() == 0
+        text = block["text"].take(pa.array(np.arange(len(block)), mask=idle))
         node = {name: block[name] for name in ("doc_id", "row_key")}
         yield pa.record_batch({**node, "n_shingles": sizes, "probes": probes, "text": text})
 
