@@ -1,6 +1,8 @@
 """Finding the few fingerprints that several documents share among the many that are unique.
 
-Fingerprints cross the cluster in arrays, at about ten bytes each, and only shared ones return.
+A fingerprint chooses a bucket and travels there as a 32-bit tag, in one array with the others of
+its block. Buckets grow in number with the corpus, so few unique fingerprints are taken for shared
+ones by chance, which only costs their holders a closer look. Only the shared ones return.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columnar import lists, run_lengths, run_starts, text_blocks
+from tillroll.llm.columnar import lists, look_up, run_lengths, run_starts, text_blocks
 
 BLOCK_BYTES = 4 << 20
 # Holders are counted up to CROWD. A fingerprint that LOCAL_CROWD rows of one block hold counts
@@ -34,9 +36,9 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, buckets:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             rows, prints = fingerprinter(block["text"])
-            yield _deal(block["row_key"].to_numpy()[rows], prints.view(np.int64), buckets)
+            yield _deal(block["row_key"].to_numpy()[rows], _addresses(prints, buckets), buckets)
 
-    bundles = "bucket long, prints array<long>, keys array<long>, crowded array<boolean>"
+    bundles = "bucket long, home long, tags array<int>, keys array<long>, crowded array<boolean>"
     reply = "row_key long, shared array<long>, holders array<int>"
     replies = texts.mapInArrow(deal, bundles).groupBy("bucket").applyInArrow(_count_holders, reply)
     gathered = replies.groupBy("row_key").agg(
@@ -47,14 +49,20 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, buckets:
     )
 
 
-def holders_by_fingerprint(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted ``shared`` fingerprints of a block's rows, and the ``holders`` of each."""
-    prints, first = np.unique(block["shared"].flatten().to_numpy(), return_index=True)
-    return prints, block["holders"].flatten().to_numpy()[first]
+def holder_counter(block: pa.RecordBatch, buckets: int) -> Callable[[np.ndarray], np.ndarray]:
+    """For a block joined with :func:`shared_fingerprints`: how many rows hold its fingerprints."""
+    shared, first = np.unique(block["shared"].flatten().to_numpy(), return_index=True)
+    holders = block["holders"].flatten().to_numpy()[first]
+    return lambda prints: look_up(shared, holders, _addresses(prints, buckets), absent=1)
+
+
+def _addresses(prints: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in the upper 32 bits, and the tag in the lower."""
+    return prints.view(np.int64) % (buckets << 32)
 
 
 def _deal(keys: np.ndarray, prints: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. A local crowd sends one member to its bucket and scatters the rest."""
+    """Bundle by bucket. A local crowd sends one member to its ``home`` and scatters the rest."""
     order = np.argsort(prints, kind="stable")
     order = order[run_starts(prints[order], keys[order])]
     firsts = run_starts(prints[order])
@@ -64,18 +72,21 @@ def _deal(keys: np.ndarray, prints: np.ndarray, buckets: int) -> pa.RecordBatch:
     scattered = crowded.copy()
     scattered[order[firsts]] = False
 
-    bucket = np.where(scattered, keys, prints) % buckets
+    bucket = np.where(scattered, keys % buckets, prints >> 32)
     order = np.sort(bucket[order] << 32 | order) & 0xFFFFFFFF
-    starts = run_starts(bucket[order])
-    columns = {"prints": prints, "keys": keys, "crowded": crowded}
+    starts = run_starts(bucket[order], prints[order] >> 32)
+    columns = {"tags": prints.astype(np.int32), "keys": keys, "crowded": crowded}
     bundles = {name: lists(values[order], starts) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]], **bundles})
+    firsts = order[starts]
+    return pa.record_batch({"bucket": bucket[firsts], "home": prints[firsts] >> 32, **bundles})
 
 
 def _count_holders(bucket: pa.Table) -> pa.Table:
-    prints, keys, crowded = (
-        pc.list_flatten(bucket[name]).to_numpy() for name in ("prints", "keys", "crowded")
+    tags, keys, crowded = (
+        pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "keys", "crowded")
     )
+    homes = np.repeat(bucket["home"].to_numpy(), pc.list_value_length(bucket["tags"]).to_numpy())
+    prints = homes << 32 | tags.view(np.uint32)
     order = np.argsort(prints)
     firsts = run_starts(prints[order])
     sizes = run_lengths(firsts, len(order)).astype(np.int32)

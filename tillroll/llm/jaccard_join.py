@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
-from tillroll.llm.columnar import lists, look_up, text_blocks
+from tillroll.llm.columnar import lists, text_blocks
 from tillroll.llm.components import merge_roots, to_root, union_find
-from tillroll.llm.fingerprints import BLOCK_BYTES, holders_by_fingerprint, shared_fingerprints
+from tillroll.llm.fingerprints import BLOCK_BYTES, holder_counter, shared_fingerprints
 from tillroll.llm.parity_sketch import Similarity, folded, hamming
 from tillroll.llm.staging import bucket_count, stage
 
@@ -33,6 +33,7 @@ HAND_BYTES = 8 << 20
 ENVOYS = 16
 MAX_SKETCH_WORDS = 1024
 
+_KEYS = ["doc_id", "row_key"]
 NODE = "struct<doc_id: long, row_key: long>"
 PROBED = "doc_id long, row_key long, n_shingles long, probes array<long>, text binary"
 
@@ -57,14 +58,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that link with nothing stay. Of rows that agree in both id and text, one stays.
     """
-    keys = ["doc_id", "row_key"]
-    beaten = _rooted(docs, similarity).where(F.col("root") != _node()).select(*keys)
-    staying = corpus.keyed_rows(docs).join(beaten, keys, "left_anti")
-    return staying.dropDuplicates(keys).select("row.*")
+    beaten = _rooted(docs, similarity).where(F.col("root") != _node()).select(*_KEYS)
+    staying = corpus.keyed_rows(docs).join(beaten, _KEYS, "left_anti")
+    return staying.dropDuplicates(_KEYS).select("row.*")
 
 
 def _node() -> Column:
-    return F.struct("doc_id", "row_key")
+    return F.struct(*_KEYS)
 
 
 def _rooted(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,9 +75,8 @@ def _rooted(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(corpus.doc_id(), corpus.row_key(), corpus.text_bytes())
     originals = texts.join(firsts.select("first.row_key"), "row_key")
     shared = shared_fingerprints(originals, partial(_all_part_keys, similarity), buckets)
-    probed = stage(
-        originals.join(shared, "row_key", "left").mapInArrow(partial(_probe, similarity), PROBED)
-    )
+    answered = originals.join(shared, "row_key", "left")
+    probed = stage(answered.mapInArrow(partial(_probe, similarity, buckets), PROBED))
     roots = _link_candidates(probed.where(F.col("text").isNotNull()), similarity)
 
     verdicts = probed.select(_node().alias("first"), _node().alias("root"), "n_shingles")
@@ -155,10 +154,12 @@ def _all_part_keys(similarity: Similarity, texts: pa.Array) -> tuple[np.ndarray,
     return np.repeat(np.arange(len(texts)), counts), keys
 
 
-def _probe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(
+    similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Count each text's shingles and choose its probes. Only a text with probes is handed on."""
     for block in text_blocks(batches, BLOCK_BYTES):
-        counted = holders_by_fingerprint(block)
+        count_holders = holder_counter(block, buckets)
         sizes, starts, chosen = [], [], []
         for text, shares in zip(block["text"].to_pylist(), block["shared"].is_valid().to_pylist()):
             hashes = similarity.hashes(text)
@@ -166,7 +167,7 @@ def _probe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             starts.append(len(chosen))
             for band in similarity.part_keys(hashes) if shares else []:
                 keys = band.view(np.int64)
-                holders = look_up(*counted, keys, absent=1)
+                holders = count_holders(keys)
                 rarest = np.lexsort((keys, holders))[: similarity.reach(len(hashes)) + 1]
                 chosen += keys[rarest[holders[rarest] > 1]].tolist()
         probes = lists(np.array(chosen, np.int64), np.array(starts))
@@ -185,7 +186,7 @@ def _count_shingles(
 
 
 def _spanning_links(meeting: pa.Table, similarity: Similarity) -> pa.Table:
-    """Just enough true links to connect what is connected among the texts of one meeting."""
+    """Just enough links between roots to connect what the texts of one meeting connect."""
     texts, numbers = meeting["text"].to_pylist(), {}
     roots = (tuple(root.values()) for root in meeting["root"].to_pylist())
     components = np.array([numbers.setdefault(root, len(numbers)) for root in roots])

@@ -29,7 +29,6 @@ from tillroll.llm.columnar import (
     binaries,
     joined_bytes,
     lists,
-    look_up,
     mix,
     portions,
     ranges,
@@ -37,19 +36,14 @@ from tillroll.llm.columnar import (
     run_starts,
     text_blocks,
 )
-from tillroll.llm.fingerprints import (
-    BLOCK_BYTES,
-    CROWD,
-    holders_by_fingerprint,
-    shared_fingerprints,
-)
+from tillroll.llm.fingerprints import BLOCK_BYTES, CROWD, holder_counter, shared_fingerprints
 from tillroll.llm.staging import bucket_count, stage
 from tillroll.llm.suffix_sort import eight_bytes, suffix_ranks
 
 BUCKET_BYTES = 16 << 20
 STEP_WINDOWS = 1 << 16
 
-SEGMENTS = "bucket long, anchor long, row_key long, doc_id long, start long, end long, bytes binary"
+SEGMENTS = "bucket long, anchor int, row_key long, doc_id long, start long, end long, bytes binary"
 SPANS = "row_key long, doc_id long, start long, end long"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -188,12 +182,12 @@ def _segments(
     length: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, BLOCK_BYTES):
-        for anchors, spans, content in _block_segments(block, length):
-            address = {"bucket": anchors % buckets, "anchor": anchors}
+        for anchors, spans, content in _block_segments(block, length, buckets):
+            address = {"bucket": anchors % buckets, "anchor": anchors.astype(np.int32)}
             yield pa.record_batch({**address, **spans, "bytes": content})
 
 
-def _block_segments(block: pa.RecordBatch, length: int) -> Iterator[tuple]:
+def _block_segments(block: pa.RecordBatch, length: int, buckets: int) -> Iterator[tuple]:
     """The anchors, spans and bytes to be sent. A span without bytes is known to be covered.
 
     The bucket of a crowd's anchor would have no bound. Its suffixes are first sorted here, and
@@ -207,7 +201,7 @@ def _block_segments(block: pa.RecordBatch, length: int) -> Iterator[tuple]:
         return runs.anchors, spans, binaries(data[ranges(runs.starts, sizes)], sizes)
 
     runs = _runs(data, borders, length)
-    holders = look_up(*holders_by_fingerprint(block), runs.anchors, absent=1)
+    holders = holder_counter(block, buckets)(runs.anchors)
     ordinary = runs.take((holders > 1) & (holders < CROWD))
     for low, high in portions(ordinary.counts + length, 16 * STEP_WINDOWS):
         yield sent(ordinary.take(slice(low, high)))
