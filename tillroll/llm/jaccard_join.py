@@ -73,7 +73,7 @@ def _rooted(docs: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = corpus.first_copies(listed)
     buckets = bucket_count(docs.sparkSession, corpus.total_bytes(listed), BUCKET_BYTES)
     texts = docs.select(corpus.doc_id(), corpus.row_key(), corpus.text_bytes())
-    originals = texts.join(firsts.select("first.row_key"), "row_key")
+    originals = texts.join(firsts.select("first.row_key"), "row_key").dropDuplicates(_KEYS)
     shared = shared_fingerprints(originals, partial(_all_part_keys, similarity), buckets)
     answered = originals.join(shared, "row_key", "left")
     probed = stage(answered.mapInArrow(partial(_probe, similarity, buckets), PROBED))
@@ -211,4 +211,4 @@ def _spanning_links(meeting: pa.Table, similarity: Similarity) -> pa.Table:
                 components[components == components[a]] = components[b]
                 links.append((a, b))
     ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": meeting["node"].take(ends[:, 0]), "b": meeting["node"].take(ends[:, 1])})
+    return pa.table({"a": meeting["root"].take(ends[:, 0]), "b": meeting["root"].take(ends[:, 1])})
