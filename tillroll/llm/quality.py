@@ -45,13 +45,14 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """A text's mean log-likelihood ratio per n-gram in nats, 0 if it has none."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<int>")
 
-        def mean(buckets: Column) -> Column:
+        def mean(weights: Column, buckets: Column) -> Column:
             total = F.aggregate(buckets, F.lit(0).cast("long"), lambda sum_, at: sum_ + weights[at])
             return total / F.greatest(F.size(buckets), F.lit(1)) / WEIGHT_UNITS
 
-        return bind(_ngram_buckets(text, len(self.weights)), mean)
+        table = F.from_json(F.lit(json.dumps(self.weights)), "array<int>")
+        ngrams = _ngram_buckets(text, len(self.weights))
+        return bind(table, lambda weights: bind(ngrams, lambda buckets: mean(weights, buckets)))
 
 
 def fit_quality_model(
