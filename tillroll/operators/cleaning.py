@@ -136,22 +136,6 @@ def funnel(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
     )
 
 
-def summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row on a cleaning run: rows kept and removed, customers, dates and revenue."""
-    original = F.lit(raw.count()).cast("bigint")
-    removed = original - F.count("*")
-    return clean.agg(
-        original.alias("original_rows"),
-        F.count("*").alias("final_rows"),
-        removed.alias("removed_total"),
-        F.round(percent(removed, original), 1).alias("removal_pct"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.min("invoice_date").alias("date_range_start"),
-        F.max("invoice_date").alias("date_range_end"),
-        F.round(money(total("amount")), 2).alias("total_revenue"),
-    )
-
-
 def outlier_report(raw: DataFrame, probability: float = OUTLIER_QUANTILE) -> DataFrame:
     """One row on the valid amounts: their spread, the cut-off and what lies above it."""
     valid, value = valid_lines(raw), F.col("amount")
@@ -184,8 +168,8 @@ def market_shares(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
     return markets.select("country", "n_lines", share, "n_customers", "revenue", kept)
 
 
-def column_report(clean: DataFrame) -> DataFrame:
-    """Per column of a clean table: its type, its nulls and, where signs matter, its negatives."""
+def clean_totals(clean: DataFrame) -> DataFrame:
+    """One row with all that :func:`summary` and :func:`column_report` say about a clean table."""
 
     def findings(name: str, data_type: str) -> Column:
         negatives = F.count_if(F.col(name) < 0) if name in SIGNED_COLUMNS else F.lit(None)
@@ -196,12 +180,35 @@ def column_report(clean: DataFrame) -> DataFrame:
             negatives.cast("bigint").alias("negative_count"),
         )
 
-    counts = clean.agg(
+    totals = clean.agg(
         F.count("*").alias("n_rows"),
+        F.min("invoice_date").alias("date_range_start"),
+        F.max("invoice_date").alias("date_range_end"),
+        F.round(money(total("amount")), 2).alias("total_revenue"),
         F.array(*(findings(*column) for column in clean.dtypes)).alias("findings"),
     )
     # Counted apart, so that the other counts aren't shuffled along with every customer.
-    n_customers = clean.agg(F.count_distinct("customer_id")).scalar().alias("n_customers")
-    return counts.select("n_rows", n_customers, F.inline("findings")).select(
+    return totals.withColumn("n_customers", clean.agg(F.count_distinct("customer_id")).scalar())
+
+
+def summary(totals: DataFrame, n_raw_rows: int) -> DataFrame:
+    """One row on a cleaning run: rows kept and removed, customers, dates and revenue."""
+    original = F.lit(n_raw_rows).cast("bigint")
+    removed = original - F.col("n_rows")
+    return totals.select(
+        original.alias("original_rows"),
+        F.col("n_rows").alias("final_rows"),
+        removed.alias("removed_total"),
+        F.round(percent(removed, original), 1).alias("removal_pct"),
+        F.col("n_customers").alias("unique_customers"),
+        "date_range_start",
+        "date_range_end",
+        "total_revenue",
+    )
+
+
+def column_report(totals: DataFrame) -> DataFrame:
+    """Per column of a clean table: its type, its nulls and, where signs matter, its negatives."""
+    return totals.select("n_rows", "n_customers", F.inline("findings")).select(
         "column_name", "data_type", "n_rows", "n_customers", "null_count", "negative_count"
     )

@@ -65,11 +65,14 @@ def quintile_score(value: Column, edges: Column) -> Column:
     return F.when(low == high, MIDDLE_SCORE).when(all_differ, 1 + by_rank).otherwise(1 + by_width)
 
 
-def histogram(values: DataFrame, by: Sequence[str], count_name: str) -> DataFrame:
+def histogram(
+    values: DataFrame, by: Sequence[str], count_name: str, weight: Column | int = 1
+) -> DataFrame:
     """Count each group's ``value`` in ``n_bins`` equal bins from ``low`` to ``high``.
 
     The last three columns are constant within a group. Values beyond the range count in the
-    outer bins, empty bins are listed, and a range of one point is widened by 0.5 each way.
+    outer bins, empty bins are listed, and a range of one point is widened by 0.5 each way. A row
+    counts ``weight`` times.
     """
     value, low, high, n_bins = map(F.col, ("value", "low", "high", "n_bins"))
     clipped = F.least(F.greatest(value, low), high)
@@ -78,7 +81,8 @@ def histogram(values: DataFrame, by: Sequence[str], count_name: str) -> DataFram
 
     chart = [*by, "low", "high", "n_bins"]
     filled = F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("filled")
-    charts = binned.groupBy(*chart, "bin").count().groupBy(*chart).agg(filled)
+    counted = binned.groupBy(*chart, "bin").agg(F.sum(F.lit(weight)).alias("count"))
+    charts = counted.groupBy(*chart).agg(filled)
 
     margin = F.when(low == high, 0.5).otherwise(0.0)
     start, end = low - margin, high + margin

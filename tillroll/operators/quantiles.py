@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import any_of
 from tillroll.operators import skew
+from tillroll.sources.workspace import materialize
 
 
 def group_quantiles(
@@ -37,10 +38,14 @@ def group_quantiles(
 
 
 def large_group_quantiles(
-    rows: DataFrame, value: Column, probabilities: Sequence[float], by: Sequence[str]
+    rows: DataFrame,
+    value: Column,
+    probabilities: Sequence[float],
+    by: Sequence[str],
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """The array of ``quantiles`` of each group that has values, however many."""
-    values = rows.select(*by, value.alias("value"), F.lit(1).alias("n"))
+    """The array of ``quantiles`` of each group that has values; a row counts ``weight`` times."""
+    values = rows.select(*by, value.alias("value"), F.lit(weight).alias("n"))
     return _interpolate(_value_counts(values, by), probabilities, by)
 
 
@@ -52,13 +57,13 @@ def collect_quantiles(
 ) -> dict[str, list[float | None]]:
     """The quantiles of a few measures over all rows, as constants for later steps.
 
-    A row counts ``weight`` times. A measure without values has None for every quantile. Measures
-    such as prices have few distinct values in any number of rows, and then one scan is enough.
+    A row counts ``weight`` times. A measure without values has None for every quantile. The rows
+    are scanned and aggregated once, however many distinct values they have.
     """
     numbers = F.array(*(measure.cast("double") for measure in measures.values()))
     times = F.lit(1) if weight is None else weight
     values = rows.select(F.posexplode(numbers).alias("measure", "value"), times.alias("n"))
-    counts = _value_counts(values, ["measure"])
+    counts = materialize(_value_counts(values, ["measure"]))
 
     # The size check rides on the cheap method: its answer stands only if the guard cut nothing.
     in_one_task = F.percentile("value", list(probabilities), F.col("n")).alias("quantiles")

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.operators import cleaning, quality
-from tillroll.sources.schemas import INVOICE_LINES
+from tillroll.sources.schemas import CLEAN_LINES, INVOICE_LINES
 from tillroll.sources.tables import (
-    EXTRACTS,
     read_extracts,
     read_extracts_with_source,
-    require_stored_columns,
     stack,
     write_table,
     write_tables,
 )
-from tillroll.sources.workspace import output_folder
+from tillroll.sources.workspace import materialize, output_folder
+
+MONTH = ("year", "month")
 
 
 def clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,31 +25,39 @@ def clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(read_extracts(spark, data_dir))
 
 
+def from_extracts(lines: DataFrame) -> DataFrame:
+    """Add the null ``message_id`` that tells an extract's lines from those of the feed."""
+    return lines.withColumn("message_id", F.lit(None).cast("bigint"))
+
+
+def write_clean_table(clean: DataFrame, folder: str) -> DataFrame:
+    """Replace ``clean_lines`` by lines of the extracts, in the layout that a refresh keeps up."""
+    stored = write_table(from_extracts(clean), folder, "clean_lines", MONTH)
+    return stored.select(*CLEAN_LINES.names)
+
+
 def clean_invoice_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the home market's priced sales to known customers, without outliers.
 
-    Writes and returns ``clean_lines``. Also writes the stage counts, the summary, and a report
-    that validates the table as it was stored.
+    Writes and returns ``clean_lines``, partitioned by month. Also writes the stage counts, the
+    summary, and a report that validates the table as it was stored.
     """
     out = output_folder(spark, out_dir)
     raw = read_extracts(spark, data_dir)
-    rules, _ = run_concurrently(
+    rules = cleaning.learn_rules(raw)
+    clean, funnel = run_concurrently(
         spark,
-        lambda: cleaning.learn_rules(raw),
-        lambda: require_stored_columns(spark, data_dir, EXTRACTS.values(), INVOICE_LINES.names),
+        lambda: write_clean_table(cleaning.clean_lines(raw, rules), out),
+        lambda: write_table(cleaning.funnel(raw, rules), out, "cleaning_funnel").collect(),
     )
-    tables = {
-        "clean_lines": cleaning.clean_lines(raw, rules),
-        "cleaning_funnel": cleaning.funnel(raw, rules),
+    totals = materialize(cleaning.clean_totals(clean))
+    reports = {
+        "clean_column_report": cleaning.column_report(totals),
+        "cleaning_summary": cleaning.summary(totals, min(funnel).rows_before),
     }
-    clean = write_tables(spark, tables, out)["clean_lines"]
-    run_concurrently(
-        spark,
-        lambda: write_table(cleaning.column_report(clean), out, "clean_column_report"),
-        lambda: write_table(cleaning.summary(raw, clean), out, "cleaning_summary"),
-    )
+    write_tables(spark, reports, out)
     return clean
 
 
@@ -62,7 +70,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up a cleaning run in one row: rows kept and removed, customers, dates and revenue."""
     raw = read_extracts(spark, data_dir)
-    return cleaning.summary(raw, cleaning.clean_lines(raw))
+    return cleaning.summary(cleaning.clean_totals(cleaning.clean_lines(raw)), raw.count())
 
 
 def quarantine_rejected_lines(
@@ -90,7 +98,7 @@ def country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the clean lines column by column: type, nulls and negative values."""
-    return cleaning.column_report(clean_extracts(spark, data_dir))
+    return cleaning.column_report(cleaning.clean_totals(clean_extracts(spark, data_dir)))
 
 
 def check_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,7 +106,6 @@ def check_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes and returns ``line_checks``. Fails if an extract lacks a column.
     """
-    require_stored_columns(spark, data_dir, EXTRACTS.values(), INVOICE_LINES.names)
     raw = read_extracts(spark, data_dir)
     datasets = {"raw": cleaning.with_derived_columns(raw), "clean": cleaning.clean_lines(raw)}
     report = stack(

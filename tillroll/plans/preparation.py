@@ -10,12 +10,7 @@ from tillroll.ml import artifacts, splits
 from tillroll.ml.scaling import Scaling
 from tillroll.operators import feature_stats, quality
 from tillroll.sources.schemas import LABEL, MODEL_FEATURES
-from tillroll.sources.tables import (
-    customer_table_name,
-    read_customers,
-    require_stored_columns,
-    write_table,
-)
+from tillroll.sources.tables import read_customers, require_columns, write_table
 from tillroll.sources.workspace import materialize, output_folder
 
 
@@ -30,9 +25,9 @@ def check_feature_table(
     Writes and returns ``feature_checks``. Fails if the table lacks one of ``features``, or if
     these are too few.
     """
-    required = [LABEL, *features, *quality.RATIO_FEATURES]
-    require_stored_columns(spark, data_dir, [customer_table_name(spark, data_dir)], required)
-    report = quality.check_features(read_customers(spark, data_dir), features)
+    customers = read_customers(spark, data_dir)
+    require_columns(customers, features, "the feature table")
+    report = quality.check_features(customers, features)
     return write_table(report, output_folder(spark, out_dir), "feature_checks")
 
 

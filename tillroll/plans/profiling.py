@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.concurrency import run_concurrently
 from tillroll.operators import profiling
 from tillroll.sources.tables import EXTRACTS, read_extracts, read_extracts_with_source, write_table
-from tillroll.sources.workspace import output_folder
+from tillroll.sources.workspace import materialize, output_folder
 
 
 def profile_raw_extracts(
@@ -16,33 +16,42 @@ def profile_raw_extracts(
     """Profile the extracts before cleaning: size, dates, distinct values and quantities.
 
     Writes and returns ``raw_overview``. Also writes the missing values and the histogram and box
-    statistics of the quantities.
+    statistics of the quantities. All of it takes two scans.
     """
     out = output_folder(spark, out_dir)
     raw = read_extracts(spark, data_dir)
+    tally, distinct = run_concurrently(
+        spark,
+        lambda: materialize(profiling.line_tally(raw)),
+        lambda: profiling.distinct_counts(raw),
+    )
     overview, *_ = run_concurrently(
         spark,
-        lambda: write_table(profiling.overview(raw), out, "raw_overview"),
-        lambda: write_table(profiling.null_profile(raw), out, "raw_null_profile"),
-        lambda: write_table(profiling.quantity_bins(raw), out, "quantity_histogram"),
-        lambda: write_table(profiling.quantity_box(raw), out, "quantity_boxplot"),
+        lambda: write_table(profiling.overview(tally, distinct), out, "raw_overview"),
+        lambda: write_table(profiling.null_profile(tally), out, "raw_null_profile"),
+        lambda: write_table(profiling.quantity_bins(tally), out, "quantity_histogram"),
+        lambda: write_table(profiling.quantity_box(tally), out, "quantity_boxplot"),
     )
     return overview
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns with missing values and what cleaning does about them."""
-    return profiling.null_profile(read_extracts(spark, data_dir))
+    return profiling.null_profile(profiling.line_tally(read_extracts(spark, data_dir)))
+
+
+def _quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(profiling.quantity_tally(read_extracts(spark, data_dir)))
 
 
 def quantity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the positive quantities in 50 equal bins, those above 100 counting as 100."""
-    return profiling.quantity_bins(read_extracts(spark, data_dir))
+    return profiling.quantity_bins(_quantities(spark, data_dir))
 
 
 def quantity_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of the positive quantities, those above 200 counting as 200."""
-    return profiling.quantity_box(read_extracts(spark, data_dir))
+    return profiling.quantity_box(_quantities(spark, data_dir))
 
 
 def extract_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Bringing the stored clean table up to date with the live feed.
 
-New lines move the outlier cut-off, so old months can change too. The closed extracts are tallied
-once by month and amount. From then on the tally and the feed give the new cut-off and what every
-month should hold, and the extracts are read only for the months that hold something else.
+New lines move the outlier cut-off, so old months can change too. The extracts are tallied by month
+and amount, and again only when they change. The tally and the feed give the new cut-off and what
+every month should hold, and the extracts are read only for the months that hold something else.
 """
 
 from __future__ import annotations
@@ -19,15 +19,17 @@ from tillroll.functions.shop_time import roughly_within
 from tillroll.operators import cleaning
 from tillroll.operators.copies import once_per
 from tillroll.operators.quantiles import quantile
-from tillroll.sources import tables
+from tillroll.plans.cleaning import MONTH, from_extracts, write_clean_table
+from tillroll.sources import files, tables
 from tillroll.sources.schemas import BIGINT, BOOLEAN, CLEAN_LINES, DOUBLE, INT, schema_of
 from tillroll.sources.workspace import materialize, output_folder
 
 Month = tuple[int, int]
 
-MONTH = ("year", "month")
 TABLE = "clean_lines"
 TALLY = "extract_tally"
+# Names the tallied extracts. It lies in the table's folder, so whoever replaces that voids it.
+TALLY_MARK = "_tallied.json"
 
 _STORED_LINES = schema_of(*CLEAN_LINES, message_id=BIGINT)
 _TALLY = schema_of(
@@ -46,17 +48,17 @@ def refresh_clean_table(
 ) -> DataFrame:
     """Add the feed to the stored clean table, rewriting only the months whose lines change.
 
-    The first run starts by writing ``clean_lines`` from the extracts, partitioned by month. Every
-    run compares what is stored with what should be, so it also completes a run that was stopped.
-    Returns each month's lines before and after this run.
+    The first run starts by writing ``clean_lines`` from the extracts, and so does a run after they
+    have changed or another job has replaced the table. Every run compares what is stored with what
+    should be, so it also completes a run that was stopped. Returns each month's lines before and
+    after the feed was added.
     """
     out = output_folder(spark, out_dir)
-    no_message = F.lit(None).cast("bigint")
-    extracts = tables.read_extracts(spark, data_dir).withColumn("message_id", no_message)
+    extracts = tables.read_extracts(spark, data_dir)
     messages = tables.read_table(spark, data_dir, "invoice_feed").drop("arrived_at")
     extract_tally, feed = run_concurrently(
         spark,
-        lambda: _start_table(extracts, out),
+        lambda: _start_table(extracts, tables.extract_signatures(spark, data_dir), out),
         lambda: materialize(once_per(cleaning.valid_lines(messages).drop("amount"), "message_id")),
     )
 
@@ -69,7 +71,7 @@ def refresh_clean_table(
     )
     changed = [month for month in wanted if wanted[month] != before.get(month)]
     if changed:
-        lines = extracts.unionByName(feed).where(_in_months(changed))
+        lines = from_extracts(extracts).unionByName(feed).where(_in_months(changed))
         clean = cleaning.clean_lines(lines, cleaning.cleaning_rules(cutoff))
         tables.replace_partitions(clean, out, TABLE, MONTH)
     for month in before.keys() - wanted.keys():
@@ -81,14 +83,15 @@ def _stored(spark: SparkSession, out: str) -> DataFrame:
     return tables.read_parquet(spark, tables.table_path(out, TABLE), _STORED_LINES)
 
 
-def _start_table(extracts: DataFrame, out: str) -> DataFrame:
-    """The tally of the extracts. It is stored last, as the sign that their clean lines are."""
-    spark = extracts.sparkSession
-    if not tables.is_finished(spark, out, TALLY):
-        tally = materialize(_tally(extracts))
-        clean = cleaning.clean_lines(extracts, cleaning.cleaning_rules(_cutoff(tally)))
-        tables.write_table(clean, out, TABLE, MONTH)
+def _start_table(extracts: DataFrame, signatures: list[str], out: str) -> DataFrame:
+    """The tally of the extracts, made along with their clean table unless both are there."""
+    spark, mark = extracts.sparkSession, f"{tables.table_path(out, TABLE)}/{TALLY_MARK}"
+    if files.read_json(spark, mark) != signatures:
+        tally = materialize(_tally(from_extracts(extracts)))
+        rules = cleaning.cleaning_rules(_cutoff(tally))
+        write_clean_table(cleaning.clean_lines(extracts, rules), out)
         tables.write_table(tally, out, TALLY)
+        files.write_json(spark, signatures, mark)
     return tables.read_parquet(spark, tables.table_path(out, TALLY), _TALLY)
 
 

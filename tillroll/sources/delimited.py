@@ -80,6 +80,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
+def header_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The columns that the files' header names, with the declared types or else as text."""
+    named = spark.read.options(**_DIALECT).csv(path).schema
+    return StructType([declared[own.name] if own.name in declared.names else own for own in named])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files made by :func:`write_csv`, failing on any record or header that doesn't fit."""
     # Spark nulls every value that equals the null marker, quoted or not. A marker found in no

@@ -52,18 +52,25 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The document in a small JSON file, or None if there is no such file."""
-    return json.loads(read_text(spark, path) or "null")
+    """The document in a small JSON file, or None if the file is missing or a stop cut it off."""
+    try:
+        return json.loads(read_text(spark, path) or "null")
+    except json.JSONDecodeError:
+        return None
 
 
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Write one small document as a single JSON file, with null for numbers that JSON lacks."""
     standard = json.loads(json.dumps(document), parse_constant=lambda _: None)
-    content = json.dumps(standard, indent=2).encode()
+    write_text(spark, json.dumps(standard, indent=2), path)
+
+
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(content)
+        stream.write(text.encode())
     finally:
         stream.close()
 

@@ -196,6 +196,9 @@ TABLES = {
         accept_type=STRING,
         request_body=STRING,
     ),
+    "request_outcomes": schema_of(
+        outcome_id=BIGINT, request_id=BIGINT, reported_at=SHOP_TIME, actual_spend=DOUBLE
+    ),
     "holdout_scores": schema_of(
         run_id=BIGINT, candidate=INT, customer_id=BIGINT, actual_spend=DOUBLE, predicted_log=DOUBLE
     ),

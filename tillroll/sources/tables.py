@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.concurrency import map_concurrently
 from tillroll.sources import files
+from tillroll.sources.delimited import header_schema, read_csv
 from tillroll.sources.schemas import TABLES
+from tillroll.sources.workspace import materialize
 
 EXTRACTS = {"y1": "invoice_lines_y1", "y2": "invoice_lines_y2"}
 
@@ -48,9 +51,9 @@ def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    require_table(spark, folder, name)
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """A table with its declared schema, refused if its files lack one of those columns."""
+    require_stored_columns(spark, folder, name)
+    return read_parquet(spark, table_path(folder, name), TABLES[name])
 
 
 def read_finished(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,16 +76,48 @@ def read_extracts_with_source(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def customer_table_name(spark: SparkSession, folder: str) -> str:
+def csv_path(folder: str, name: str) -> str:
+    """Where a named table lies that is handed over as comma-separated files."""
+    return f"{folder}/{name}.csv"
+
+
+def read_handed_over(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table from comma-separated files, parsed once and in full before anything relies on it."""
+    path = csv_path(folder, name)
+    if not files.exists(spark, path) or files.exists(spark, f"{path}/_temporary"):
+        raise InputError(f"no completely written files at {path}")
+    rows = read_csv(spark, path, header_schema(spark, path, TABLES[name]))
+    require_columns(rows, TABLES[name].names, path)
+    return materialize(rows.select(*TABLES[name].names))
+
+
+def find_output(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of another job's table in ``folder``: Parquet if there is any, else text."""
+    paths = (table_path(folder, name), csv_path(folder, name))
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
+def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Another job's table, in the form that :func:`find_output` finds."""
+    read = read_finished if has_table(spark, folder, name) else read_handed_over
+    return read(spark, folder, name)
+
+
+def customers_path(spark: SparkSession, folder: str) -> str:
     """The feature job's own table if ``folder`` holds one, else the one that other shops export."""
-    own = "customer_features"
-    return own if has_table(spark, folder, own) else "customer_exports"
+    return find_output(spark, folder, "customer_features") or table_path(folder, "customer_exports")
 
 
 def read_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of one row per customer, with the label and the candidate features."""
-    name = customer_table_name(spark, folder)
-    return (read_table if name == "customer_exports" else read_finished)(spark, folder, name)
+    if find_output(spark, folder, "customer_features"):
+        return read_output(spark, folder, "customer_features")
+    return read_table(spark, folder, "customer_exports")
+
+
+def extract_signatures(spark: SparkSession, folder: str) -> list[str]:
+    """Texts that change when an extract is replaced or added to."""
+    return [files.signature(spark, table_path(folder, name)) for name in EXTRACTS.values()]
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -140,13 +175,13 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None
         raise InputError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def require_stored_columns(
-    spark: SparkSession, folder: str, names: Iterable[str], required: Sequence[str]
-) -> None:
-    """Check the tables' own files, since a declared schema reads an absent column as nulls."""
-
-    def check(name: str) -> None:
-        require_table(spark, folder, name)
-        require_columns(spark.read.parquet(table_path(folder, name)), required, name)
-
-    map_concurrently(spark, check, names)
+def require_stored_columns(spark: SparkSession, folder: str, name: str) -> None:
+    """Check a table's own files, if any, since a declared schema reads an absent column as null."""
+    require_table(spark, folder, name)
+    try:
+        stored = spark.read.parquet(table_path(folder, name))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        require_columns(stored, TABLES[name].names, name)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.sources.batches import KeyedTable
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.tables import read_parquet, require_table, table_path
+from tillroll.sources.tables import read_parquet, require_stored_columns, table_path
 
 # The ids that a stream has seen outgrow any heap, so state lives on disk unless the session says
 # otherwise. Only its changes are uploaded, and no extra lookup is spent on counting its rows.
@@ -46,7 +46,7 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """A table with its declared schema, as a stream of the files that are added to it."""
-    require_table(spark, folder, name)
+    require_stored_columns(spark, folder, name)
     reader = spark.readStream.schema(TABLES[name])
     paced = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=ANY_FILE_AGE)
     # Spark wants a folder, but a pattern may match a table that is a single file.
