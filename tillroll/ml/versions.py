@@ -18,6 +18,12 @@ def version_folder(folder: str, version: int | str) -> str:
     return f"{folder}/models/{version}"
 
 
+def unused_version(spark: SparkSession, folder: str) -> int:
+    """A number above that of every version, deployed or not."""
+    taken = files.matching(spark, version_folder(folder, "[0-9]*"))
+    return max((int(path.split("/")[-1]) for path in taken), default=0) + 1
+
+
 def deploy(spark: SparkSession, folder: str, version: int) -> None:
     """Put a completely written version into service."""
     files.write_json(spark, {"version": version}, f"{version_folder(folder, version)}/{_MARK}")
