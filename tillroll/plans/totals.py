@@ -61,9 +61,9 @@ class CustomerTotals:
         stamped = added.drop("invoice").withColumns(
             {"first_merge": F.lit(number), "last_merge": F.lit(number)}
         )
-        parts = stamped.unionByName(self._customers.read(before=number))
-        combined = parts.groupBy("customer_id").agg(*_combined())
-        self._customers.write(combined.where(F.col("last_merge") == number), number)
+        touched = added.select("customer_id").distinct()
+        parts = stamped.unionByName(self._customers.read(before=number, among=touched))
+        self._customers.write(parts.groupBy("customer_id").agg(*_combined()), number)
 
     def read(self) -> DataFrame:
         """The totals, with the ``change`` that the latest merge made to each customer."""

@@ -1,15 +1,16 @@
 """Parquet tables that change by numbered batches, for jobs that must resume safely.
 
 Every batch has its own folder and counts only once Spark has marked that folder complete. A stop
-therefore leaves the table as it was, and writing a batch again does not double its rows.
+therefore leaves the table as it was, and writing a batch again does not double its rows. Batches
+are numbered without gaps, so the few that a step needs are found without listing the others.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,10 @@ from tillroll.sources import files
 from tillroll.sources.schemas import BIGINT, schema_of
 from tillroll.sources.tables import small_table, write_parquet
 
+# The batch that holds what was there before a stream began.
+BEFORE_THE_STREAM = -1
+CUSTOMER_BUCKETS = 1 << 16
+
 
 class BatchTable:
     """A table to which each batch adds rows."""
@@ -30,11 +35,14 @@ class BatchTable:
         write_parquet(rows.select(*declared), self._folder(batch_id))
         return self.read_batch(batch_id)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The complete batches in order, optionally only those before a given one."""
+    def batch_ids(self) -> list[int]:
+        """All complete batches in order."""
         markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        found = (int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(batch_id for batch_id in found if before is None or batch_id < before)
+        return sorted(int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch is complete."""
+        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
@@ -42,7 +50,15 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a given batch."""
-        return self._read_numbered(self.batch_ids(before)).drop("batch")
+        return self._read_numbered(self._live_batches(before)).drop("batch")
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        last = max(self.batch_ids(), default=BEFORE_THE_STREAM) if before is None else before - 1
+        return sorted(filter(self.has_batch, self._parts(last)))
+
+    def _parts(self, last: int) -> Iterable[int]:
+        """The batches that make up the table once ``last`` is written."""
+        return range(BEFORE_THE_STREAM, last + 1)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -65,25 +81,51 @@ class SnapshotTable(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         super().__init__(spark, path, schema)
-        self._created: list[int] = []
+        self._created: set[int] = set()
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch, return it as stored, and drop what it has made obsolete."""
         if not files.exists(self.spark, self._folder(batch_id)):
-            self._created.append(batch_id)
+            self._created.add(batch_id)
         stored = super().write(rows, batch_id)
 
-        oldest_needed = min(self._live_batches(before=batch_id), default=batch_id)
-        while self._created and self._created[0] < oldest_needed:
-            files.remove_folder(self.spark, self._folder(self._created.pop(0)))
+        needed = {*self._parts(batch_id - 1), batch_id}
+        for obsolete in self._created - needed:
+            files.remove_folder(self.spark, self._folder(obsolete))
+        self._created &= needed
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the latest batch."""
-        return self._read_numbered(self._live_batches(before)).drop("batch")
+    def _parts(self, last: int) -> Iterable[int]:
+        return [last]
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        return self.batch_ids(before)[-1:]
+
+class SortedLog(SnapshotTable):
+    """A table to which each batch adds rows, kept sorted so that filters skip most of it.
+
+    Like the carries of a binary counter, a batch takes in the earlier ones that are no larger in
+    number than it has become. After n batches, at most log2(n) + 2 folders are read, and no row has
+    been written more often than that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.order = order
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch together with those that it takes in."""
+        taken_in = set(self._parts(batch_id - 1)) - set(self._parts(batch_id))
+        earlier = self._read_numbered(sorted(taken_in)).drop("batch")
+        merged = rows.select(*self.schema.names).unionByName(earlier)
+        ordered = merged.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+        return super().write(ordered, batch_id)
+
+    def _parts(self, last: int) -> Iterator[int]:
+        while last >= 0:
+            yield last
+            last = (last & (last + 1)) - 1
+        yield BEFORE_THE_STREAM
 
 
 class KeyedTable(SnapshotTable):
@@ -106,25 +148,33 @@ class KeyedTable(SnapshotTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the changed rows of one batch, or all rows if it is time for a snapshot."""
-        if self._is_snapshot(batch_id) and (earlier := self._live_batches(before=batch_id)):
+        if batch_id % self.compact_every == 0 and (earlier := self._live_batches(batch_id)):
             changed = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
             rows = self._newest(self._read_numbered(earlier).unionByName(changed))
         return super().write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of every key, now or before the latest batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key or of those ``among``, now or before the latest batch."""
         live = self._live_batches(before)
         versions = self._read_numbered(live)
+        if among is not None:
+            versions = versions.join(among, list(self.keys), "semi")
         return self._newest(versions) if len(live) > 1 else versions.drop("batch")
 
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id % self.compact_every == 0
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        batch_ids = self.batch_ids(before)
-        start = max(filter(self._is_snapshot, batch_ids), default=0)
-        return [batch_id for batch_id in batch_ids if batch_id >= start]
+    def _parts(self, last: int) -> Iterable[int]:
+        return range(max(last - last % self.compact_every, BEFORE_THE_STREAM), last + 1)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "batch").alias("newest")
         return versions.groupBy(*self.keys).agg(newest).select("newest.*")
+
+
+def customer_bucket() -> Column:
+    """The ``bucket`` by which a log is sorted, so that a few customers can be read from it."""
+    return F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)).alias("bucket")
+
+
+def in_buckets_of(customers: DataFrame) -> Column:
+    """A filter that a scan can use to skip the buckets which hold none of the customers."""
+    listed = customers.agg(F.array_join(F.collect_set(customer_bucket()), ",")).first()[0]
+    return F.expr(f"bucket IN ({listed or 'NULL'})")

@@ -1,9 +1,10 @@
 """Keeping every customer's features and predicted spend current as live lines arrive.
 
-A customer's own history depends on everybody else's through two amounts only, the outlier cut-off
-and the median. Both come from a tally of amounts that each batch adds to. A batch then rolls up
-again just the customers with a new line, or with a line that one of the two amounts moved past.
-Recency and scores depend on all customers, and are derived afresh from their one row each.
+The extracts are read once, and no line is read again after its batch: all that later batches need
+is kept as tallies. A customer's own history depends on everybody else's through two amounts only,
+the outlier cut-off and the median. A batch therefore sums up again just the tallies of customers
+with a new line, or with a line that one of the two amounts moved past. Recency and scores depend on
+all customers, and are derived afresh from their one row each.
 """
 
 from __future__ import annotations
@@ -13,36 +14,45 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.functions.numeric import any_of, double
 from tillroll.functions.segments import recommendation
 from tillroll.ml.serving import SpendModel
-from tillroll.operators import cleaning, features
+from tillroll.operators import cleaning, features, purchase_tallies
 from tillroll.operators.copies import once_per
 from tillroll.operators.quantiles import quantile
-from tillroll.operators.skew import join_group_values
 from tillroll.sources import files
-from tillroll.sources.batches import BatchTable, SnapshotTable
+from tillroll.sources.batches import (
+    BEFORE_THE_STREAM,
+    KeyedTable,
+    SnapshotTable,
+    SortedLog,
+    customer_bucket,
+    in_buckets_of,
+)
 from tillroll.sources.schemas import (
     BIGINT,
     BOOLEAN,
     CUSTOMER_FEATURES,
     DOUBLE,
+    INT,
     INVOICE_LINES,
     LABEL,
     PURCHASE_HISTORY,
     STRING,
     schema_of,
 )
-from tillroll.sources.tables import read_extracts, small_table
+from tillroll.sources.tables import read_extracts
 from tillroll.sources.workspace import materialize, output_folder
 from tillroll.streaming.runner import Pace, for_each_batch, read_stream
 
-BEFORE_THE_FEED = -1
-
-# Every batch scans the history for its customers' lines, so a backlog is best taken in one go.
+# Every batch scores all customers, so a backlog is best taken in one go.
 LARGE_BATCHES = Pace(files_per_batch=1_000_000)
 
-_TALLY = schema_of(amount=DOUBLE, at_home=BOOLEAN, n_lines=BIGINT)
+_AMOUNTS = schema_of(amount=DOUBLE, at_home=BOOLEAN, n_lines=BIGINT)
+_BUYERS = schema_of(amount=DOUBLE, customer_id=BIGINT)
+_CHEAPEST = schema_of(*purchase_tallies.CHEAPEST, bucket=INT)
+_PURCHASES = schema_of(*purchase_tallies.TALLY, bucket=INT)
 _SCORES = schema_of(*CUSTOMER_FEATURES, predicted_spend=DOUBLE, segment=STRING, action=STRING)
 
 
@@ -60,72 +70,89 @@ class Thresholds(NamedTuple):
         clean = tally.where(F.col("at_home") & (amount <= double(cutoff)))
         return cls(cutoff, quantile(clean, amount, 0.5, weight))
 
-    def clean(self, lines: DataFrame) -> DataFrame:
-        """The lines that are clean under this cut-off."""
-        return cleaning.clean_lines(lines, cleaning.cleaning_rules(self.cutoff))
-
 
 class CustomerScores:
     """The stored features and scores of all customers, and what is needed to update them."""
 
-    def __init__(self, extracts: DataFrame, model: SpendModel, folder: str) -> None:
-        self._spark = spark = extracts.sparkSession
-        self._extracts, self._model = extracts, model
+    def __init__(self, spark: SparkSession, model: SpendModel, folder: str) -> None:
+        self._spark, self._model = spark, model
         self._thresholds_dir = f"{folder}/amount_thresholds"
-        self._arrivals = BatchTable(spark, f"{folder}/valid_feed_lines", INVOICE_LINES)
-        self._tallies = SnapshotTable(spark, f"{folder}/amount_tally", _TALLY)
-        self._histories = SnapshotTable(spark, f"{folder}/purchase_history", PURCHASE_HISTORY)
+        self._amounts = SnapshotTable(spark, f"{folder}/amount_tally", _AMOUNTS)
+        self._buyers = SortedLog(spark, f"{folder}/buyers_by_amount", _BUYERS, _BUYERS.names)
+        self._cheapest = SortedLog(spark, f"{folder}/cheapest_items", _CHEAPEST, ["bucket", "item"])
+        self._purchases = SortedLog(spark, f"{folder}/purchases", _PURCHASES, ["bucket", "amount"])
+        self._histories = KeyedTable(
+            spark, f"{folder}/purchase_history", PURCHASE_HISTORY, ["customer_id"]
+        )
         self.table = SnapshotTable(spark, f"{folder}/live_customer_scores", _SCORES)
 
+    def start(self, data_dir: str) -> None:
+        """Tally the extracts, unless an earlier run has."""
+        if self._thresholds(BEFORE_THE_STREAM) is None:
+            self._add(read_extracts(self._spark, data_dir), BEFORE_THE_STREAM)
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of lines to the state that the batches before it left."""
-        new = self._arrivals.write(batch, batch_id)
-        lines = self._extracts.unionByName(self._arrivals.read(before=batch_id + 1))
-        if self.table.batch_ids(before=batch_id):
-            history = self._revised_history(lines, new, batch_id)
-        else:
-            thresholds = self._store_tally(_amounts(lines), batch_id)
-            history = features.purchase_history(thresholds.clean(lines), thresholds.median)
-
-        customers = features.features_from_history(self._histories.write(history, batch_id))
-        scored = self._model.predict(customers)
+        lines = materialize(batch)
+        self._add(lines, batch_id)
+        self.score(batch_id, self._affected(lines, batch_id) if batch_id else None)
+
+    def score(self, batch_id: int, affected: DataFrame | None = None) -> None:
+        """Sum up the histories of the affected customers, or of all, and score everybody."""
+        tallies = self._purchases.read(before=batch_id + 1)
+        if affected is not None:
+            tallies = tallies.where(in_buckets_of(affected)).join(affected, "customer_id", "semi")
+        history = purchase_tallies.history_from_tally(tallies, *self._thresholds(batch_id))
+        if affected is not None:
+            # A row of nulls replaces the history of a customer who has no clean line left.
+            history = affected.join(history, "customer_id", "left")
+        self._histories.write(history, batch_id)
+
+        current = self._histories.read(before=batch_id + 1).where(F.isnotnull("n_lines"))
+        scored = self._model.predict(features.features_from_history(materialize(current)))
         self.table.write(scored.select("*", *recommendation(F.col("predicted"))), batch_id)
 
-    def _store_tally(self, amounts: DataFrame, batch_id: int) -> Thresholds:
-        tally = amounts.groupBy("amount", "at_home").agg(F.sum("n_lines").alias("n_lines"))
-        thresholds = Thresholds.of(self._tallies.write(tally, batch_id))
+    def _add(self, lines: DataFrame, batch_id: int) -> None:
+        """Extend all tallies. The thresholds are stored last, as the sign that those are."""
+        sales = cleaning.with_derived_columns(cleaning.market_sales(lines))
+        thresholds, _ = run_concurrently(
+            self._spark,
+            lambda: self._add_amounts(lines, batch_id),
+            lambda: self._add_purchases(sales, batch_id),
+        )
         files.write_json(self._spark, thresholds, f"{self._thresholds_dir}/{batch_id}.json")
-        return thresholds
-
-    def _revised_history(self, lines: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
-        recorded = files.read_json(self._spark, f"{self._thresholds_dir}/{batch_id - 1}.json")
-        amounts = self._tallies.read(before=batch_id).unionByName(_amounts(new))
-        then, now = Thresholds(*recorded), self._store_tally(amounts, batch_id)
-
-        earlier = self._histories.read(before=batch_id)
-        affected = materialize(_affected_customers(lines, new, earlier, then, now))
-        their_lines = join_group_values(now.clean(lines), affected, ["customer_id"])
-        unaffected = earlier.join(affected, "customer_id", "anti")
-        return unaffected.unionByName(features.purchase_history(their_lines, now.median))
 
-
-def _amounts(lines: DataFrame) -> DataFrame:
-    at_home = cleaning.in_market().alias("at_home")
-    return cleaning.valid_lines(lines).select("amount", at_home, F.lit(1).alias("n_lines"))
-
-
-def _affected_customers(
-    lines: DataFrame, new: DataFrame, earlier: DataFrame, then: Thresholds, now: Thresholds
-) -> DataFrame:
-    """The customers whose history may have changed, with their rough number of lines in ``n``."""
-    moves = [sorted([old or 0.0, moved or 0.0]) for old, moved in zip(then, now) if old != moved]
-    causes = cleaning.market_sales(new)
-    if moves:
-        passed = any_of(F.col("amount").between(low, high) for low, high in moves)
-        causes = causes.unionByName(cleaning.market_sales(lines).where(passed))
-    sizes = earlier.select("customer_id", "n_lines")
-    affected = causes.groupBy("customer_id").count().join(sizes, "customer_id", "left").fillna(0)
-    return affected.select("customer_id", (F.col("count") + F.col("n_lines")).alias("n"))
+    def _add_amounts(self, lines: DataFrame, batch_id: int) -> Thresholds:
+        at_home = cleaning.in_market().alias("at_home")
+        new = cleaning.valid_lines(lines).select("amount", at_home, F.lit(1).alias("n_lines"))
+        amounts = self._amounts.read(before=batch_id).unionByName(new).groupBy("amount", "at_home")
+        tally = amounts.agg(F.sum("n_lines").alias("n_lines"))
+        return Thresholds.of(self._amounts.write(tally, batch_id))
+
+    def _add_purchases(self, sales: DataFrame, batch_id: int) -> None:
+        touched = F.lit(False) if batch_id == BEFORE_THE_STREAM else in_buckets_of(sales)
+        known = self._cheapest.read(before=batch_id).where(touched)
+        cheaper = materialize(purchase_tallies.cheaper_items(sales, known))
+        added = materialize(purchase_tallies.tally(sales, cheaper))
+        run_concurrently(
+            self._spark,
+            lambda: self._cheapest.write(cheaper.select("*", customer_bucket()), batch_id),
+            lambda: self._purchases.write(added.select("*", customer_bucket()), batch_id),
+            lambda: self._buyers.write(added, batch_id),
+        )
+
+    def _thresholds(self, batch_id: int) -> Thresholds | None:
+        recorded = files.read_json(self._spark, f"{self._thresholds_dir}/{batch_id}.json")
+        return recorded and Thresholds(*recorded)
+
+    def _affected(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The customers whose history may have changed."""
+        changes = zip(self._thresholds(batch_id - 1), self._thresholds(batch_id))
+        moves = (sorted([old or 0.0, moved or 0.0]) for old, moved in changes if old != moved)
+        passed = any_of([F.lit(False), *(F.col("amount").between(*move) for move in moves)])
+        earlier = self._buyers.read(before=batch_id).where(passed).select("customer_id")
+        new = cleaning.market_sales(lines).select("customer_id")
+        return materialize(new.union(earlier).distinct())
 
 
 def stream_rescore_customers(
@@ -137,17 +164,18 @@ def stream_rescore_customers(
 ) -> DataFrame:
     """Keep all customers' features and predictions as a rebuild from extracts and feed would be.
 
-    Keeps ``live_customer_scores`` current, and returns its main columns.
+    Keeps ``live_customer_scores`` current, and returns its main columns. The extracts count as they
+    were on the first run into the output folder.
     """
     out = output_folder(spark, out_dir)
-    model = SpendModel.load(spark, model_dir or data_dir)
-    scores = CustomerScores(read_extracts(spark, data_dir), model, out)
-
+    scores = CustomerScores(spark, SpendModel.load(spark, model_dir or data_dir), out)
     valid = cleaning.valid_lines(read_stream(spark, data_dir, "invoice_feed", pace))
     messages = once_per(valid.select("message_id", *INVOICE_LINES.names), "message_id")
+
+    scores.start(data_dir)
     for_each_batch(messages, scores.update, out, "live_customer_scores", pace)
     if not scores.table.batch_ids():
-        scores.update(small_table(spark, [], INVOICE_LINES), BEFORE_THE_FEED)
+        scores.score(BEFORE_THE_STREAM)
     return scores.table.read().select(
         "customer_id", LABEL, "days_since_last_purchase", "m_score", "predicted_spend", "segment"
     )

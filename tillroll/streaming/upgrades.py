@@ -3,6 +3,7 @@
 Spend runs in the order of invoice dates, so a late line can move an upgrade. Amounts are positive,
 so it can only move it earlier, and a line that lies beyond the top limit never matters again.
 Only the other lines are kept for later batches, which leaves little of even the largest account.
+They are sorted by customer bucket, and a batch reads only the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from tillroll.functions.numeric import money
 from tillroll.functions.segments import SEGMENTS
 from tillroll.operators.cleaning import market_sales
 from tillroll.operators.copies import once_per
-from tillroll.operators.skew import with_running_sum
-from tillroll.sources.batches import BatchTable, KeyedTable
-from tillroll.sources.schemas import BIGINT, DOUBLE, SHOP_TIME, STRING, schema_of
+from tillroll.operators.skew import join_group_values, with_running_sum
+from tillroll.sources.batches import KeyedTable, SortedLog, customer_bucket, in_buckets_of
+from tillroll.sources.schemas import BIGINT, DOUBLE, INT, SHOP_TIME, STRING, schema_of
 from tillroll.sources.workspace import materialize, output_folder
 from tillroll.streaming.runner import CATCH_UP, Pace, for_each_batch, read_stream
 
@@ -68,15 +69,17 @@ def stream_segment_upgrades(
     Upserts into and returns ``segment_upgrades``, correcting it when late lines come.
     """
     out = output_folder(spark, out_dir)
-    arrivals = BatchTable(spark, f"{out}/upgrade_arrivals", _LINES)
-    kept_lines = BatchTable(spark, f"{out}/upgrade_lines", _LINES)
+    kept_lines = SortedLog(
+        spark, f"{out}/upgrade_lines", schema_of(*_LINES, bucket=INT), ["bucket", "message_id"]
+    )
     upgrades = KeyedTable(spark, f"{out}/segment_upgrades", _UPGRADES, ["customer_id", "segment"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = arrivals.write(batch, batch_id)
-        earlier = kept_lines.read(before=batch_id)
-        touched = earlier.join(new.select("customer_id").distinct(), "customer_id", "semi")
-        lines = new.withColumn("is_new", F.lit(True)).unionByName(touched, allowMissingColumns=True)
+        new = materialize(batch.select("*", customer_bucket(), F.lit(True).alias("is_new")))
+        buyers = new.groupBy("customer_id").agg(F.count("*").alias("n"))
+        earlier = kept_lines.read(before=batch_id).where(in_buckets_of(new))
+        touched = join_group_values(earlier, buyers, ["customer_id"]).drop("n")
+        lines = new.unionByName(touched, allowMissingColumns=True)
         climbed = materialize(climb(lines))
         run_concurrently(
             spark,
