@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from datetime import date, timedelta
+from collections.abc import Iterator
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,16 @@ from tillroll.sources.schemas import BIGINT, DATE, DOUBLE, INT, METRICS, STRING,
 from tillroll.sources.workspace import materialize, output_folder
 from tillroll.streaming.runner import CATCH_UP, Pace, for_each_batch, read_stream
 
-# A feature has drifted if, over the latest days, its mean lies this many training deviations from
-# the training mean, and so many standard errors that chance is no explanation.
+# A feature has drifted if, over a window of days, its mean lies this many training deviations from
+# the training mean, and so many standard errors that chance is no explanation. No value counts as
+# further out than CLIP_DEVIATIONS, so that a few amounts sent in pence raise no alarm.
 WINDOW_DAYS = 7
 MAX_MEAN_SHIFT = 0.25
 MAX_STANDARD_ERRORS = 4.0
+CLIP_DEVIATIONS = 4.0
+
+# Values are summed in narrow bands, which can be clipped by the scaling of any later model.
+BANDS_PER_DOUBLING = 8
 
 # What a review decides.
 STEADY = "steady"
@@ -34,7 +39,9 @@ NO_NEW_DATA = "no_new_data"
 REFUSED = "refused"
 REPLACED = "replaced"
 
-_DAILY_SUMS = schema_of(request_day=DATE, slot=INT, n_requests=BIGINT, value_sum=DOUBLE)
+_EPOCH = date(1970, 1, 1)
+_BAND = ("request_day", "slot", "band")
+_DAILY_SUMS = schema_of(request_day=DATE, slot=INT, band=INT, n_requests=BIGINT, value_sum=DOUBLE)
 _REVIEWS = schema_of(
     review_no=BIGINT,
     last_day=DATE,
@@ -58,25 +65,39 @@ class Drift(NamedTuple):
     drifted_features: str = ""
 
 
-def recent_drift(daily_sums: DataFrame, scaling: Scaling) -> Drift:
-    """Judge the latest days of a table with one row per day and model input."""
-    last_day = daily_sums.agg(F.max("request_day")).first()[0]
-    if last_day is None:
-        return Drift()
-    shifts = (
-        daily_sums.where(F.col("request_day") > last_day - timedelta(WINDOW_DAYS))
-        .groupBy("slot")
-        .agg(F.sum("n_requests").alias("n"), F.sum("value_sum").alias("value_sum"))
-        .join(scaling.table(daily_sums.sparkSession), "slot")
-        .select("feature", "n", F.abs(drift.mean_shift(F.col("value_sum") / F.col("n"))))
-        .collect()
+def daily_sums(accepted: DataFrame) -> DataFrame:
+    """The number and sum of the requests' values per day, model input and band of size."""
+    band = F.signum("value") * F.ceil(BANDS_PER_DOUBLING * F.log2(F.abs("value") + 1))
+    return (
+        drift.request_values(accepted, F.to_date("received_at").alias("request_day"))
+        .withColumn("band", band.cast("int"))
+        .groupBy(*_BAND)
+        .agg(F.count("*").alias("n_requests"), F.sum("value").alias("value_sum"))
     )
-    drifted = sorted(
-        feature
-        for feature, n, shift in shifts
-        if shift > max(MAX_MEAN_SHIFT, MAX_STANDARD_ERRORS / math.sqrt(n))
+
+
+def window_drifts(sums: DataFrame, scaling: Scaling, touched: list[date]) -> list[Drift]:
+    """Judge, in order, every window that ends on a day with requests and holds a touched day."""
+    numbers = {(day - _EPOCH).days + ahead for day in touched for ahead in range(WINDOW_DAYS)}
+    day, n = F.col("request_day"), F.col("n_requests")
+    scaled = drift.mean_shift(F.col("value_sum") / n)
+    clipped = F.least(F.greatest(scaled, F.lit(-CLIP_DEVIATIONS)), F.lit(CLIP_DEVIATIONS))
+    shifts = (
+        sums.withColumn("last_day", F.explode(F.sequence(day, day + (WINDOW_DAYS - 1))))
+        .where(F.unix_date("last_day").isin(numbers))
+        .join(F.broadcast(scaling.table(sums.sparkSession)), "slot")
+        .groupBy("last_day", "feature")
+        .agg(
+            F.sum(n).alias("n"),
+            F.abs(F.sum(clipped * n) / F.sum(n)).alias("shift"),
+            F.max(day).alias("latest"),
+        )
+        .where(F.col("latest") == F.col("last_day"))
     )
-    return Drift(last_day, shifts[0].n, max(shift for *_, shift in shifts), ",".join(drifted))
+    limit = F.greatest(F.lit(MAX_MEAN_SHIFT), MAX_STANDARD_ERRORS / F.sqrt("n"))
+    drifted = F.sort_array(F.collect_list(F.when(F.col("shift") > limit, F.col("feature"))))
+    windows = shifts.groupBy("last_day").agg(F.max("n"), F.max("shift"), F.array_join(drifted, ","))
+    return sorted(Drift(*window) for window in windows.collect())
 
 
 class ModelKeeper:
@@ -84,7 +105,7 @@ class ModelKeeper:
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, recipe: Recipe) -> None:
         self._spark, self._data_dir, self._folder, self._recipe = spark, data_dir, folder, recipe
-        self._sums = KeyedTable(spark, f"{folder}/daily_sums", _DAILY_SUMS, ["request_day", "slot"])
+        self._sums = KeyedTable(spark, f"{folder}/daily_sums", _DAILY_SUMS, _BAND)
         self.reviews = BatchTable(spark, f"{folder}/model_reviews", _REVIEWS)
 
     def adopt(self, model_dir: str) -> None:
@@ -98,29 +119,43 @@ class ModelKeeper:
 
     def review(self, changed_sums: DataFrame, batch_id: int) -> None:
         """Take in a batch and act on it. A decision that is on record is never made again."""
-        self._sums.write(changed_sums, batch_id)
-        if batch_id not in self.reviews.batch_ids():
-            decided = self._decide(batch_id + 1)
-            row = [decided.get(name) for name in _REVIEWS.names]
-            self.reviews.write(tables.small_table(self._spark, [row], _REVIEWS), batch_id)
-        recorded = self.reviews.read_batch(batch_id).first()
-        if recorded.decision == REPLACED:
-            versions.deploy(self._spark, self._folder, recorded.deployed_version)
-
-    def _decide(self, review_no: int) -> dict[str, object]:
-        spark = self._spark
-        found = recent_drift(self._sums.read(), Scaling.load(spark, self._folder))
-        in_service = versions.deployed_version(spark, self._folder)
-        review = {"review_no": review_no, **found._asdict(), "deployed_version": in_service}
-        if not found.drifted_features:
-            return {**review, "decision": STEADY}
-
-        # Training is repeatable, so the same customers would only give the same verdict again.
-        source = tables.customer_table_name(spark, self._data_dir)
-        signature = files.signature(spark, tables.table_path(self._data_dir, source))
-        if not self.reviews.read().where(F.col("trained_on") == signature).isEmpty():
-            return {**review, "decision": NO_NEW_DATA}
-        return {**review, "trained_on": signature, **self._challenge(review_no)}
+        changed = materialize(changed_sums)
+        self._sums.write(changed, batch_id)
+        if not self.reviews.has_batch(batch_id):
+            touched = changed.agg(F.collect_set("request_day")).first()[0]
+            rows = [list(map(row.get, _REVIEWS.names)) for row in self._decide(touched, batch_id)]
+            self.reviews.write(tables.small_table(self._spark, rows, _REVIEWS), batch_id)
+        for recorded in self.reviews.read_batch(batch_id).collect():
+            if recorded.decision == REPLACED:
+                versions.deploy(self._spark, self._folder, recorded.deployed_version)
+
+    def _decide(self, touched: list[date], batch_id: int) -> Iterator[dict[str, object]]:
+        """One review per window, each against the model that the one before left in service."""
+        spark, sums = self._spark, self._sums.read(before=batch_id + 1)
+        version = versions.deployed_version(spark, self._folder)
+        trained_on = self._trained_on(batch_id - 1) if batch_id else None
+
+        def judged_by(version: int) -> list[Drift]:
+            scaling = Scaling.load(spark, versions.version_folder(self._folder, version))
+            return window_drifts(sums, scaling, touched) or [Drift()]
+
+        windows = judged_by(version)
+        for at in range(len(windows)):
+            found, outcome = windows[at], {"decision": STEADY}
+            if found.drifted_features:
+                # Training is repeatable, so the same customers would only give the same verdict.
+                signature = files.signature(spark, tables.customers_path(spark, self._data_dir))
+                outcome = {"decision": NO_NEW_DATA}
+                if signature != trained_on:
+                    outcome, trained_on = self._challenge(batch_id + 1), signature
+            if outcome["decision"] == REPLACED:
+                version = batch_id + 1
+                windows = judged_by(version)
+            state = {"review_no": batch_id + 1, "deployed_version": version}
+            yield {**found._asdict(), **outcome, **state, "trained_on": trained_on}
+
+    def _trained_on(self, batch_id: int) -> str | None:
+        return self.reviews.read_batch(batch_id).orderBy(F.desc("last_day")).first().trained_on
 
     def _challenge(self, version: int) -> dict[str, object]:
         folder = versions.version_folder(self._folder, version)
@@ -134,9 +169,7 @@ class ModelKeeper:
         verdict = gates.release_verdicts(record).first()
         metrics = record.select(*METRICS).first().asDict()
         outcome = {**metrics, "failed_checks": verdict.failed_checks}
-        if verdict.approved:
-            return {**outcome, "decision": REPLACED, "deployed_version": version}
-        return {**outcome, "decision": REFUSED}
+        return {**outcome, "decision": REPLACED if verdict.approved else REFUSED}
 
 
 def retrain_on_drift(
@@ -149,20 +182,15 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Watch live requests, retrain when they drift, and deploy the new model if it passes the gate.
 
-    Returns ``model_reviews``, with one row per batch: the drift found, the decision, the new
-    model's metrics and the version then in service. Scoring jobs that are given the output folder
-    as their model folder serve that version.
+    Returns ``model_reviews``, with one row for each window of seven days that a batch touched: the
+    drift found, the decision, the new model's metrics and the version then in service. Scoring jobs
+    that are given the output folder as their model folder serve that version.
     """
     out = output_folder(spark, out_dir)
+    incoming = read_stream(spark, data_dir, "score_requests", pace)
     keeper = ModelKeeper(spark, data_dir, out, recipe)
     keeper.adopt(model_dir or data_dir)
 
-    incoming = read_stream(spark, data_dir, "score_requests", pace)
     accepted = once_per(requests.accepted_requests(incoming), "request_id")
-    sums = (
-        drift.request_values(accepted, F.to_date("received_at").alias("request_day"))
-        .groupBy("request_day", "slot")
-        .agg(F.count("*").alias("n_requests"), F.sum("value").alias("value_sum"))
-    )
-    for_each_batch(sums, keeper.review, out, "model_reviews", pace)
+    for_each_batch(daily_sums(accepted), keeper.review, out, "model_reviews", pace)
     return keeper.reviews.read().drop("trained_on")
