@@ -155,6 +155,18 @@ def _requests(draw: random.Random) -> list[dict]:
     return draw.sample(logged, len(logged))
 
 
+def _outcomes(draw: random.Random) -> list[dict]:
+    reports = [(draw.randrange(-9, 160), draw.uniform(50, 3000)) for _ in range(150)]
+    reports += [(0, draw.uniform(50, 3000)) for _ in range(80)] + [(None, 10.0), (-9, 75.0)]
+    reports += enumerate([None, math.nan, math.inf, -math.inf, 0.0, -5.0])
+    reported = {"reported_at": datetime(2012, 1, 1)}
+    rows = [
+        {"outcome_id": number, "request_id": request_id, "actual_spend": spend, **reported}
+        for number, (request_id, spend) in enumerate(reports)
+    ]
+    return draw.sample(rows, len(rows))
+
+
 def _holdout_scores(draw: random.Random) -> list[dict]:
     spends = [draw.lognormvariate(6.5, 1.2) for _ in range(60)] + [500.0, 2000.0, 5000.0]
     close = [(spend, math.log1p(spend) + draw.gauss(0, 0.05)) for spend in spends]
@@ -248,6 +260,7 @@ def tables() -> dict[str, list[dict]]:
         "score_requests": _requests(draw),
         "holdout_scores": _holdout_scores(draw),
         "model_runs": _model_runs(),
+        "request_outcomes": _outcomes(draw),
     }
 
 

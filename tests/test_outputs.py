@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,23 +10,28 @@ import pytest
 
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_same
-from tests.making import as_arrow, line, store, stored_json, stored_rows
+from tests.making import as_arrow, store, stored_json, stored_rows
 from tests.stopping import stop_while_writing
 from tillroll.plans import (
     cleaning,
     cleaning_sql,
     customers,
     customers_sql,
+    deployment,
+    drops,
     evaluation,
     exchange,
     preparation,
     profiling,
     profiling_sql,
+    release,
     scoring,
+    training,
 )
 from tillroll.sources.run_records import read_runs
 from tillroll.sources.schemas import CANDIDATE_FEATURES, MODEL_FEATURES, PROFILE_STATISTICS
 from tillroll.sources.tables import InputError
+from tillroll.streaming import accuracy
 
 
 def json_lines(folder):
@@ -75,13 +81,29 @@ def test_features_are_built_only_from_a_completely_written_clean_table(spark, aw
     assert preparation.target_skew_profile(spark, out_dir).first().n_customers == table.count()
 
 
-@pytest.mark.parametrize("job", [cleaning.check_clean_table, cleaning.clean_invoice_lines])
-def test_an_extract_without_a_column_is_refused(spark, tmp_path, job):
-    store(tmp_path, invoice_lines_y1=[line()])
-    priceless = as_arrow("invoice_lines_y2", [line()]).drop_columns("price")
-    pq.write_table(priceless, tmp_path / "invoice_lines_y2.parquet")
-    with pytest.raises(InputError, match="invoice_lines_y2 lacks required columns: price"):
-        job(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (cleaning.check_clean_table, "invoice_lines_y2", "price"),
+        (cleaning.clean_invoice_lines, "invoice_lines_y2", "price"),
+        (customers.build_customer_features, "invoice_lines_y1", "stock_code"),
+        (release.release_end_to_end, "invoice_lines_y1", "invoice"),
+        (training.train_spend_model, "customer_exports", "max_price"),
+        (drops.train_from_csv_drops, "invoice_csv", "file_name"),
+        (scoring.score_customer_table, "customer_exports", "m_score"),
+        (scoring.explain_customer_scores, "forest_trees", "threshold"),
+        (deployment.deploy_approved_runs, "model_runs", "profile_json"),
+        (accuracy.stream_live_accuracy, "request_outcomes", "actual_spend"),
+    ],
+)
+def test_an_input_without_a_column_is_refused_before_any_write(spark, tmp_path, job, table, column):
+    tables = awkward.tables() | awkward.model()
+    lacking = as_arrow(table, tables.pop(table)).drop_columns(column)
+    pq.write_table(lacking, tmp_path / f"{table}.parquet")
+    output = [str(tmp_path / "out")] if "out_dir" in signature(job).parameters else []
+    with pytest.raises(InputError, match=f"{table} lacks required columns: {column}"):
+        job(spark, store(tmp_path, **tables), *output)
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_missing_feature_or_too_short_a_list_is_refused(spark, tmp_path):

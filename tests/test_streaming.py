@@ -8,22 +8,26 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.comparing import assert_matches_sql
-from tests.making import line, message, store, stored_rows
+from tests.comparing import assert_matches_sql, assert_same
+from tests.making import line, lines_frame, message, store, stored_rows
 from tests.stated_results import STATED_RESULTS
 from tests.stopping import stop_while_writing
-from tillroll.streaming import feed, requests, rescoring, runner, upgrades
-
-SOURCES = {
-    feed.stream_clean_feed: "invoice_feed",
-    feed.stream_customer_totals: "invoice_feed",
-    feed.stream_daily_funnel: "invoice_feed",
-    upgrades.stream_segment_upgrades: "invoice_feed",
-    rescoring.stream_rescore_customers: "invoice_feed",
-    requests.score_requests_stream: "score_requests",
-    requests.stream_request_health: "score_requests",
-    requests.stream_request_drift: "score_requests",
-}
+from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.features import customer_features
+from tillroll.streaming import accuracy, feed, requests, rescoring, runner, upgrades
+
+SOURCES = [
+    (feed.stream_clean_feed, "invoice_feed"),
+    (feed.stream_customer_totals, "invoice_feed"),
+    (feed.stream_daily_funnel, "invoice_feed"),
+    (upgrades.stream_segment_upgrades, "invoice_feed"),
+    (rescoring.stream_rescore_customers, "invoice_feed"),
+    (requests.score_requests_stream, "score_requests"),
+    (requests.stream_request_health, "score_requests"),
+    (requests.stream_request_drift, "score_requests"),
+    (accuracy.stream_live_accuracy, "score_requests"),
+    (accuracy.stream_live_accuracy, "request_outcomes"),
+]
 FILE_BY_FILE = runner.Pace(files_per_batch=1)
 
 
@@ -35,18 +39,18 @@ def forget_last_commit(out_dir):
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_three_batches_with_a_restart_that_repeats_one(spark, tmp_path, out_dir, job):
+@pytest.mark.parametrize(("job", "source"), SOURCES)
+def test_three_batches_with_a_restart_that_repeats_one(spark, tmp_path, out_dir, job, source):
     tables = awkward.tables()
-    rows = tables.pop(SOURCES[job])
+    rows = tables.pop(source)
     data_dir = store(tmp_path / "in", **tables, **awkward.model())
     for part in (rows[0::3], rows[1::3]):
-        store(data_dir, **{SOURCES[job]: part})
+        store(data_dir, **{source: part})
     found = job(spark, data_dir, out_dir, pace=FILE_BY_FILE)
     assert_matches_sql(found, STATED_RESULTS[job], data_dir)
 
     forget_last_commit(out_dir)
-    store(data_dir, **{SOURCES[job]: rows[2::3]})
+    store(data_dir, **{source: rows[2::3]})
     assert_matches_sql(job(spark, data_dir, out_dir), STATED_RESULTS[job], data_dir)
     assert_matches_sql(job(spark, data_dir, out_dir), STATED_RESULTS[job], data_dir)
 
@@ -110,6 +114,22 @@ def test_a_moving_cutoff_brings_in_and_removes_a_customer_without_feed_lines(
     assert customers_after(*cheap) == {1}
 
 
+def test_later_batches_need_no_extracts_and_give_the_rebuilt_features(spark, tmp_path, out_dir):
+    tables = awkward.tables()
+    sent = tables.pop("invoice_feed")
+    data_dir = store(tmp_path / "in", invoice_feed=sent[:400], **tables, **awkward.model())
+    rescoring.stream_rescore_customers(spark, data_dir, out_dir)
+    for file in Path(data_dir).glob("invoice_lines_y?.parquet/*"):
+        file.write_text("spoilt on purpose")
+    rescoring.stream_rescore_customers(spark, store(data_dir, invoice_feed=sent[400:]), out_dir)
+
+    once = {row["message_id"]: row for row in sent}.values()
+    lines = lines_frame(spark, [*tables["invoice_lines_y1"], *tables["invoice_lines_y2"], *once])
+    rebuilt = customer_features(clean_lines(lines))
+    stored = spark.read.parquet(f"{out_dir}/live_customer_scores/batch=1")
+    assert_same(stored.select(*rebuilt.columns), rebuilt)
+
+
 def test_scores_exist_before_the_feed_has_a_file(spark, tmp_path):
     history = [line(customer_id=1), line(customer_id=2)]
     data_dir = store(tmp_path, invoice_lines_y1=history, invoice_lines_y2=[], **awkward.model())

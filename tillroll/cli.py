@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import JOBS
+from tillroll.plans.deployment import DEPLOYED, deploy_approved_runs
+from tillroll.plans.drops import STARTS
 from tillroll.plans.release import release_end_to_end
 from tillroll.plans.run_records import gate_model_metrics
 from tillroll.session import build_session
@@ -32,11 +34,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     """One command per job, with the options that the job takes."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Customer spend analytics.")
+    parser = argparse.ArgumentParser(prog="tillroll", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -49,6 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
             add("--model", dest="model_dir", help="the model folder (default: the input folder)")
         if "since" in _parameters(job):
             add("--since", type=date.fromisoformat, help="replace only the months from this day's")
+        if "start" in _parameters(job):
+            add("--start", choices=STARTS, default=STARTS[0], help="what the input folder holds")
         if pace := _parameters(job).get("pace"):
             add("--every", help="keep running, looking for new files this often, e.g. '1 minute'")
             add("--files-per-batch", type=int, default=pace.default.files_per_batch)
@@ -71,6 +75,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def is_refusal(result: DataFrame, options: argparse.Namespace) -> bool:
     """Whether a gating job failed to approve, be it for want of anything to judge."""
+    if options.job is deploy_approved_runs:
+        return result.agg(F.max_by("decision", "run_id")).first()[0] != DEPLOYED
     if options.job is gate_model_metrics:
         result = result.where(F.col("run_id") == options.run_id)
     elif options.job is not release_end_to_end:
@@ -78,9 +84,9 @@ def is_refusal(result: DataFrame, options: argparse.Namespace) -> bool:
     return result.where("approved").isEmpty()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
+    """Run one of the jobs and return the exit status."""
+    options = build_parser(jobs).parse_args(arguments)
     spark = build_session(f"tillroll {options.job.__name__}", dict(options.conf))
     try:
         result = run_job(spark, options)

@@ -4,6 +4,8 @@ from tillroll.plans import (
     approximate,
     cleaning,
     customers,
+    deployment,
+    drops,
     evaluation,
     exchange,
     experiments,
@@ -17,7 +19,7 @@ from tillroll.plans import (
     totals,
     training,
 )
-from tillroll.streaming import feed, requests, rescoring, retraining, upgrades
+from tillroll.streaming import accuracy, feed, requests, rescoring, retraining, upgrades
 
 JOBS = (
     profiling.profile_raw_extracts,
@@ -61,6 +63,7 @@ JOBS = (
     training.train_quick_model,
     training.retrain_and_score_requests,
     training.forecast_next_year_spend,
+    drops.train_from_csv_drops,
     experiments.cross_validate_model,
     experiments.boosting_error_curve,
     experiments.rank_candidate_features,
@@ -78,9 +81,11 @@ JOBS = (
     run_records.read_metrics_records,
     run_records.read_training_profiles,
     release.release_end_to_end,
+    deployment.deploy_approved_runs,
     scoring.score_requests_batch,
     scoring.parse_score_requests,
     scoring.score_customer_table,
+    scoring.explain_customer_scores,
     scoring.campaign_lists,
     scoring.check_deployed_model,
     scoring.smoke_score_sample,
@@ -101,5 +106,6 @@ JOBS = (
     requests.score_requests_stream,
     requests.stream_request_health,
     requests.stream_request_drift,
+    accuracy.stream_live_accuracy,
     retraining.retrain_on_drift,
 )

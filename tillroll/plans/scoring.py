@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
-from tillroll.functions.numeric import all_finite, money
+from tillroll.functions.numeric import RANKING_DECIMALS, all_finite, money
 from tillroll.functions.segments import recommendation, segment_of
 from tillroll.ml.artifacts import confirmed_predictions
 from tillroll.ml.scaling import Scaling
@@ -94,6 +94,36 @@ def score_customer_table(
     return write_table(scores, output_folder(spark, out_dir), "customer_scores")
 
 
+def explain_customer_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Show how far each feature raises or lowers each complete customer's predicted log spend.
+
+    Returns one row per customer and feature, with ``reason_rank`` 1 for the largest contribution
+    of either sign; ties go to the earlier input. Nothing is shuffled.
+    """
+    model = SpendModel.load(spark, model_dir or data_dir)
+    names = model.scaling.features
+    explained = model.explain(read_customers(spark, data_dir).where(all_finite(names)))
+
+    def reason(contribution: Column, slot: Column) -> Column:
+        weakness = (-F.abs(contribution)).alias("weakness")
+        return F.struct(weakness, slot.alias("slot"), contribution.alias("contribution"))
+
+    rounded = F.transform("contributions", lambda credit: F.round(credit, RANKING_DECIMALS))
+    ranked = F.posexplode(F.sort_array(F.transform(rounded, reason))).alias("at", "reason")
+    values, slot = F.array(*(F.col(name).cast("double") for name in names)), F.col("reason.slot")
+    return explained.select("*", ranked).select(
+        "customer_id",
+        F.lit(names)[slot].alias("feature"),
+        values[slot].alias("raw_value"),
+        "reason.contribution",
+        "base_log",
+        "predicted_log",
+        (F.col("at") + 1).alias("reason_rank"),
+    )
+
+
 def campaign_lists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

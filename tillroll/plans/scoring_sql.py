@@ -101,6 +101,25 @@ SELECT customer_id, predicted IS NOT NULL AS scored, predicted_spend, segment, a
 FROM ({SCORED_EXPORTS})
 """
 
+SCORE_REASONS = f"""
+WITH RECURSIVE customers AS (SELECT * FROM customer_exports),
+input_values AS ({CUSTOMER_VALUES}), {FOREST_STEPS},
+moves AS (
+    SELECT tree_id, node, parent.slot, nodes.estimate - parent.estimate AS credit
+    FROM (
+        SELECT tree_id, slot, estimate, unnest([to_left, to_right]) AS node FROM nodes
+    ) AS parent JOIN nodes USING (tree_id, node)
+),
+credits AS (
+    SELECT id, slot, sum(credit) / (SELECT count(*) FROM forest_trees) AS credit
+    FROM walk JOIN moves USING (tree_id, node) GROUP BY id, slot
+)
+SELECT id AS customer_id, feature, x AS raw_value, round(coalesce(credit, 0), 9) AS contribution,
+    (SELECT avg(node_value[1]) FROM forest_trees) AS base_log, predicted_log,
+    row_number() OVER (PARTITION BY id ORDER BY abs(contribution) DESC, slot)::INT AS reason_rank
+FROM input_values JOIN predictions USING (id) LEFT JOIN credits USING (id, slot)
+"""
+
 CAMPAIGN_LISTS = f"""
 WITH RECURSIVE customers AS MATERIALIZED ({CUSTOMER_FEATURES}),
 input_values AS ({CUSTOMER_VALUES}), {FOREST_STEPS}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import json_values
@@ -38,6 +38,12 @@ def read_run(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, [(ONLY_RUN, *texts)], MODEL_RUNS)
 
 
+def write_run(spark: SparkSession, run: Row, folder: str) -> None:
+    """Write the three files of a run, unchanged."""
+    for column, name in _RUN_FILES.items():
+        files.write_text(spark, run[column], f"{folder}/{name}")
+
+
 def read_run_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One run for each subfolder ``run_id=<number>`` that has any of the files."""
     wanted = "{" + ",".join(_RUN_FILES.values()) + "}"

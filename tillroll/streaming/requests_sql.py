@@ -21,3 +21,20 @@ SELECT received_at::DATE AS request_day, feature, count(*) AS n_requests, avg(x)
     count(*) FILTER (x < seen_min OR x > seen_max) AS n_outside
 FROM ({REQUEST_VALUES}) GROUP BY request_day, feature, center, spread
 """
+
+DAILY_LIVE_ACCURACY = f"""
+WITH actuals AS (
+    SELECT request_id, arg_max(actual_spend, outcome_id) AS actual FROM request_outcomes
+    WHERE isfinite(actual_spend) AND actual_spend > 0 GROUP BY request_id
+)
+SELECT received_at::DATE AS request_day, count(*) AS n_requests, count(actual) AS n_labelled,
+    avg(e) AS bias, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
+    100 * avg(abs(e) / actual) AS mape,
+    CASE WHEN min(actual) < max(actual) THEN 1 - avg(e * e) / var_pop(actual) END AS r2,
+    coalesce(mae < 600 AND rmse < 4000 AND r2 > 0.75 AND mape < 15, false) AS within_limits
+FROM (
+    SELECT received_at, actual, actual - predicted AS e
+    FROM ({ANSWERED_REQUESTS}) LEFT JOIN actuals USING (request_id) WHERE status = 'ok'
+)
+GROUP BY request_day
+"""
