@@ -2,30 +2,21 @@
 
 import re
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
+from tests.comparing import assert_same
 from tests.llm.corpora import as_frame, as_table, edited, labels_of, odd_documents, prose, store
-from tillroll.llm import queries
+from tillroll import cli
+from tillroll.llm import queries, queries_sql
 from tillroll.llm.corpus import REQUIRED_COLUMNS
 from tillroll.sources.tables import InputError
 
-QUERIES = [
-    queries.passage_dedup,
-    queries.jaccard_join,
-    queries.url_filter,
-    queries.license_scan,
-    queries.line_dedup,
-    queries.quality_rules,
-    queries.exact_top_k,
-    queries.secret_scan,
-    queries.bpe_round_trip,
-    queries.best_fit_packing,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir):
@@ -73,6 +64,20 @@ def test_no_rows_give_no_rows(spark, small_dir, tmp_path, query):
     assert query(spark, store(tmp_path, **tables)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [("url_filter", queries_sql.URL_VERDICTS), ("exact_top_k", queries_sql.NEAREST_EMBEDDINGS)],
+    ids=["urls", "embeddings"],
+)
+def test_the_command_line_stores_what_the_sql_states(spark, medium_dir, out_dir, name, sql):
+    assert cli.main([name, "--input", medium_dir, "--output", out_dir], QUERIES) == 0
+    with duckdb.connect() as connection:
+        for table in REQUIRED_COLUMNS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
+        expected = connection.sql(sql).to_arrow_table()
+    assert_same(spark.read.parquet(f"{out_dir}/{name}.parquet"), expected)
+
+
 def test_a_table_without_its_text_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="documents lacks required columns: text"):
         corpus_pipeline.run(spark, store(tmp_path, documents=pa.table({"doc_id": [1]})))

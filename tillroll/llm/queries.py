@@ -46,7 +46,7 @@ def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: 90% alike in their 3-word shingles."""
+    """Each document's group of near duplicates, by 3-word shingles and a Jaccard index of 0.9."""
     found = near_duplicate_components(read_corpus(spark, sf_dir), Similarity(words=3, percent=90))
     return found.select("doc_id", "n_shingles", "component_id")
 
@@ -140,3 +140,17 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
+
+
+QUERIES = (
+    passage_dedup,
+    jaccard_join,
+    url_filter,
+    license_scan,
+    line_dedup,
+    quality_rules,
+    exact_top_k,
+    secret_scan,
+    bpe_round_trip,
+    best_fit_packing,
+)
