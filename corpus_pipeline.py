@@ -4,13 +4,18 @@ A stage is a function of a session, the documents that the stage before it kept,
 the corpus tables. All but the last return the columns of ``documents``, with ``n_chars`` following
 a changed text. Other columns are handed on whatever their names and nulls, texts of any length are
 treated whole, and no rows give no rows.
+
+From a shell: ``python corpus_pipeline.py run --input FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cli import main
 from tillroll.llm.corpus import read_corpus
 from tillroll.llm.jaccard_join import drop_near_duplicates
 from tillroll.llm.line_dedup import drop_repeated_lines
@@ -82,3 +87,7 @@ def _recount(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs=[run]))
