@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,16 +92,23 @@ def _marked(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     signed = stage(_sign(lines, similarity))
     members = stage(_bucket_members(signed))
     compared = stage(_compare_with_leaders(members, lines, similarity))
-    roots = union_find(_links(compared, similarity))
-
-    places = signed.select(F.struct(*_PLACE).alias("place"), F.struct(*_IDENTITY).alias("root"))
-    places = to_root(places, "root", roots)
-    firsts = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = places.join(firsts.where("n > 1"), "root").where("place != first").select("place.*")
-    removed = later.groupBy("doc_id", "row_key").agg(
-        F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+    removed = stage(_later_lines(signed, union_find(_links(compared, similarity))))
+    return corpus.keyed_rows(docs).join(removed.hint("shuffle_hash"), ["doc_id", "row_key"], "left")
+
+
+def _later_lines(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document, the lines that aren't their component's first. Unique lines drop out early."""
+    in_component = roots.select(F.inline(F.array("node", "root")))
+    mentions = signed.select(*_IDENTITY).union(in_component).groupBy(*_IDENTITY).count()
+    repeated = stage(mentions.where("count > 1").drop("count")).hint("shuffle_hash")
+    places = signed.join(repeated, list(_IDENTITY), "left_semi").select(
+        F.struct(*_PLACE).alias("place"), F.struct(*_IDENTITY).alias("root")
     )
-    return corpus.keyed_rows(docs).join(stage(removed), ["doc_id", "row_key"], "left")
+    places = stage(to_root(places, "root", roots))
+    firsts = places.groupBy("root").agg(F.min("place").alias("place")).select("place.*")
+    later = places.select("place.*").join(firsts, list(_PLACE), "left_anti")
+    numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+    return later.groupBy("doc_id", "row_key").agg(numbers)
 
 
 def _remaining_text() -> Column:
@@ -134,8 +142,9 @@ def _last_start(wide: Column, similarity: LineSimilarity) -> Column:
 def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's place, identity and ``bands``.
 
-    The signature's entries are minima of one hash per shingle under XOR masks whose leading bits
-    differ. That is one-permutation hashing in which an empty bin borrows from the nearest full one.
+    This is one-permutation hashing: the range of one hash per shingle is cut into bins, and the
+    signature holds each bin's minimum. An empty bin borrows from the first full one in a fixed
+    random order of its own (Shrivastava, 2017).
     """
     last = _last_start(F.col("wide"), similarity)
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(4 * STRIDE)))
@@ -146,63 +155,77 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     hashes = (f"int(xxhash64({shingle}) >>> 33) AS h{n}" for n, shingle in enumerate(shingles))
 
-    def minimum(entry: int) -> Column:
-        mask = int(f"{entry:031b}"[::-1], 2)
-        return F.expr(f"min(least({', '.join(f'h{n} ^ {mask}' for n in range(STRIDE))}))")
+    n_bins = 1 << (similarity.bands * similarity.rows - 1 or 1).bit_length()
+    width = 2**31 // n_bins
 
-    bands = (
-        F.xxhash64(F.lit(first), *map(minimum, range(first, first + similarity.rows)))
-        for first in range(0, similarity.bands * similarity.rows, similarity.rows)
-    )
-    hashed = strides.selectExpr(*_PLACE, *_IDENTITY, *hashes)
-    return hashed.groupBy(*_PLACE, *_IDENTITY).agg(F.array(*bands).alias("bands"))
+    def minimum(number: int) -> Column:
+        # XOR brings just the hashes of this bin below ``width``.
+        inside = ", ".join(f"h{n} ^ {number * width}" for n in range(STRIDE))
+        smallest = F.expr(f"min(least({width}, {inside}))")
+        return F.when(smallest < width, smallest + number * width)
+
+    hashed = strides.selectExpr(*_PLACE, *_IDENTITY, *hashes).groupBy(*_PLACE, *_IDENTITY)
+    binned = hashed.agg(F.array(*map(minimum, range(n_bins))).alias("minima"))
+
+    def entry(minima: Column, number: int) -> Column:
+        lenders = F.lit(random.Random(number).sample(range(n_bins), n_bins))
+        borrowed = F.aggregate(lenders, minima[number], lambda own, at: F.coalesce(own, minima[at]))
+        return F.coalesce(minima[number], borrowed)
+
+    def bands(minima: Column) -> Column:
+        entries = [entry(minima, number) for number in range(similarity.bands * similarity.rows)]
+        numbers = range(similarity.bands)
+        return F.array(*(F.xxhash64(F.lit(n), *entries[n :: similarity.bands]) for n in numbers))
+
+    return binned.select(*_PLACE, *_IDENTITY, bind(F.col("minima"), bands).alias("bands"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Each distinct pair of a bucket's ``leader`` and another ``member`` of that bucket."""
     banded = signed.select(*_IDENTITY, F.explode("bands").alias("band"))
     mixed = banded.groupBy("band").agg((F.min("check") < F.max("check")).alias("mixed"))
-    in_mixed = banded.join(mixed.where("mixed").hint("shuffle_hash"), "band", "left_semi")
-    counted = in_mixed.groupBy("band", *_IDENTITY).agg((-F.count("*")).alias("rarity"))
-    members = counted.select("band", "rarity", F.struct(*_IDENTITY).alias("member"))
+    mixed = stage(mixed.where("mixed").drop("mixed")).hint("shuffle_hash")
+    counted = banded.join(mixed, "band", "left_semi").groupBy("band", *_IDENTITY).count()
+    members = stage(counted.selectExpr("band", "-count AS rarity", "struct(hash, check) AS member"))
     leaders = members.groupBy("band").agg(F.min(F.struct("rarity", "member")).alias("lead"))
     led = members.join(leaders, "band").where(F.struct("rarity", "member") != F.col("lead"))
     return led.select(F.col("lead.member").alias("leader"), "lead.rarity", "member").distinct()
 
 
 def _shingles(line: Column, similarity: LineSimilarity) -> Column:
-    """A line's set of shingles, each as a 64-bit hash."""
+    """All of a line's shingles, each as a 64-bit hash."""
 
     def hashes(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, similarity), F.lit(4))
         width = F.lit(4 * similarity.chars)
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
-    return F.array_distinct(bind(_wide(line), hashes))
+    return bind(_wide(line), hashes)
 
 
 def _compare_with_leaders(
     members: DataFrame, lines: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Add each member's ``size``, its symmetric ``difference`` from its leader, and ``linked``."""
-    wanted = members.select(F.inline(F.array("leader", "member"))).distinct()
+    wanted = stage(members.select(F.inline(F.array("leader", "member"))).distinct())
     texts = lines.join(wanted.hint("shuffle_hash"), list(_IDENTITY))
-    texts = texts.select(F.struct(*_IDENTITY).alias("node"), "line").distinct()
+    texts = stage(texts.select(F.struct(*_IDENTITY).alias("node"), "line").distinct())
     paired = members.join(texts.toDF("leader", "leader_line"), "leader")
     paired = paired.join(texts.toDF("member", "member_line"), "member")
 
-    def compare(sets: Column) -> Column:
-        difference = F.concat(F.array_except(sets[0], sets[1]), F.array_except(sets[1], sets[0]))
+    def compare(both: Column) -> Column:
         return F.struct(
-            F.size(sets[0]).alias("leader_size"),
-            F.size(sets[1]).alias("size"),
-            difference.alias("difference"),
+            F.size(F.array_distinct(both[1])).alias("size"),
+            F.array_except(both[0], both[1]).alias("lacking"),
+            F.array_except(both[1], both[0]).alias("added"),
         )
 
-    sets = F.array(*(_shingles(F.col(name), similarity) for name in ("leader_line", "member_line")))
-    compared = paired.select(*members.columns, F.inline(F.array(bind(sets, compare))))
-    linked = similarity.allows(F.size("difference"), F.col("size") + F.col("leader_size"))
-    return compared.withColumn("linked", linked).drop("leader_size")
+    both = F.array(*(_shingles(F.col(name), similarity) for name in ("leader_line", "member_line")))
+    compared = paired.select(*members.columns, F.inline(F.array(bind(both, compare))))
+    difference = F.concat("lacking", "added").alias("difference")
+    sizes = 2 * F.col("size") + F.size("lacking") - F.size("added")
+    linked = similarity.allows(F.size(difference), sizes).alias("linked")
+    return compared.select(*members.columns, "size", difference, linked)
 
 
 def _links(compared: DataFrame, similarity: LineSimilarity) -> DataFrame:
