@@ -27,7 +27,7 @@ Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, buckets: int) -> DataFrame:
-    """Per ``row_key``, the fingerprints it has ``shared`` with other rows, and their ``holders``.
+    """Per ``row_key``, the fingerprints it has ``shared`` with other rows, and how many hold each.
 
     ``fingerprinter`` turns a block of texts into ascending row numbers and 64-bit fingerprints.
     Every holder of a fingerprint is told the same number.
@@ -39,20 +39,17 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, buckets:
             yield _deal(block["row_key"].to_numpy()[rows], _addresses(prints, buckets), buckets)
 
     bundles = "bucket long, home long, tags array<int>, keys array<long>, crowded array<boolean>"
-    reply = "row_key long, shared array<long>, holders array<int>"
+    reply = "row_key long, address long, holders int"
     replies = texts.mapInArrow(deal, bundles).groupBy("bucket").applyInArrow(_count_holders, reply)
-    gathered = replies.groupBy("row_key").agg(
-        F.collect_list(F.struct("shared", "holders")).alias("replies")
-    )
-    return gathered.select(
-        "row_key", *(F.flatten(f"replies.{name}").alias(name) for name in ("shared", "holders"))
-    )
+    shared = F.collect_list(F.struct("address", "holders")).alias("shared")
+    return replies.groupBy("row_key").agg(shared)
 
 
 def holder_counter(block: pa.RecordBatch, buckets: int) -> Callable[[np.ndarray], np.ndarray]:
     """For a block joined with :func:`shared_fingerprints`: how many rows hold its fingerprints."""
-    shared, first = np.unique(block["shared"].flatten().to_numpy(), return_index=True)
-    holders = block["holders"].flatten().to_numpy()[first]
+    addresses, holders = (field.to_numpy() for field in block["shared"].flatten().flatten())
+    shared, first = np.unique(addresses, return_index=True)
+    holders = holders[first]
     return lambda prints: look_up(shared, holders, _addresses(prints, buckets), absent=1)
 
 
@@ -95,12 +92,5 @@ def _count_holders(bucket: pa.Table) -> pa.Table:
     holders = np.empty(len(order), np.int32)
     holders[order] = np.repeat(counted, sizes)
 
-    shared = np.flatnonzero(holders > 1)
-    starts = run_starts(keys[shared])
-    return pa.table(
-        {
-            "row_key": keys[shared[starts]],
-            "shared": lists(prints[shared], starts),
-            "holders": lists(holders[shared], starts),
-        }
-    )
+    shared = holders > 1
+    return pa.table({"row_key": keys, "address": prints, "holders": holders}).filter(shared)
