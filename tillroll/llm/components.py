@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import stage
+from tillroll.llm.staging import stage_sparse
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def merge_roots(roots: DataFrame, later: DataFrame) -> DataFrame:
 
 def _between_sets(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stage(ordered.where(F.col("a") != F.col("b")).distinct())
+    return stage_sparse(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _compress(parents: DataFrame) -> DataFrame:
     while True:
         jumped = to_root(parents.withColumn("parent", F.col("root")), "root", parents)
-        stored = stage(jumped.select("node", "root", F.expr("root != parent AS moved")))
+        stored = stage_sparse(jumped.select("node", "root", F.expr("root != parent AS moved")))
         parents = stored.drop("moved")
         if stored.where("moved").isEmpty():
             return parents

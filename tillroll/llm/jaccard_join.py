@@ -24,7 +24,7 @@ from tillroll.llm.columnar import lists, text_blocks
 from tillroll.llm.components import merge_roots, to_root, union_find
 from tillroll.llm.fingerprints import BLOCK_BYTES, holder_counter, shared_fingerprints
 from tillroll.llm.parity_sketch import Similarity, folded, hamming
-from tillroll.llm.staging import bucket_count, stage
+from tillroll.llm.staging import bucket_count, stage, stage_sparse
 
 BUCKET_BYTES = 16 << 20
 HAND_TEXTS = 512
@@ -98,7 +98,8 @@ def _link_candidates(candidates: DataFrame, similarity: Similarity) -> DataFrame
 
     weight = F.greatest(F.length("text"), F.lit(HAND_BYTES // HAND_TEXTS)).alias("weight")
     members = texts.select("node", F.col("node").alias("family"), weight)
-    members = stage(_deal(to_root(members, "family", families), "family").where("n_texts > 1"))
+    members = _deal(to_root(members, "family", families), "family")
+    members = stage_sparse(members.where("n_texts > 1"))
     is_envoy = F.pmod(F.hash("node"), F.col("n_texts")) < ENVOYS
     hands = F.when(is_envoy, F.sequence(F.lit(0), F.col("n_hands") - 1)).otherwise(F.array("hand"))
     seats = members.select("node", "family", F.explode(hands).alias("hand")).select(
@@ -131,7 +132,7 @@ def _seats_across_hands(members: DataFrame, postings: DataFrame) -> DataFrame:
     large = F.when(F.col("root_weight") >= HAND_BYTES // 2, F.col("root"))
     piles = members.join(weights, "root").withColumn("pile", F.xxhash64("family", large))
     dealt = _deal(piles, "pile").select("node", "root", F.xxhash64("pile", "hand").alias("hand"))
-    postings = stage(postings.join(dealt, "node"))
+    postings = stage_sparse(postings.join(dealt, "node"))
     holdings = postings.groupBy("probe", F.col("hand").alias("other")).agg(
         F.min("root").alias("lowest"), F.max("root").alias("highest")
     )

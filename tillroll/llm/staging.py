@@ -8,6 +8,7 @@ from tillroll.sources.tables import read_parquet
 from tillroll.sources.workspace import new_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARTITIONS_PER_SPARSE_FILE = 32
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -26,6 +27,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return read_parquet(spark, folder, rows.schema)
 
 
+def stage_sparse(rows: DataFrame) -> DataFrame:
+    """:func:`stage` for a table far smaller than the corpus that the shuffles are sized for.
+
+    A task writes several partitions, so that the table doesn't fall into a heap of tiny files.
+    """
+    spark = rows.sparkSession
+    n_files = _shuffle_partitions(spark) // PARTITIONS_PER_SPARSE_FILE
+    return stage(rows.coalesce(max(n_files, spark.sparkContext.defaultParallelism)))
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets for ``per_bucket`` in each, and to occupy every shuffle partition."""
-    return max(-(-total // per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(-(-total // per_bucket), _shuffle_partitions(spark))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
