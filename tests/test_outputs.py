@@ -106,13 +106,13 @@ def test_an_input_without_a_column_is_refused_before_any_write(spark, tmp_path,
     assert not (tmp_path / "out").exists()
 
 
-def test_a_missing_feature_or_too_short_a_list_is_refused(spark, tmp_path):
+def test_a_missing_feature_or_too_short_a_list_is_refused(spark, awkward_dir, tmp_path):
     exports = as_arrow("customer_exports", awkward.customers(3)).drop_columns("m_score")
     pq.write_table(exports, tmp_path / "customer_exports.parquet")
     with pytest.raises(InputError, match="m_score"):
         preparation.check_feature_table(spark, str(tmp_path))
     with pytest.raises(InputError, match="at least 10"):
-        preparation.check_feature_table(spark, str(tmp_path), features=MODEL_FEATURES[:9])
+        preparation.check_feature_table(spark, awkward_dir, features=MODEL_FEATURES[:9])
 
 
 def test_bad_records_are_quarantined_with_their_file_and_text(spark, awkward_dir, out_dir):
