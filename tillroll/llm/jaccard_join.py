@@ -24,7 +24,7 @@ from tillroll.llm.columnar import lists, text_blocks
 from tillroll.llm.components import merge_roots, to_root, union_find
 from tillroll.llm.fingerprints import BLOCK_BYTES, holder_counter, shared_fingerprints
 from tillroll.llm.parity_sketch import Similarity, folded, hamming
-from tillroll.llm.staging import bucket_count, stage, stage_sparse
+from tillroll.llm.staging import bucket_count, stage, stage_sparse, with_group_values
 
 BUCKET_BYTES = 16 << 20
 HAND_TEXTS = 512
@@ -93,8 +93,8 @@ def _link_candidates(candidates: DataFrame, similarity: Similarity) -> DataFrame
     """The roots of the texts that have probes."""
     texts = candidates.select(_node().alias("node"), "text")
     postings = candidates.select(_node().alias("node"), F.explode("probes").alias("probe"))
-    leaders = postings.groupBy("probe").agg(F.min("node").alias("a"))
-    families = union_find(postings.join(leaders, "probe").select("a", F.col("node").alias("b")))
+    led = with_group_values(postings, "probe", F.min("node").alias("a"))
+    families = union_find(led.select("a", F.col("node").alias("b")))
 
     weight = F.greatest(F.length("text"), F.lit(HAND_BYTES // HAND_TEXTS)).alias("weight")
     members = texts.select("node", F.col("node").alias("family"), weight)
@@ -117,10 +117,9 @@ def _link_candidates(candidates: DataFrame, similarity: Similarity) -> DataFrame
 
 def _deal(members: DataFrame, group: str) -> DataFrame:
     """Add each member's ``hand``, and its group's ``n_texts`` and ``n_hands``."""
-    sizes = members.groupBy(group).agg(
-        F.count("*").alias("n_texts"), F.ceil(F.sum("weight") / HAND_BYTES).alias("n_hands")
-    )
-    return members.join(sizes, group).withColumn("hand", F.pmod(F.xxhash64("node"), "n_hands"))
+    n_hands = F.ceil(F.sum("weight") / HAND_BYTES).alias("n_hands")
+    sized = with_group_values(members, group, F.count("*").alias("n_texts"), n_hands)
+    return sized.withColumn("hand", F.pmod(F.xxhash64("node"), "n_hands"))
 
 
 def _seats_across_hands(members: DataFrame, postings: DataFrame) -> DataFrame:
@@ -128,9 +127,9 @@ def _seats_across_hands(members: DataFrame, postings: DataFrame) -> DataFrame:
 
     Large components get hands of their own, which therefore never meet each other.
     """
-    weights = members.groupBy("root").agg(F.sum("weight").alias("root_weight"))
+    weighed = with_group_values(members, "root", F.sum("weight").alias("root_weight"))
     large = F.when(F.col("root_weight") >= HAND_BYTES // 2, F.col("root"))
-    piles = members.join(weights, "root").withColumn("pile", F.xxhash64("family", large))
+    piles = weighed.withColumn("pile", F.xxhash64("family", large))
     dealt = _deal(piles, "pile").select("node", "root", F.xxhash64("pile", "hand").alias("hand"))
     postings = stage_sparse(postings.join(dealt, "node"))
     holdings = postings.groupBy("probe", F.col("hand").alias("other")).agg(

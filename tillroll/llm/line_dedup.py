@@ -9,21 +9,23 @@
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
 from tillroll.llm.components import to_root, union_find
 from tillroll.llm.expressions import bind
-from tillroll.llm.staging import stage
+from tillroll.llm.staging import stage, stage_sparse, with_group_values
 
 # Shingles per exploded row, which share one look-up of their line's running minima.
 STRIDE = 16
 # Members of one leader that a task compares with that leader's strays.
 TASK_MEMBERS = 128
+# The largest buckets, as one line in SCOUT_EVERY shows them, are kept from meeting in one task.
+SCOUT_EVERY = 32
+MAX_HEAVY_BUCKETS = 100_000
 
 _PLACE = ("doc_id", "row_key", "line_no")
 _IDENTITY = ("hash", "check")
@@ -90,9 +92,9 @@ def _marked(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The keyed rows with their ascending ``removed_lines``, null if there are none."""
     lines = _lines(docs)
     signed = stage(_sign(lines, similarity))
-    members = stage(_bucket_members(signed))
-    compared = stage(_compare_with_leaders(members, lines, similarity))
-    removed = stage(_later_lines(signed, union_find(_links(compared, similarity))))
+    members = stage_sparse(_bucket_members(signed))
+    compared = stage_sparse(_compare_with_leaders(members, lines, similarity))
+    removed = stage_sparse(_later_lines(signed, union_find(_links(compared, similarity))))
     return corpus.keyed_rows(docs).join(removed.hint("shuffle_hash"), ["doc_id", "row_key"], "left")
 
 
@@ -104,7 +106,7 @@ def _later_lines(signed: DataFrame, roots: DataFrame) -> DataFrame:
     places = signed.join(repeated, list(_IDENTITY), "left_semi").select(
         F.struct(*_PLACE).alias("place"), F.struct(*_IDENTITY).alias("root")
     )
-    places = stage(to_root(places, "root", roots))
+    places = stage_sparse(to_root(places, "root", roots))
     firsts = places.groupBy("root").agg(F.min("place").alias("place")).select("place.*")
     later = places.select("place.*").join(firsts, list(_PLACE), "left_anti")
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
@@ -143,8 +145,8 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's place, identity and ``bands``.
 
     This is one-permutation hashing: the range of one hash per shingle is cut into bins, and the
-    signature holds each bin's minimum. An empty bin borrows from the first full one in a fixed
-    random order of its own (Shrivastava, 2017).
+    signature holds each bin's minimum. An empty bin borrows from the nearest full one, so a band
+    takes bins that lie far apart.
     """
     last = _last_start(F.col("wide"), similarity)
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(4 * STRIDE)))
@@ -162,33 +164,47 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         # XOR brings just the hashes of this bin below ``width``.
         inside = ", ".join(f"h{n} ^ {number * width}" for n in range(STRIDE))
         smallest = F.expr(f"min(least({width}, {inside}))")
-        return F.when(smallest < width, smallest + number * width)
+        return F.when(smallest < width, smallest + number * width).otherwise(-1).alias(f"m{number}")
 
     hashed = strides.selectExpr(*_PLACE, *_IDENTITY, *hashes).groupBy(*_PLACE, *_IDENTITY)
-    binned = hashed.agg(F.array(*map(minimum, range(n_bins))).alias("minima"))
+    binned = hashed.agg(*map(minimum, range(n_bins)))
+    for bit in range(n_bins.bit_length() - 1):
+        filled = (f"if(m{n} < 0, m{n ^ 1 << bit}, m{n}) AS m{n}" for n in range(n_bins))
+        # Generated rather than projected, so that each step compiles to a method of its own.
+        step = ", ".join([*_PLACE, *_IDENTITY, *filled])
+        binned = binned.selectExpr(f"inline(array(struct({step})))")
 
-    def entry(minima: Column, number: int) -> Column:
-        lenders = F.lit(random.Random(number).sample(range(n_bins), n_bins))
-        borrowed = F.aggregate(lenders, minima[number], lambda own, at: F.coalesce(own, minima[at]))
-        return F.coalesce(minima[number], borrowed)
+    entries = [f"m{n}" for n in range(similarity.bands * similarity.rows)]
+    bands = (F.xxhash64(F.lit(n), *entries[n :: similarity.bands]) for n in range(similarity.bands))
+    return binned.select(*_PLACE, *_IDENTITY, F.struct(*bands).alias("bands"))
 
-    def bands(minima: Column) -> Column:
-        entries = [entry(minima, number) for number in range(similarity.bands * similarity.rows)]
-        numbers = range(similarity.bands)
-        return F.array(*(F.xxhash64(F.lit(n), *entries[n :: similarity.bands]) for n in numbers))
 
-    return binned.select(*_PLACE, *_IDENTITY, bind(F.col("minima"), bands).alias("bands"))
+def _in_shared_buckets(signed: DataFrame) -> DataFrame:
+    """A row per line and ``band``, without most of the buckets that hold a single text.
+
+    Heavy buckets pass unexamined. Which ones count as heavy changes the work, never the result.
+    """
+
+    def banded(lines: DataFrame) -> DataFrame:
+        return lines.select(*_IDENTITY, F.explode(F.array("bands.*")).alias("band"))
+
+    scouts = banded(signed.where(F.hash(*_PLACE) % SCOUT_EVERY == 0)).groupBy("band").count()
+    largest = scouts.where("count > 2").orderBy(F.desc("count")).limit(MAX_HEAVY_BUCKETS)
+    heavy = F.broadcast(stage(largest.select("band")))
+    bucket = Window.partitionBy("band")
+    mixed = F.min("check").over(bucket) < F.max("check").over(bucket)
+    light = banded(signed).join(heavy, "band", "left_anti").withColumn("mixed", mixed)
+    return banded(signed).join(heavy, "band", "left_semi").union(light.where("mixed").drop("mixed"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Each distinct pair of a bucket's ``leader`` and another ``member`` of that bucket."""
-    banded = signed.select(*_IDENTITY, F.explode("bands").alias("band"))
-    mixed = banded.groupBy("band").agg((F.min("check") < F.max("check")).alias("mixed"))
-    mixed = stage(mixed.where("mixed").drop("mixed")).hint("shuffle_hash")
-    counted = banded.join(mixed, "band", "left_semi").groupBy("band", *_IDENTITY).count()
-    members = stage(counted.selectExpr("band", "-count AS rarity", "struct(hash, check) AS member"))
-    leaders = members.groupBy("band").agg(F.min(F.struct("rarity", "member")).alias("lead"))
-    led = members.join(leaders, "band").where(F.struct("rarity", "member") != F.col("lead"))
+    counted = _in_shared_buckets(signed).groupBy("band", *_IDENTITY).count()
+    member = F.struct(*_IDENTITY).alias("member")
+    members = stage_sparse(counted.select("band", (-F.col("count")).alias("rarity"), member))
+    standing = F.struct("rarity", "member")
+    led = with_group_values(members, "band", F.min(standing).alias("lead"))
+    led = led.where(standing != F.col("lead"))
     return led.select(F.col("lead.member").alias("leader"), "lead.rarity", "member").distinct()
 
 
@@ -206,10 +222,10 @@ def _shingles(line: Column, similarity: LineSimilarity) -> Column:
 def _compare_with_leaders(
     members: DataFrame, lines: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Add each member's ``size``, its symmetric ``difference`` from its leader, and ``linked``."""
-    wanted = stage(members.select(F.inline(F.array("leader", "member"))).distinct())
+    """Add each member's ``size``, the shingles ``lacking`` and ``added`` to it, and ``linked``."""
+    wanted = stage_sparse(members.select(F.inline(F.array("leader", "member"))).distinct())
     texts = lines.join(wanted.hint("shuffle_hash"), list(_IDENTITY))
-    texts = stage(texts.select(F.struct(*_IDENTITY).alias("node"), "line").distinct())
+    texts = stage_sparse(texts.select(F.struct(*_IDENTITY).alias("node"), "line").distinct())
     paired = members.join(texts.toDF("leader", "leader_line"), "leader")
     paired = paired.join(texts.toDF("member", "member_line"), "member")
 
@@ -222,10 +238,9 @@ def _compare_with_leaders(
 
     both = F.array(*(_shingles(F.col(name), similarity) for name in ("leader_line", "member_line")))
     compared = paired.select(*members.columns, F.inline(F.array(bind(both, compare))))
-    difference = F.concat("lacking", "added").alias("difference")
-    sizes = 2 * F.col("size") + F.size("lacking") - F.size("added")
-    linked = similarity.allows(F.size(difference), sizes).alias("linked")
-    return compared.select(*members.columns, "size", difference, linked)
+    lacking, added = F.size("lacking"), F.size("added")
+    linked = similarity.allows(lacking + added, 2 * F.col("size") + lacking - added)
+    return compared.withColumn("linked", linked)
 
 
 def _links(compared: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -236,26 +251,31 @@ def _links(compared: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     linked = compared.where("linked")
     homes = linked.groupBy("member").agg(F.min(F.struct("rarity", "leader")).alias("home"))
-    open_groups = compared.groupBy("leader").agg(
-        F.bool_and("linked").alias("settled"), F.ceil(F.count("*") / TASK_MEMBERS).alias("n_tasks")
-    )
-    rest = compared.join(open_groups.where("NOT settled"), "leader").join(homes, "member", "left")
-    rest = stage(rest)
-    line = F.struct("member", "home", "size", "difference", "linked")
+    n_tasks = F.ceil(F.count("*") / TASK_MEMBERS).alias("n_tasks")
+    grouped = with_group_values(compared, "leader", F.bool_and("linked").alias("settled"), n_tasks)
+    rest = stage_sparse(grouped.where("NOT settled").join(homes, "member", "left"))
+    line = F.struct("member", "home", "size", "lacking", "added", "linked")
     tasks = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1)).alias("task")
     strays = rest.where("NOT linked").select("leader", tasks, line.alias("a"))
     task = F.pmod("member.hash", "n_tasks").alias("task")
     others = rest.select("leader", task, line.alias("b"))
 
     a, b = F.col("a"), F.col("b")
-    sizes, far, near = a["size"] + b["size"], F.size(a.difference), F.size(b.difference)
-    worth_comparing = (
-        (b.linked | (a.member < b.member))
-        & F.coalesce(a.home != b.home, F.lit(True))
-        & similarity.allows(F.greatest(F.abs(a["size"] - b["size"]), F.abs(far - near)), sizes)
-    )
-    difference = far + near - 2 * F.size(F.array_intersect(a.difference, b.difference))
-    found = strays.join(others, ["leader", "task"]).where(
-        F.when(worth_comparing, similarity.allows(difference, sizes))
+
+    def at_least(part: str) -> Column:
+        return F.abs(F.size(a[part]) - F.size(b[part]))
+
+    def exactly(part: str) -> Column:
+        return F.size(a[part]) + F.size(b[part]) - 2 * F.size(F.array_intersect(a[part], b[part]))
+
+    # Ever dearer tests. Added shingles are seldom shared, so they rule out most of what is left.
+    sizes = a["size"] + b["size"]
+    is_link = (
+        F.when(~b.linked & (a.member >= b.member), False)
+        .when(a.home == b.home, False)
+        .when(~similarity.allows(at_least("added") + at_least("lacking"), sizes), False)
+        .when(~similarity.allows(exactly("added") + at_least("lacking"), sizes), False)
+        .otherwise(similarity.allows(exactly("added") + exactly("lacking"), sizes))
     )
+    found = strays.join(others, ["leader", "task"]).where(is_link)
     return linked.select("leader", "member").union(found.select(a.member, b.member)).toDF("a", "b")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.tables import read_parquet
 from tillroll.sources.workspace import new_folder
@@ -37,6 +37,15 @@ def stage_sparse(rows: DataFrame) -> DataFrame:
     return stage(rows.coalesce(max(n_files, spark.sparkContext.defaultParallelism)))
 
 
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Give sparse rows the aggregates of their group, however large it is.
+
+    The aggregates are stored first. Spark splits a skewed join only if both of its sides come
+    straight from a shuffle, and neither a window nor a join with a live aggregate does.
+    """
+    return rows.join(stage_sparse(rows.groupBy(key).agg(*aggregates)), key)
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets for ``per_bucket`` in each, and to occupy every shuffle partition."""
     return max(-(-total // per_bucket), _shuffle_partitions(spark))
