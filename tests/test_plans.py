@@ -13,6 +13,7 @@ from tillroll.ml.serving import SpendModel
 from tillroll.operators.copies import once_per
 from tillroll.plans import customers, profiling, segments
 from tillroll.sources import workspace
+from tillroll.sources.batches import SortedLog, customer_bucket, in_buckets_of
 from tillroll.sources.tables import read_customers
 from tillroll.streaming.runner import CATCH_UP, read_stream
 
@@ -52,6 +53,14 @@ def test_scoring_walks_the_forest_once_and_shuffles_nothing(spark, small_dir, pl
     assert (plan.count("mean_leaf_value("), steps(plan, "Exchange")) == (1, [])
 
 
+def test_the_buckets_of_a_few_customers_reach_the_scan_of_a_log(spark, out_dir, plan_of):
+    rows = spark.range(1000).toDF("customer_id").select("*", customer_bucket())
+    stored = SortedLog(spark, out_dir, rows.schema, ["bucket"]).write(rows, 0)
+    theirs = stored.where(in_buckets_of(rows.where("customer_id < 3")))
+    assert "PushedFilters: [In(bucket" in plan_of(theirs)
+    assert sorted(row.customer_id for row in theirs.collect()) == [0, 1, 2]
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     data_dir = store(tmp_path, invoice_feed=[message(1)] * 30_000 + [message(2)])
     messages = once_per(read_stream(spark, data_dir, "invoice_feed", CATCH_UP), "message_id")

@@ -130,11 +130,14 @@ def test_later_batches_need_no_extracts_and_give_the_rebuilt_features(spark, tmp
     assert_same(stored.select(*rebuilt.columns), rebuilt)
 
 
-def test_scores_exist_before_the_feed_has_a_file(spark, tmp_path):
-    history = [line(customer_id=1), line(customer_id=2)]
+def test_scores_exist_before_the_feed_has_a_file_and_follow_its_first(spark, tmp_path, out_dir):
+    history = [line(customer_id=1), *[line(customer_id=2, price=80.0)] * 2]
     data_dir = store(tmp_path, invoice_lines_y1=history, invoice_lines_y2=[], **awkward.model())
     Path(data_dir, "invoice_feed.parquet").mkdir()
-    assert rescoring.stream_rescore_customers(spark, data_dir).count() == 2
+    assert rescoring.stream_rescore_customers(spark, data_dir, out_dir).count() == 2
+
+    store(data_dir, invoice_feed=[message(number, country="France") for number in range(3000)])
+    assert rescoring.stream_rescore_customers(spark, data_dir, out_dir).count() == 1
 
 
 def test_every_other_message_is_quarantined_with_a_reason(spark, awkward_dir, out_dir):

@@ -95,7 +95,8 @@ class CustomerScores:
         """Add a batch of lines to the state that the batches before it left."""
         lines = materialize(batch)
         self._add(lines, batch_id)
-        self.score(batch_id, self._affected(lines, batch_id) if batch_id else None)
+        has_histories = self._histories.has_batch(batch_id - 1)
+        self.score(batch_id, self._affected(lines, batch_id) if has_histories else None)
 
     def score(self, batch_id: int, affected: DataFrame | None = None) -> None:
         """Sum up the histories of the affected customers, or of all, and score everybody."""
