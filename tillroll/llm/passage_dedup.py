@@ -154,10 +154,39 @@ def _sorted_windows(
     for low, high in portions(sizes, STEP_WINDOWS):
         some = runs.take(slice(edges[low], edges[high]))
         rows, starts = np.repeat(some.rows, some.counts), ranges(some.starts, some.counts)
-        ranks = suffix_ranks(data, starts, sizes[low:high], length)
-        earliest = np.full(len(ranks), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, ranks, doc_ids[rows])
-        yield rows, starts, doc_ids[rows] > earliest[ranks]
+        ids = doc_ids[rows]
+        if len(starts) > 2 * STEP_WINDOWS:
+            yield rows, starts, ids > _earliest_in_steps(data, starts, ids, length)
+        else:
+            ranks = suffix_ranks(data, starts, sizes[low:high], length)
+            yield rows, starts, ids > _smallest_by(ranks, ids)[ranks]
+
+
+def _smallest_by(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    smallest = np.full(groups.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, groups, ids)
+    return smallest
+
+
+def _earliest_in_steps(
+    data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int
+) -> np.ndarray:
+    """The smallest id that holds each window of a large bucket, such as periodic texts make.
+
+    It is sorted a step at a time, and then the distinct windows of all steps are sorted together.
+    """
+
+    def ranked(some: np.ndarray) -> np.ndarray:
+        return suffix_ranks(data, some, np.array([len(some)]), length)
+
+    distinct, numbers = starts[:0], np.empty_like(starts)
+    for low in range(0, len(starts), STEP_WINDOWS):
+        step = slice(low, low + STEP_WINDOWS)
+        _, firsts, own = np.unique(ranked(starts[step]), return_index=True, return_inverse=True)
+        numbers[step] = own + len(distinct)
+        distinct = np.append(distinct, starts[step][firsts])
+    ranks = ranked(distinct)[numbers]
+    return _smallest_by(ranks, ids)[ranks]
 
 
 def _merge(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
