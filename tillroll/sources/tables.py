@@ -122,7 +122,7 @@ def extract_signatures(spark: SparkSession, folder: str) -> list[str]:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stored rows in the column order of ``schema``, wherever their partition columns stand."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
