@@ -29,6 +29,8 @@ MAX_HEAVY_BUCKETS = 100_000
 
 _PLACE = ("doc_id", "row_key", "line_no")
 _IDENTITY = ("hash", "check")
+_ROOT = ("root_hash", "root_check")
+_MARK = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,8 @@ class LineSimilarity:
     def __post_init__(self) -> None:
         if min(self.chars, self.bands, self.rows) < 1 or not 0 < self.percent <= 100:
             raise ValueError("sizes must be positive and percent between 1 and 100")
+        if self.bands * self.rows > 64:
+            raise ValueError("a signature has at most 64 entries")
 
     def allows(self, difference: Column, sizes: Column) -> Column:
         """Whether two sets with that symmetric difference and that sum of sizes link."""
@@ -100,15 +104,15 @@ def _marked(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _later_lines(signed: DataFrame, roots: DataFrame) -> DataFrame:
     """Per document, the lines that aren't their component's first. Unique lines drop out early."""
-    in_component = roots.select(F.inline(F.array("node", "root")))
-    mentions = signed.select(*_IDENTITY).union(in_component).groupBy(*_IDENTITY).count()
-    repeated = stage(mentions.where("count > 1").drop("count")).hint("shuffle_hash")
-    places = signed.join(repeated, list(_IDENTITY), "left_semi").select(
-        F.struct(*_PLACE).alias("place"), F.struct(*_IDENTITY).alias("root")
-    )
-    places = stage_sparse(to_root(places, "root", roots))
-    firsts = places.groupBy("root").agg(F.min("place").alias("place")).select("place.*")
-    later = places.select("place.*").join(firsts, list(_PLACE), "left_anti")
+    # A line in a component is mentioned once more than it occurs, and so never counts as unique.
+    members = roots.select(F.inline(F.array("node", "root")), "root.*").toDF(*_IDENTITY, *_ROOT)
+    mentions = signed.select(*_IDENTITY).unionByName(members, allowMissingColumns=True)
+    root = (F.coalesce(F.max(name), own).alias(name) for name, own in zip(_ROOT, _IDENTITY))
+    counted = mentions.groupBy(*_IDENTITY).agg(F.count("*").alias("n"), *root)
+    repeated = stage(counted.where("n > 1").drop("n")).hint("shuffle_hash")
+    places = stage(signed.join(repeated, list(_IDENTITY)).select(*_PLACE, *_ROOT))
+    firsts = places.groupBy(*_ROOT).agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
+    later = places.join(firsts, list(_PLACE), "left_anti")
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     return later.groupBy("doc_id", "row_key").agg(numbers)
 
@@ -145,7 +149,7 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's place, identity and ``bands``.
 
     This is one-permutation hashing: the range of one hash per shingle is cut into bins, and the
-    signature holds each bin's minimum. An empty bin borrows from the nearest full one, so a band
+    signature holds each bin's minimum. An empty bin borrows from the next full one, so a band
     takes bins that lie far apart.
     """
     last = _last_start(F.col("wide"), similarity)
@@ -157,26 +161,31 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     hashes = (f"int(xxhash64({shingle}) >>> 33) AS h{n}" for n, shingle in enumerate(shingles))
 
-    n_bins = 1 << (similarity.bands * similarity.rows - 1 or 1).bit_length()
-    width = 2**31 // n_bins
+    n_entries = similarity.bands * similarity.rows
+    bins = range(1 << (n_entries - 1 or 1).bit_length())
+    width = 2**31 // len(bins)
 
-    def minimum(number: int) -> Column:
-        # XOR brings just the hashes of this bin below ``width``.
+    def minimum(number: int) -> str:
+        # XOR brings just the hashes of this bin below ``width``, which stands for an empty bin.
         inside = ", ".join(f"h{n} ^ {number * width}" for n in range(STRIDE))
-        smallest = F.expr(f"min(least({width}, {inside}))")
-        return F.when(smallest < width, smallest + number * width).otherwise(-1).alias(f"m{number}")
+        return f"min(least({width}, {inside}))"
 
+    full = " | ".join(f"shiftleft(bigint({minimum(n)} < {width}), {n})" for n in bins)
+    minima = f"array_remove(array({', '.join(map(minimum, bins))}), {width})"
     hashed = strides.selectExpr(*_PLACE, *_IDENTITY, *hashes).groupBy(*_PLACE, *_IDENTITY)
-    binned = hashed.agg(*map(minimum, range(n_bins)))
-    for bit in range(n_bins.bit_length() - 1):
-        filled = (f"if(m{n} < 0, m{n ^ 1 << bit}, m{n}) AS m{n}" for n in range(n_bins))
-        # Generated rather than projected, so that each step compiles to a method of its own.
-        step = ", ".join([*_PLACE, *_IDENTITY, *filled])
-        binned = binned.selectExpr(f"inline(array(struct({step})))")
+    binned = hashed.agg(F.expr(full).alias("full"), F.expr(minima).alias("minima"))
+
+    def entry(number: int) -> Column:
+        n_full_before = F.bit_count(F.col("full").bitwiseAND(2**number - 1))
+        return F.get("minima", n_full_before % F.size("minima"))
 
-    entries = [f"m{n}" for n in range(similarity.bands * similarity.rows)]
-    bands = (F.xxhash64(F.lit(n), *entries[n :: similarity.bands]) for n in range(similarity.bands))
-    return binned.select(*_PLACE, *_IDENTITY, F.struct(*bands).alias("bands"))
+    bands = (
+        F.xxhash64(F.lit(band), *map(entry, range(band, n_entries, similarity.bands)))
+        for band in range(similarity.bands)
+    )
+    # Generated rather than projected, so that this compiles to a method of its own.
+    signature = F.struct(*_PLACE, *_IDENTITY, F.struct(*bands).alias("bands"))
+    return binned.select(F.inline(F.array(signature)))
 
 
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
@@ -229,15 +238,17 @@ def _compare_with_leaders(
     paired = members.join(texts.toDF("leader", "leader_line"), "leader")
     paired = paired.join(texts.toDF("member", "member_line"), "member")
 
-    def compare(both: Column) -> Column:
-        return F.struct(
-            F.size(F.array_distinct(both[1])).alias("size"),
-            F.array_except(both[0], both[1]).alias("lacking"),
-            F.array_except(both[1], both[0]).alias("added"),
-        )
-
-    both = F.array(*(_shingles(F.col(name), similarity) for name in ("leader_line", "member_line")))
-    compared = paired.select(*members.columns, F.inline(F.array(bind(both, compare))))
+    # One pass lists the member's set, a mark that no shingle equals, and what only the leader has.
+    names = ("leader_line", "member_line")
+    shingled = paired.withColumns({name: _shingles(F.col(name), similarity) for name in names})
+    marked = F.array_union(F.array_append("member_line", F.lit(_MARK)), "leader_line")
+    listed = shingled.withColumn("both", marked).withColumn("mark", F.array_position("both", _MARK))
+    compared = listed.select(
+        *members.columns,
+        (F.col("mark") - 1).alias("size"),
+        F.slice("both", F.col("mark") + 1, F.size("both")).alias("lacking"),
+        F.array_except("member_line", "leader_line").alias("added"),
+    )
     lacking, added = F.size("lacking"), F.size("added")
     linked = similarity.allows(lacking + added, 2 * F.col("size") + lacking - added)
     return compared.withColumn("linked", linked)
@@ -277,5 +288,5 @@ def _links(compared: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .when(~similarity.allows(exactly("added") + at_least("lacking"), sizes), False)
         .otherwise(similarity.allows(exactly("added") + exactly("lacking"), sizes))
     )
-    found = strays.join(others, ["leader", "task"]).where(is_link)
+    found = strays.join(others.hint("shuffle_hash"), ["leader", "task"]).where(is_link)
     return linked.select("leader", "member").union(found.select(a.member, b.member)).toDF("a", "b")

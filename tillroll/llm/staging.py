@@ -30,7 +30,8 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_sparse(rows: DataFrame) -> DataFrame:
     """:func:`stage` for a table far smaller than the corpus that the shuffles are sized for.
 
-    A task writes several partitions, so that the table doesn't fall into a heap of tiny files.
+    A task writes several partitions, so that the table doesn't fall into a heap of tiny files. The
+    last step must not be a shuffled hash join, which frees no partition until its task ends.
     """
     spark = rows.sparkSession
     n_files = _shuffle_partitions(spark) // PARTITIONS_PER_SPARSE_FILE
