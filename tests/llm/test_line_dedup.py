@@ -1,6 +1,7 @@
 """The removal of repeated and nearly repeated lines."""
 
 import random
+from collections import Counter
 from string import ascii_letters
 
 from tests.llm import brute_force, corpora
@@ -43,6 +44,15 @@ def test_the_default_bands_find_pairs_on_the_threshold_and_none_below(spark):
     assert len(removed) >= 0.97 * 800
 
 
+def test_a_rare_line_stays_if_it_comes_before_its_very_frequent_near_copy(spark):
+    footer = prose(1, 40)
+    docs = [(0, f"{footer}!"), *((n, f"{footer}\n{n}\nHome\n{footer}") for n in range(1, 1500))]
+    # All 64 entries that a signature may have.
+    found = dedup_lines(as_frame(spark, docs).repartition(5), LineSimilarity(bands=16, rows=4))
+    expected = {0: f"{footer}!", 1: "1\nHome"} | {n: str(n) for n in range(2, 1500)}
+    assert bag(found, "doc_id", "text") == Counter(expected.items())
+
+
 def test_a_document_that_loses_all_its_words_goes(spark):
     docs = [(1, "one\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, ""), (5, None)]
     kept = drop_repeated_lines(as_frame(spark, docs))

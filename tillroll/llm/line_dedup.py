@@ -1,6 +1,6 @@
 """Removing repeated and nearly repeated lines across a corpus, with built-in functions only.
 
-1. Every line gets a MinHash signature over all its character shingles, cut into bands.
+1. Every distinct line gets a MinHash signature over all its character shingles, cut into bands.
 2. The most frequent line of a band's bucket is its *leader*, and each member is compared with it.
 3. Only a *stray*, a member that does not link with the leader, is compared with the leader's other
    members, through the few shingles in which each differs from the leader. No bucket is capped.
@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
-from tillroll.llm.components import union_find
+from tillroll.llm.components import to_root, union_find
 from tillroll.llm.expressions import bind
 from tillroll.llm.staging import stage, stage_sparse, with_group_values
 
 # Shingles per exploded row, which share one look-up of their line's running minima.
-STRIDE = 16
+STRIDE = 8
 # Members of one leader that a task compares with that leader's strays.
 TASK_MEMBERS = 128
 # The largest buckets, as one line in SCOUT_EVERY shows them, are kept from meeting in one task.
@@ -29,7 +29,6 @@ MAX_HEAVY_BUCKETS = 100_000
 
 _PLACE = ("doc_id", "row_key", "line_no")
 _IDENTITY = ("hash", "check")
-_ROOT = ("root_hash", "root_check")
 _MARK = -(2**63)
 
 
@@ -97,22 +96,27 @@ def _marked(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = _lines(docs)
     signed = stage(_sign(lines, similarity))
     members = stage_sparse(_bucket_members(signed))
-    compared = stage_sparse(_compare_with_leaders(members, lines, similarity))
-    removed = stage_sparse(_later_lines(signed, union_find(_links(compared, similarity))))
+    suspects = stage(_suspects(lines, signed, members))
+    compared = stage_sparse(_compare_with_leaders(members, suspects, similarity))
+    removed = stage_sparse(_later_lines(suspects, union_find(_links(compared, similarity))))
     return corpus.keyed_rows(docs).join(removed.hint("shuffle_hash"), ["doc_id", "row_key"], "left")
 
 
-def _later_lines(signed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per document, the lines that aren't their component's first. Unique lines drop out early."""
-    # A line in a component is mentioned once more than it occurs, and so never counts as unique.
-    members = roots.select(F.inline(F.array("node", "root")), "root.*").toDF(*_IDENTITY, *_ROOT)
-    mentions = signed.select(*_IDENTITY).unionByName(members, allowMissingColumns=True)
-    root = (F.coalesce(F.max(name), own).alias(name) for name, own in zip(_ROOT, _IDENTITY))
-    counted = mentions.groupBy(*_IDENTITY).agg(F.count("*").alias("n"), *root)
-    repeated = stage(counted.where("n > 1").drop("n")).hint("shuffle_hash")
-    places = stage(signed.join(repeated, list(_IDENTITY)).select(*_PLACE, *_ROOT))
-    firsts = places.groupBy(*_ROOT).agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
-    later = places.join(firsts, list(_PLACE), "left_anti")
+def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    """The places of each ``node`` that repeats or shares a bucket, and the latter's ``line``."""
+    sharing = members.select(F.inline(F.array("leader", "member")), F.lit(True).alias("shares"))
+    repeated = signed.where("copies > 1").select(*_IDENTITY, F.lit(False).alias("shares"))
+    wanted = sharing.union(repeated).groupBy(*_IDENTITY).agg(F.bool_or("shares").alias("shares"))
+    found = lines.join(stage_sparse(wanted).hint("shuffle_hash"), list(_IDENTITY))
+    line = F.when(F.col("shares"), F.col("line")).alias("line")
+    return found.select(*_PLACE, F.struct(*_IDENTITY).alias("node"), line)
+
+
+def _later_lines(suspects: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document, the lines that aren't their component's first."""
+    places = stage_sparse(to_root(suspects.drop("line"), "node", roots))
+    firsts = places.groupBy("node.hash", "node.check").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    later = places.join(firsts.select("first.*"), list(_PLACE), "left_anti")
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     return later.groupBy("doc_id", "row_key").agg(numbers)
 
@@ -146,15 +150,19 @@ def _last_start(wide: Column, similarity: LineSimilarity) -> Column:
 
 
 def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's place, identity and ``bands``.
+    """Each distinct line's identity, number of ``copies`` and ``bands``.
 
     This is one-permutation hashing: the range of one hash per shingle is cut into bins, and the
     signature holds each bin's minimum. An empty bin borrows from the next full one, so a band
-    takes bins that lie far apart.
+    takes bins that lie far apart. The minima are taken where the copies met, without a shuffle.
     """
+    distinct = lines.groupBy(*_IDENTITY).agg(
+        F.count("*").alias("copies"), F.any_value("line").alias("line")
+    )
+    keys = (*_IDENTITY, "copies")
     last = _last_start(F.col("wide"), similarity)
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(4 * STRIDE)))
-    widened = lines.select(*_PLACE, *_IDENTITY, _wide(F.col("line")).alias("wide"))
+    widened = distinct.select(*keys, _wide(F.col("line")).alias("wide"))
     strides = widened.select("*", last.alias("last"), starts.alias("at"))
     shingles = (
         f"substring(wide, least(at + {4 * n}, last), {4 * similarity.chars})" for n in range(STRIDE)
@@ -166,14 +174,15 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     width = 2**31 // len(bins)
 
     def minimum(number: int) -> str:
-        # XOR brings just the hashes of this bin below ``width``, which stands for an empty bin.
+        # XOR makes the hashes of this bin the smallest. Most strides have none, and are skipped.
         inside = ", ".join(f"h{n} ^ {number * width}" for n in range(STRIDE))
-        return f"min(least({width}, {inside}))"
+        return f"ifnull(min(least({inside})) FILTER (WHERE getbit(touched, {number}) = 1), -1)"
 
-    full = " | ".join(f"shiftleft(bigint({minimum(n)} < {width}), {n})" for n in bins)
-    minima = f"array_remove(array({', '.join(map(minimum, bins))}), {width})"
-    hashed = strides.selectExpr(*_PLACE, *_IDENTITY, *hashes).groupBy(*_PLACE, *_IDENTITY)
-    binned = hashed.agg(F.expr(full).alias("full"), F.expr(minima).alias("minima"))
+    shift = width.bit_length() - 1
+    touched = " | ".join(f"shiftleft(1L, shiftright(h{n}, {shift}))" for n in range(STRIDE))
+    minima = F.expr(f"array_remove(array({', '.join(map(minimum, bins))}), -1)")
+    hashed = strides.selectExpr(*keys, *hashes).withColumn("touched", F.expr(touched))
+    binned = hashed.groupBy(*keys).agg(F.bit_or("touched").alias("full"), minima.alias("minima"))
 
     def entry(number: int) -> Column:
         n_full_before = F.bit_count(F.col("full").bitwiseAND(2**number - 1))
@@ -184,7 +193,7 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for band in range(similarity.bands)
     )
     # Generated rather than projected, so that this compiles to a method of its own.
-    signature = F.struct(*_PLACE, *_IDENTITY, F.struct(*bands).alias("bands"))
+    signature = F.struct(*keys, F.struct(*bands).alias("bands"))
     return binned.select(F.inline(F.array(signature)))
 
 
@@ -195,22 +204,22 @@ def _in_shared_buckets(signed: DataFrame) -> DataFrame:
     """
 
     def banded(lines: DataFrame) -> DataFrame:
-        return lines.select(*_IDENTITY, F.explode(F.array("bands.*")).alias("band"))
+        return lines.select(*_IDENTITY, "copies", F.explode(F.array("bands.*")).alias("band"))
 
-    scouts = banded(signed.where(F.hash(*_PLACE) % SCOUT_EVERY == 0)).groupBy("band").count()
+    scouts = banded(signed.where(F.col("hash") % SCOUT_EVERY == 0)).groupBy("band").count()
     largest = scouts.where("count > 2").orderBy(F.desc("count")).limit(MAX_HEAVY_BUCKETS)
     heavy = F.broadcast(stage(largest.select("band")))
-    bucket = Window.partitionBy("band")
-    mixed = F.min("check").over(bucket) < F.max("check").over(bucket)
+    mixed = F.count("*").over(Window.partitionBy("band")) > 1
     light = banded(signed).join(heavy, "band", "left_anti").withColumn("mixed", mixed)
     return banded(signed).join(heavy, "band", "left_semi").union(light.where("mixed").drop("mixed"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Each distinct pair of a bucket's ``leader`` and another ``member`` of that bucket."""
-    counted = _in_shared_buckets(signed).groupBy("band", *_IDENTITY).count()
+    # Shuffled, so that the few tasks which store these rows don't have to examine every bucket.
+    shared = _in_shared_buckets(signed).repartition("hash")
     member = F.struct(*_IDENTITY).alias("member")
-    members = stage_sparse(counted.select("band", (-F.col("count")).alias("rarity"), member))
+    members = stage_sparse(shared.select("band", (-F.col("copies")).alias("rarity"), member))
     standing = F.struct("rarity", "member")
     led = with_group_values(members, "band", F.min(standing).alias("lead"))
     led = led.where(standing != F.col("lead"))
@@ -229,12 +238,10 @@ def _shingles(line: Column, similarity: LineSimilarity) -> Column:
 
 
 def _compare_with_leaders(
-    members: DataFrame, lines: DataFrame, similarity: LineSimilarity
+    members: DataFrame, suspects: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Add each member's ``size``, the shingles ``lacking`` and ``added`` to it, and ``linked``."""
-    wanted = stage_sparse(members.select(F.inline(F.array("leader", "member"))).distinct())
-    texts = lines.join(wanted.hint("shuffle_hash"), list(_IDENTITY))
-    texts = stage_sparse(texts.select(F.struct(*_IDENTITY).alias("node"), "line").distinct())
+    texts = stage_sparse(suspects.where("line IS NOT NULL").select("node", "line").distinct())
     paired = members.join(texts.toDF("leader", "leader_line"), "leader")
     paired = paired.join(texts.toDF("member", "member_line"), "member")
 
