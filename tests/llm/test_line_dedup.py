@@ -44,6 +44,22 @@ def test_the_default_bands_find_pairs_on_the_threshold_and_none_below(spark):
     assert len(removed) >= 0.97 * 800
 
 
+def test_lines_with_few_shingles_are_found_as_often_as_others(spark):
+    draw, pairs = random.Random(0), []
+    for _ in range(1000):
+        # Each pair shares exactly four fifths of its shingles.
+        for length in (12, 17, 22, 27, 32, 37, 42):
+            line = "".join(draw.choices(ascii_letters, k=length))
+            pairs.append((line, line[: -((length - 7) // 5)]))
+        periodic = "".join(map(chr, draw.sample(range(0x4E00, 0x5E00), 4))) * 50
+        pairs.append((f"{periodic}!", periodic))
+    docs = [(n, "\n".join(pair)) for n, pair in enumerate(pairs)]
+    found = dedup_lines(as_frame(spark, docs)).collect()
+    missed = Counter(len(pairs[row.doc_id][0]) for row in found if row.removed_lines != [1])
+    assert len(found) == len(pairs)
+    assert max(missed.values(), default=0) <= 30, missed
+
+
 def test_a_rare_line_stays_if_it_comes_before_its_very_frequent_near_copy(spark):
     footer = prose(1, 40)
     docs = [(0, f"{footer}!"), *((n, f"{footer}\n{n}\nHome\n{footer}") for n in range(1, 1500))]

@@ -37,7 +37,7 @@ class LineSimilarity:
     """Lines link if their sets of ``chars``-character shingles have a Jaccard index of ``percent``.
 
     A pair of similarity s is compared with probability 1 - (1 - s ** rows) ** bands: by default
-    98.5% on the threshold, 99.7% at 0.85 and 99.98% at 0.9.
+    98.5% on the threshold, 99.7% at 0.85 and 99.98% at 0.9, for lines of any length.
     """
 
     chars: int = 8
@@ -152,9 +152,9 @@ def _last_start(wide: Column, similarity: LineSimilarity) -> Column:
 def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's identity, number of ``copies`` and ``bands``.
 
-    This is one-permutation hashing: the range of one hash per shingle is cut into bins, and the
-    signature holds each bin's minimum. An empty bin borrows from the next full one, so a band
-    takes bins that lie far apart. The minima are taken where the copies met, without a shuffle.
+    Every entry of the signature is the minimum of its own hash function over all shingles, so a
+    differing shingle spoils no more bands in a short line than its share. The minima are taken
+    where the copies met, without a shuffle.
     """
     distinct = lines.groupBy(*_IDENTITY).agg(
         F.count("*").alias("copies"), F.any_value("line").alias("line")
@@ -167,34 +167,25 @@ def _sign(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shingles = (
         f"substring(wide, least(at + {4 * n}, last), {4 * similarity.chars})" for n in range(STRIDE)
     )
-    hashes = (f"int(xxhash64({shingle}) >>> 33) AS h{n}" for n, shingle in enumerate(shingles))
-
-    n_entries = similarity.bands * similarity.rows
-    bins = range(1 << (n_entries - 1 or 1).bit_length())
-    width = 2**31 // len(bins)
-
-    def minimum(number: int) -> str:
-        # XOR makes the hashes of this bin the smallest. Most strides have none, and are skipped.
-        inside = ", ".join(f"h{n} ^ {number * width}" for n in range(STRIDE))
-        return f"ifnull(min(least({inside})) FILTER (WHERE getbit(touched, {number}) = 1), -1)"
-
-    shift = width.bit_length() - 1
-    touched = " | ".join(f"shiftleft(1L, shiftright(h{n}, {shift}))" for n in range(STRIDE))
-    minima = F.expr(f"array_remove(array({', '.join(map(minimum, bins))}), -1)")
-    hashed = strides.selectExpr(*keys, *hashes).withColumn("touched", F.expr(touched))
-    binned = hashed.groupBy(*keys).agg(F.bit_or("touched").alias("full"), minima.alias("minima"))
-
-    def entry(number: int) -> Column:
-        n_full_before = F.bit_count(F.col("full").bitwiseAND(2**number - 1))
-        return F.get("minima", n_full_before % F.size("minima"))
-
+    hashes = (f"xxhash64({shingle}) AS h{n}" for n, shingle in enumerate(shingles))
+    rehashes = (f"xxhash64(h{n}) AS g{n}" for n in range(STRIDE))
+    hashed = strides.selectExpr(*keys, *hashes).selectExpr("*", *rehashes)
+    entries = [f"entry{number}" for number in range(similarity.bands * similarity.rows)]
+
+    def minimum(number: int) -> Column:
+        # Each entry pairs other bits of the two hashes, which is far cheaper than hashing anew.
+        turn, shift = divmod(number, 32)
+        mixed = (f"(h{n} << {shift}) ^ (g{n} << {31 - shift + turn})" for n in range(STRIDE))
+        return F.expr(f"min(least({', '.join(mixed)}))").alias(entries[number])
+
+    minima = hashed.groupBy(*keys).agg(*map(minimum, range(len(entries))))
     bands = (
-        F.xxhash64(F.lit(band), *map(entry, range(band, n_entries, similarity.bands)))
+        F.xxhash64(F.lit(band), *entries[band :: similarity.bands])
         for band in range(similarity.bands)
     )
     # Generated rather than projected, so that this compiles to a method of its own.
     signature = F.struct(*keys, F.struct(*bands).alias("bands"))
-    return binned.select(F.inline(F.array(signature)))
+    return minima.select(F.inline(F.array(signature)))
 
 
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
