@@ -65,6 +65,15 @@ def test_every_word_is_placed_once_and_without_conflict(spark, monkeypatch):
     assert bag(pack_documents(as_frame(spark, docs), capacity=64)) == Counter(map(tuple, found))
 
 
+def test_part_filled_sequences_of_different_shards_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 12)
+    docs = as_frame(spark, [(n, prose(n, 32)) for n in range(100)])
+    found = pack_documents(docs, capacity=64).collect()
+    assert sorted(row.doc_id for row in found) == list(range(100))
+    assert len({row.sequence_id for row in found}) == 50
+    assert {row.sequence_words for row in found} == {64}
+
+
 def test_given_clusters_are_kept_apart_and_null_ones_are_not(spark):
     docs = as_frame(spark, [(n, "same") for n in range(6)])
     docs = docs.withColumn("words", F.when(F.col("doc_id") < 3, 7))

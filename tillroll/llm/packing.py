@@ -2,7 +2,8 @@
 
 Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are dealt by hash into
 shards of bounded size, so every shard gets the same mix, however large one source or cluster is.
-Only their lengths travel there; the texts join the finished plan.
+The sequences that the shards leave part-filled are then pooled and packed again. Only the pieces'
+lengths travel; the texts join the finished plan.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +63,12 @@ def pack_documents(
     counted = stage(_count_words(docs, source, cluster))
     pieces = _pieces(counted, capacity)
     n_pieces = counted.agg(F.sum(F.col("copies") * (_last_piece(capacity) + 1))).first()[0] or 0
-    shard = F.pmod(F.xxhash64(*_PIECE), F.lit(n_pieces // SHARD_PIECES + 1))
+    n_shards = n_pieces // SHARD_PIECES + 1
+    shard = F.pmod(F.xxhash64(*_PIECE), F.lit(n_shards))
     schema = ", ".join(map(" ".join, [*pieces.dtypes, *((name, "long") for name in _PLACE)]))
     shards = pieces.withColumn("shard", shard).groupBy("shard")
     plan = shards.applyInArrow(lambda own: _pack_shard(own, capacity, per_source), schema)
+    plan = _repack(plan, n_shards, capacity, per_source)
 
     keys, id_hash = ["row_key", "id_hash", "piece"], F.hash(corpus.doc_id()).alias("id_hash")
     cut = F.posexplode(_cut(F.col("text"), capacity)).alias("piece", "text")
@@ -138,6 +142,27 @@ def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _repack(plan: DataFrame, n_shards: int, capacity: int, per_source: int) -> DataFrame:
+    """Deal all part-filled sequences, each as a whole, into new shards and pack those again.
+
+    This repeats until they meet in one shard or no longer halve, which keeps the work linear.
+    """
+    finished = []
+    has_room = F.coalesce(F.col("sequence_words") < capacity, F.lit(False))
+    while True:
+        stored = stage(plan)
+        finished.append(stored.where(~has_room))
+        pooled = stored.where(has_room)
+        n_before, n_shards = n_shards, pooled.count() // SHARD_PIECES + 1
+        shard = F.pmod(F.xxhash64("sequence_id", F.lit(n_shards)), F.lit(n_shards))
+        shards = pooled.withColumn("shard", shard).groupBy("shard")
+        plan = shards.applyInArrow(
+            lambda own: _repack_shard(own, capacity, per_source), stored.schema
+        )
+        if n_shards == 1 or 2 * n_shards > n_before:
+            return reduce(lambda rows, more: rows.unionByName(more), finished, plan)
+
+
 def _cut(text: Column, capacity: int) -> Column:
     piece = f"{corpus.SPACE}*+(?:{corpus.WORD}+{corpus.SPACE}*+){{1,{capacity}}}+"
     may_be_long = (F.octet_length(text) > 2 * capacity) & text.rlike(corpus.WORD)
@@ -151,10 +176,11 @@ def _bits(values: list, allowed: int) -> list[int]:
     return [bit_of.get(value, 0) for value in values]
 
 
-def _pack_shard(shard: pa.Table, capacity: int, per_source: int) -> pa.Table:
-    """Pack the longest pieces first. Those without words come last and get no place."""
+def _pack_shard(shard: pa.Table, capacity: int, per_source: int, *by: str) -> pa.Table:
+    """Pack ``by`` those columns, then longest first. Pieces without words get no place."""
+    order = [*((name, "ascending") for name in by), ("n_words", "descending")]
     ties = [(name, "ascending") for name in ("row_key", "source", "cluster", "copy", "piece")]
-    pieces = shard.select(_PIECE).sort_by([("n_words", "descending"), *ties])
+    pieces = shard.sort_by([*order, *ties]).select(_PIECE)
     sizes = [size for size in pieces["n_words"].to_pylist() if size]
     sources = _bits(pieces["source"].to_pylist(), per_source)
     clusters = _bits(pieces["cluster"].to_pylist(), 1)
@@ -165,3 +191,17 @@ def _pack_shard(shard: pa.Table, capacity: int, per_source: int) -> pa.Table:
     for name, values in zip(_PLACE, columns):
         pieces = pieces.append_column(name, pa.chunked_array([values.astype(np.int64), unplaced]))
     return pieces
+
+
+def _repack_shard(shard: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    """Pack whole sequences again under their own ids, unless that would take more of them.
+
+    Conflicts strand short pieces in nearly empty sequences, so placing those first is tried too.
+    """
+    ids = np.unique(shard["sequence_id"].to_numpy())
+    tries = (_pack_shard(shard, capacity, per_source, *by) for by in ([], ["sequence_words"]))
+    packed = min(tries, key=lambda pieces: len(pieces["sequence_id"].unique()))
+    needed, bins = np.unique(packed["sequence_id"].to_numpy(), return_inverse=True)
+    if len(needed) > len(ids):
+        return shard.select(packed.column_names)
+    return packed.set_column(len(_PIECE), "sequence_id", pa.array(ids[bins]))
