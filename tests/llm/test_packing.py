@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpora import as_frame, bag, odd_documents, prose
+from tests.llm.corpora import as_frame, as_table, bag, odd_documents, prose, store
 from tillroll.llm import packing, queries
 from tillroll.llm.packing import best_fit, pack_documents
 
@@ -81,6 +81,18 @@ def test_given_clusters_are_kept_apart_and_null_ones_are_not(spark):
     assert len(bag(found.where("doc_id < 3"), "sequence_id")) == len(bag(found, "sequence_id")) == 3
 
 
+def test_near_copies_never_share_a_sequence_whatever_their_ids(spark, tmp_path):
+    text = prose(1, 100)
+    near = [(1, text), (1, text), (1, f"{text} a"), (2, f"{text} b"), (None, f"{text} c")]
+    near += [(3, text.upper())]
+    docs = [*near, (2, prose(2, 100)), (4, ""), (None, "")]
+    found = queries.best_fit_packing(spark, store(tmp_path, documents=as_table(docs))).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(docs)
+    sequences = {row.sequence_id for row in found if (row.doc_id, row.text) in near}
+    assert len(sequences) == len(near)
+    assert {row.sequence_id for row in found} == sequences | {None}
+
+
 def test_the_sample_corpus_leaves_little_padding(spark, medium_dir):
     sequences = queries.best_fit_packing(spark, medium_dir).groupBy("sequence_id").sum("n_words")
     assert sequences.agg(F.avg("sum(n_words)")).first()[0] > 0.98 * 2048

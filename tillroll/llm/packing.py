@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
+from tillroll.llm.jaccard_join import near_duplicate_components
+from tillroll.llm.parity_sketch import Similarity
 from tillroll.llm.staging import stage
 
 SHARD_PIECES = 2048
@@ -43,12 +45,13 @@ def pack_documents(
     capacity: int = 2048,
     per_source: int = 2,
     source: str = "source",
-    cluster: str | None = None,
+    cluster: str | Similarity | None = None,
 ) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` words.
 
     A sequence holds at most ``per_source`` pieces with one value in the column ``source``, and one
-    piece of a duplicate ``cluster``. Without that column, texts with the same words in lower case
+    piece of a duplicate ``cluster``. That names a column, or is the similarity by which texts in
+    lower case are grouped as near duplicates. Without it, texts with the same words in lower case
     form a cluster. Returns a row per piece: ``doc_id``, ``piece`` from 0, ``source``, ``n_words``,
     its ``sequence_id`` and ``offset`` there, the ``sequence_words`` of that whole sequence, and the
     piece's ``text``. A document's pieces in order give back its text. The plan doesn't depend on
@@ -108,8 +111,11 @@ def best_fit(
     return places
 
 
-def _count_words(docs: DataFrame, source: str, cluster: str | None) -> DataFrame:
+def _count_words(docs: DataFrame, source: str, cluster: str | Similarity | None) -> DataFrame:
     """Narrow rows with ``n_words``, and the number of ``copies`` of rows that agree in all."""
+    if isinstance(cluster, Similarity):
+        counted = _count_words(docs, source, "doc_id").drop("cluster")
+        return counted.join(_near_clusters(docs, cluster), "row_key")
     rows = docs.select(
         corpus.doc_id(),
         corpus.row_key(),
@@ -123,6 +129,14 @@ def _count_words(docs: DataFrame, source: str, cluster: str | None) -> DataFrame
     return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies"))
 
 
+def _near_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``cluster`` of each ``row_key``, which serves as id so that rows without one link too."""
+    text = F.lower(corpus.whole_text()).alias("text")
+    keyed = docs.select(corpus.row_key().alias("doc_id"), text)
+    found = near_duplicate_components(keyed, similarity).select("doc_id", "component_id")
+    return found.toDF("row_key", "cluster").distinct()
+
+
 def _last_piece(capacity: int) -> Column:
     return F.expr(f"int(greatest(n_words - 1, 0) DIV {capacity})")
 

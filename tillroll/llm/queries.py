@@ -134,8 +134,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's pieces, each with its place in a sequence of at most 2,048 words."""
-    return pack_documents(read_corpus(spark, sf_dir))
+    """Every document's pieces, each with its place in a sequence of at most 2,048 words.
+
+    Near duplicates, by 5-word shingles and a Jaccard index of 0.8, never share a sequence.
+    """
+    return pack_documents(read_corpus(spark, sf_dir), cluster=Similarity(words=5, percent=80))
 
 
 def _count(values: Column) -> Column:
