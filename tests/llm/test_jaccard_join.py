@@ -87,3 +87,20 @@ def test_union_find_follows_a_long_path_and_a_star(spark):
 def test_the_sample_corpus(spark, medium_dir):
     expected = brute_force.near_duplicates(corpora.stored_documents(medium_dir), 3, 90)
     assert bag(queries.jaccard_join(spark, medium_dir)) == expected
+
+
+def test_texts_that_share_few_parts_are_sketched_only_once(spark):
+    n_sketched = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def hashes(self, text):
+            n_sketched.add(1)
+            return super().hashes(text)
+
+    docs = [(number, prose(number, 300)) for number in range(40)]
+    docs.append((40, edited(docs[0][1], 1, 2)))
+    found = jaccard_join.near_duplicate_components(as_frame(spark, docs), Counting()).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == {
+        number: (len(Similarity().shingles(text.encode())), number % 40) for number, text in docs
+    }
+    assert n_sketched.value < 1.5 * len(docs)

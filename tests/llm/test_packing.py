@@ -96,3 +96,11 @@ def test_near_copies_never_share_a_sequence_whatever_their_ids(spark, tmp_path):
 def test_the_sample_corpus_leaves_little_padding(spark, medium_dir):
     sequences = queries.best_fit_packing(spark, medium_dir).groupBy("sequence_id").sum("n_words")
     assert sequences.agg(F.avg("sum(n_words)")).first()[0] > 0.98 * 2048
+
+
+def test_words_are_counted_alike_with_and_without_a_cluster_column(spark):
+    texts = ["a", "b c", "", None, " \t\n", "\x0bx\x0c\x1cy\r", "né\u00a0e \x00", "z"]
+    docs = as_frame(spark, list(enumerate(texts)))
+    for cluster in (None, "doc_id"):
+        found = pack_documents(docs, cluster=cluster).orderBy("doc_id").collect()
+        assert [row.n_words for row in found] == [1, 2, 0, 0, 0, 2, 2, 1]

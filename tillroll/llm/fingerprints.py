@@ -7,12 +7,12 @@ ones by chance, which only costs their holders a closer look. Only the shared on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columnar import lists, look_up, run_lengths, run_starts, text_blocks
@@ -23,26 +23,39 @@ BLOCK_BYTES = 4 << 20
 CROWD = 1 << 14
 LOCAL_CROWD = 32
 
-Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, ...]]
 
 
-def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, buckets: int) -> DataFrame:
+def shared_fingerprints(
+    texts: DataFrame, fingerprinter: Fingerprinter, buckets: int, notes: Sequence[str] = ()
+) -> DataFrame:
     """Per ``row_key``, the fingerprints it has ``shared`` with other rows, and how many hold each.
 
     ``fingerprinter`` turns a block of texts into ascending row numbers and 64-bit fingerprints.
     Every holder of a fingerprint is told the same number.
+
+    After those it gives a count per text for each of the ``notes``, which become columns. They are
+    null wherever one entry of ``shared`` might stand for several fingerprints.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            rows, prints = fingerprinter(block["text"])
-            yield _deal(block["row_key"].to_numpy()[rows], _addresses(prints, buckets), buckets)
+            keys = block["row_key"].to_numpy()
+            rows, prints, *counts = fingerprinter(block["text"])
+            yield (dealt := _deal(keys[rows], _addresses(prints, buckets), buckets))
+            if counts and len(dealt["tags"].flatten()) == len(prints):
+                yield _note(keys, counts, buckets)
+
+    def noted(number: int) -> Column:
+        address = F.col("address")
+        count = F.when(F.shiftright(address, 32) == -1 - number, address.bitwiseAND(0xFFFFFFFF))
+        return F.when(F.count(count) == 1, F.max(count)).alias(notes[number])
 
     bundles = "bucket long, home long, tags array<int>, keys array<long>, crowded array<boolean>"
     reply = "row_key long, address long, holders int"
     replies = texts.mapInArrow(deal, bundles).groupBy("bucket").applyInArrow(_count_holders, reply)
-    shared = F.collect_list(F.struct("address", "holders")).alias("shared")
-    return replies.groupBy("row_key").agg(shared)
+    shared = F.collect_list(F.when(F.col("address") >= 0, F.struct("address", "holders")))
+    return replies.groupBy("row_key").agg(shared.alias("shared"), *map(noted, range(len(notes))))
 
 
 def holder_counter(block: pa.RecordBatch, buckets: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -78,6 +91,16 @@ def _deal(keys: np.ndarray, prints: np.ndarray, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[firsts], "home": prints[firsts] >> 32, **bundles})
 
 
+def _note(keys: np.ndarray, counts: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A bundle per kind of count. Its negative ``home`` lets it pass through any bucket."""
+    kinds = np.arange(len(counts))
+    tags, owners = np.concatenate(counts).astype(np.int32), np.tile(keys, len(kinds))
+    columns = {"tags": tags, "keys": owners, "crowded": np.zeros(len(tags), bool)}
+    bundles = {name: lists(values, kinds * len(keys)) for name, values in columns.items()}
+    bucket = np.full(len(kinds), keys[0] % buckets)
+    return pa.record_batch({"bucket": bucket, "home": -1 - kinds, **bundles})
+
+
 def _count_holders(bucket: pa.Table) -> pa.Table:
     tags, keys, crowded = (
         pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "keys", "crowded")
@@ -92,5 +115,5 @@ def _count_holders(bucket: pa.Table) -> pa.Table:
     holders = np.empty(len(order), np.int32)
     holders[order] = np.repeat(counted, sizes)
 
-    shared = holders > 1
+    shared = (holders > 1) | (homes < 0)
     return pa.table({"row_key": keys, "address": prints, "holders": holders}).filter(shared)

@@ -74,8 +74,16 @@ def _rooted(docs: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = bucket_count(docs.sparkSession, corpus.total_bytes(listed), BUCKET_BYTES)
     texts = docs.select(corpus.doc_id(), corpus.row_key(), corpus.text_bytes())
     originals = texts.join(firsts.select("first.row_key"), "row_key").dropDuplicates(_KEYS)
-    shared = shared_fingerprints(originals, partial(_all_part_keys, similarity), buckets)
-    answered = originals.join(shared, "row_key", "left")
+    notes = ("n_shingles", "n_spare")
+    shared = shared_fingerprints(originals, partial(_all_part_keys, similarity), buckets, notes)
+    # A text that shares no more parts than it can spare has no probes, and isn't sketched again.
+    cleared = F.size("shared") <= F.col("n_spare")
+    answered = originals.join(shared, "row_key", "left").select(
+        *_KEYS,
+        F.when(cleared, F.col("n_shingles")).alias("n_shingles"),
+        F.when(cleared, None).otherwise(F.col("shared")).alias("shared"),
+        F.when(cleared, F.lit(b"")).otherwise(F.col("text")).alias("text"),
+    )
     probed = stage(answered.mapInArrow(partial(_probe, similarity, buckets), PROBED))
     roots = _link_candidates(probed.where(F.col("text").isNotNull()), similarity)
 
@@ -147,11 +155,16 @@ def _meet(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     )
 
 
-def _all_part_keys(similarity: Similarity, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    bands = [similarity.part_keys(similarity.hashes(text)) for text in texts.to_pylist()]
-    counts = [sum(map(len, own)) for own in bands]
-    keys = np.concatenate([np.empty(0, np.uint64), *(keys for own in bands for keys in own)])
-    return np.repeat(np.arange(len(texts)), counts), keys
+def _all_part_keys(similarity: Similarity, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The keys of all parts, and each text's size and the parts that it has beyond its rarest."""
+    keys, counts = [np.empty(0, np.uint64)], []
+    for text in texts.to_pylist():
+        hashes = similarity.hashes(text)
+        keys += (bands := similarity.part_keys(hashes))
+        n_spare = min(map(len, bands), default=0) - similarity.reach(len(hashes)) - 1
+        counts.append((sum(map(len, bands)), len(hashes), max(n_spare, 0)))
+    n_keys, sizes, spares = np.array(counts, np.int64).reshape(-1, 3).T
+    return np.repeat(np.arange(len(texts)), n_keys), np.concatenate(keys), sizes, spares
 
 
 def _probe(
@@ -160,12 +173,14 @@ def _probe(
     """Count each text's shingles and choose its probes. Only a text with probes is handed on."""
     for block in text_blocks(batches, BLOCK_BYTES):
         count_holders = holder_counter(block, buckets)
-        sizes, starts, chosen = [], [], []
-        for text, shares in zip(block["text"].to_pylist(), block["shared"].is_valid().to_pylist()):
-            hashes = similarity.hashes(text)
-            sizes.append(len(hashes))
+        sizes, starts, chosen = block["n_shingles"].to_pylist(), [], []
+        for row, size in enumerate(sizes):
             starts.append(len(chosen))
-            for band in similarity.part_keys(hashes) if shares else []:
+            if size is not None:
+                continue
+            hashes = similarity.hashes(block["text"][row].as_py())
+            sizes[row] = len(hashes)
+            for band in similarity.part_keys(hashes):
                 keys = band.view(np.int64)
                 holders = count_holders(keys)
                 rarest = np.lexsort((keys, holders))[: similarity.reach(len(hashes)) + 1]

@@ -16,10 +16,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
+from tillroll.llm.columnar import joined_bytes, portions
+from tillroll.llm.fingerprints import BLOCK_BYTES
 from tillroll.llm.jaccard_join import near_duplicate_components
 from tillroll.llm.parity_sketch import Similarity
 from tillroll.llm.staging import stage
@@ -120,15 +123,29 @@ def _count_words(docs: DataFrame, source: str, cluster: str | Similarity | None)
         corpus.doc_id(),
         corpus.row_key(),
         F.col(source).cast("string").alias("source"),
-        (F.col(cluster) if cluster else F.lit(True)).alias("cluster"),
-        corpus.words(corpus.whole_text()).alias("words"),
+        (F.col(cluster) if cluster else corpus.words(corpus.whole_text())).alias("cluster"),
+        corpus.text_bytes(),
     )
-    name = F.col("cluster") if cluster else F.lower(F.array_join("words", " "))
+    name = F.col("cluster") if cluster else F.lower(F.array_join("cluster", " "))
     code = F.when(F.col("cluster").isNotNull(), F.xxhash64(name))
-    narrow = rows.withColumns({"cluster": code, "n_words": F.size("words")}).drop("words")
+    n_words = F.arrow_udf(_word_counts, "int")("text") if cluster else F.size("cluster")
+    narrow = rows.withColumns({"cluster": code, "n_words": n_words}).drop("text")
     return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies"))
 
 
+def _word_counts(texts: pa.Array) -> pa.Array:
+    """The number of words in each text, found without cutting them out."""
+    counts = [np.empty(0, np.int64)]
+    for start, end in portions(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+        data, borders = joined_bytes(texts.slice(start, end - start))
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        begins = in_word.copy()
+        begins[1:] &= ~in_word[:-1]
+        begins[borders] = in_word[borders]
+        counts.append(np.diff(np.searchsorted(np.flatnonzero(begins), borders)))
+    return pa.array(np.concatenate(counts), pa.int32())
+
+
 def _near_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``cluster`` of each ``row_key``, which serves as id so that rows without one link too."""
     text = F.lower(corpus.whole_text()).alias("text")
