@@ -8,13 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.making import message, store
+from tests.making import line, lines_frame, message, store
 from tillroll.ml.serving import SpendModel
+from tillroll.operators import cleaning, purchase_tallies
 from tillroll.operators.copies import once_per
 from tillroll.plans import customers, profiling, segments
 from tillroll.sources import workspace
 from tillroll.sources.batches import SortedLog, customer_bucket, in_buckets_of
-from tillroll.sources.tables import read_customers
+from tillroll.sources.tables import read_customers, small_table
 from tillroll.streaming.runner import CATCH_UP, read_stream
 
 
@@ -61,6 +62,24 @@ def test_the_buckets_of_a_few_customers_reach_the_scan_of_a_log(spark, out_dir,
     assert sorted(row.customer_id for row in theirs.collect()) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_only_large_accounts_are_shuffled_again_for_their_tallies(
+    spark, plan_of, shrink_limits, large
+):
+    shrink_limits(task_values=1 if large else 100)
+    sales = cleaning.market_sales(lines_frame(spark, [line(price=4.0), line(price=9.0)]))
+    earlier = [(1, 1, "A1", 7.0), (1, 2, "blue mug", 4.0)]
+    known = small_table(spark, earlier, purchase_tallies.CHEAPEST)
+    cheaper = purchase_tallies.cheaper_items(sales, known)
+    n_shuffles = 3 if large else 1
+    assert len(steps(plan_of(cheaper), "Exchange")) == n_shuffles
+    added = purchase_tallies.tally(sales, workspace.materialize(cheaper))
+    assert len(steps(plan_of(added), "Exchange")) == n_shuffles
+    assert dict(cheaper.select("item", "was").collect()) == {"500001": None, "A1": 7.0}
+    counts = added.select("amount", "n_lines", "num_unique_products", "num_unique_descriptions")
+    assert sorted(counts.collect()) == [(4.0, 1, 1, 0), (7.0, 0, -1, 0), (9.0, 1, 0, 0)]
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     data_dir = store(tmp_path, invoice_feed=[message(1)] * 30_000 + [message(2)])
     messages = once_per(read_stream(spark, data_dir, "invoice_feed", CATCH_UP), "message_id")

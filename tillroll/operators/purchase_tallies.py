@@ -7,15 +7,22 @@ so it is tallied at that line's amount, and moved when a cheaper line comes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import double, sum_of, total, varies
+from tillroll.functions.shop_time import calendar_columns
 from tillroll.operators.features import MONTHS, VARIETY_COLUMNS, short_form
 from tillroll.operators.quantiles import large_group_quantiles
-from tillroll.operators.skew import by_group_size
+from tillroll.operators.skew import Step, by_group_size
+from tillroll.sources.batches import customer_bucket
 from tillroll.sources.schemas import BIGINT, DOUBLE, INT, SHOP_TIME, STRING, schema_of
 
+# The rows that one task aggregates and sorts, few enough to stay in its memory.
+TASK_ROWS = 500_000
+
 ITEM = ("customer_id", "kind", "item")
 CHEAPEST = schema_of(customer_id=BIGINT, kind=INT, item=STRING, amount=DOUBLE)
 
@@ -34,29 +41,61 @@ TALLY = schema_of(
 
 
 def cheaper_items(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """The items that ``lines`` hold at a lower ``amount`` than ``known`` did, with that ``was``."""
-    items = F.posexplode(F.array(*map(short_form, VARIETY_COLUMNS.values()))).alias("kind", "item")
-    offered = lines.select("customer_id", items, "amount").where(F.isnotnull("item"))
-    cheapest = offered.groupBy(*ITEM).agg(F.min("amount").alias("amount"))
-    earlier = known.select(*ITEM, F.col("amount").alias("was"))
-    compared = cheapest.join(earlier, list(ITEM), "left").groupBy(*ITEM, "amount")
-    return compared.agg(F.min("was").alias("was")).where("was IS NULL OR amount < was")
+    """The items that ``lines`` hold at a lower ``amount`` than ``known`` did, with that ``was``.
+
+    Every partition is sorted by ``bucket`` and item.
+    """
+    offered = lines.select(
+        "customer_id", "amount", F.array(*map(short_form, VARIETY_COLUMNS.values())).alias("items")
+    )
+    by_kind = (F.when(F.col("kind") == kind, F.col("item")) for kind in range(len(VARIETY_COLUMNS)))
+    earlier = known.select(
+        "customer_id", F.col("amount").alias("was"), F.array(*by_kind).alias("items")
+    )
+
+    def compare(rows: DataFrame) -> DataFrame:
+        items = rows.select("*", F.posexplode("items").alias("kind", "item"))
+        compared = items.where(F.isnotnull("item")).groupBy("bucket", *ITEM)
+        cheapest = compared.agg(F.min("amount").alias("amount"), F.min("was").alias("was"))
+        return cheapest.where("was IS NULL OR amount < was")
+
+    both = offered.unionByName(earlier, allowMissingColumns=True)
+    return _by_bucket(both, compare, ["bucket", "item"])
 
 
 def tally(lines: DataFrame, cheaper: DataFrame) -> DataFrame:
-    """What some lines with calendar columns, and their :func:`cheaper_items`, add to the tally."""
-    sold = lines.select(
-        "customer_id",
-        "amount",
-        *_SUMMED,
-        "price",
-        "invoice_date",
-        "month",
-        F.isnotnull("invoice").alias("invoiced"),
-    )
+    """What some lines and their :func:`cheaper_items` add to the tally.
+
+    Every partition is sorted by ``bucket`` and amount.
+    """
+    invoiced = F.isnotnull("invoice").alias("invoiced")
+    sold = lines.select("customer_id", "amount", "quantity", "price", "invoice_date", invoiced)
     moves = cheaper.selectExpr("customer_id", "kind", "stack(2, amount, 1, was, -1) AS (amount, n)")
     both = sold.unionByName(moves.where(F.isnotnull("amount")), allowMissingColumns=True)
-    return both.groupBy("customer_id", "amount").agg(
+    return _by_bucket(both, _summed_by_amount, ["bucket", "amount"])
+
+
+def _by_bucket(rows: DataFrame, aggregate: Step, order: Sequence[str]) -> DataFrame:
+    """Aggregate the rows of each customer, and sort the result within its partitions.
+
+    These aggregates widen or multiply rows more than they merge them. So ordinary accounts are
+    shuffled once, beforehand, and only large ones by their groups and again for the sort.
+    """
+    n_tasks = max(rows.count() // TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+
+    def ordinary_accounts(own: DataFrame) -> DataFrame:
+        return aggregate(own.repartition(n_tasks, "bucket")).sortWithinPartitions(*order)
+
+    def large_accounts(own: DataFrame) -> DataFrame:
+        return aggregate(own).repartitionByRange(*order).sortWithinPartitions(*order)
+
+    bucketed = rows.select("*", customer_bucket())
+    return by_group_size(bucketed, ["customer_id"], ordinary_accounts, large_accounts)
+
+
+def _summed_by_amount(rows: DataFrame) -> DataFrame:
+    dated = rows.withColumns(calendar_columns(F.col("invoice_date")))
+    return dated.groupBy("bucket", "customer_id", "amount").agg(
         F.count("month").alias("n_lines"),
         F.count_if("invoiced").alias("n_invoiced"),
         *(F.count_if(F.col("month") == month).alias(f"n_in_month_{month}") for month in MONTHS),
@@ -107,7 +146,9 @@ def history_from_tally(rows: DataFrame, cutoff: float | None, median: float | No
 
     def ordinary_accounts(own: DataFrame) -> DataFrame:
         middle = F.percentile(sold, 0.5, weight).alias("median_transaction")
-        return own.groupBy("customer_id").agg(*sums, middle)
+        # A percentile makes Spark sort its input, so it is kept apart from the many summed columns.
+        accounts = own.groupBy("customer_id")
+        return accounts.agg(*sums).join(accounts.agg(middle), "customer_id")
 
     def large_accounts(own: DataFrame) -> DataFrame:
         middles = large_group_quantiles(own, sold, [0.5], ["customer_id"], weight).select(

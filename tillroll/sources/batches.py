@@ -113,9 +113,14 @@ class SortedLog(SnapshotTable):
         super().__init__(spark, path, schema)
         self.order = order
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch together with those that it takes in."""
+    def write(self, rows: DataFrame, batch_id: int, presorted: bool = False) -> DataFrame:
+        """Store one batch together with those that it takes in.
+
+        Rows whose partitions are ``presorted`` are shuffled only if they have to be merged.
+        """
         taken_in = set(self._parts(batch_id - 1)) - set(self._parts(batch_id))
+        if presorted and not taken_in:
+            return super().write(rows, batch_id)
         earlier = self._read_numbered(sorted(taken_in)).drop("batch")
         merged = rows.select(*self.schema.names).unionByName(earlier)
         ordered = merged.repartitionByRange(*self.order).sortWithinPartitions(*self.order)

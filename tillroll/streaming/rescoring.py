@@ -43,7 +43,7 @@ from tillroll.sources.schemas import (
     schema_of,
 )
 from tillroll.sources.tables import read_extracts
-from tillroll.sources.workspace import materialize, output_folder
+from tillroll.sources.workspace import materialize, new_folder, output_folder
 from tillroll.streaming.runner import Pace, for_each_batch, read_stream
 
 # Every batch scores all customers, so a backlog is best taken in one go.
@@ -81,6 +81,9 @@ class CustomerScores:
         self._buyers = SortedLog(spark, f"{folder}/buyers_by_amount", _BUYERS, _BUYERS.names)
         self._cheapest = SortedLog(spark, f"{folder}/cheapest_items", _CHEAPEST, ["bucket", "item"])
         self._purchases = SortedLog(spark, f"{folder}/purchases", _PURCHASES, ["bucket", "amount"])
+        # What the current batch adds, stored once for its several readers.
+        self._cheaper = SnapshotTable(spark, new_folder(spark), schema_of(*_CHEAPEST, was=DOUBLE))
+        self._added = SnapshotTable(spark, new_folder(spark), _PURCHASES)
         self._histories = KeyedTable(
             spark, f"{folder}/purchase_history", PURCHASE_HISTORY, ["customer_id"]
         )
@@ -115,7 +118,7 @@ class CustomerScores:
 
     def _add(self, lines: DataFrame, batch_id: int) -> None:
         """Extend all tallies. The thresholds are stored last, as the sign that those are."""
-        sales = cleaning.with_derived_columns(cleaning.market_sales(lines))
+        sales = cleaning.market_sales(lines)
         thresholds, _ = run_concurrently(
             self._spark,
             lambda: self._add_amounts(lines, batch_id),
@@ -133,12 +136,12 @@ class CustomerScores:
     def _add_purchases(self, sales: DataFrame, batch_id: int) -> None:
         touched = F.lit(False) if batch_id == BEFORE_THE_STREAM else in_buckets_of(sales)
         known = self._cheapest.read(before=batch_id).where(touched)
-        cheaper = materialize(purchase_tallies.cheaper_items(sales, known))
-        added = materialize(purchase_tallies.tally(sales, cheaper))
+        cheaper = self._cheaper.write(purchase_tallies.cheaper_items(sales, known), batch_id)
+        added = self._added.write(purchase_tallies.tally(sales, cheaper), batch_id)
         run_concurrently(
             self._spark,
-            lambda: self._cheapest.write(cheaper.select("*", customer_bucket()), batch_id),
-            lambda: self._purchases.write(added.select("*", customer_bucket()), batch_id),
+            lambda: self._cheapest.write(cheaper, batch_id, presorted=True),
+            lambda: self._purchases.write(added, batch_id, presorted=True),
             lambda: self._buyers.write(added, batch_id),
         )
 
