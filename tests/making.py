@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -96,3 +97,15 @@ def file_times(folder: str | Path) -> dict[str, int]:
     """When each data file under a folder was written."""
     found = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def recorded_calls(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list[tuple]:
+    """A list that gets the arguments of every call of a function, which goes on working."""
+    calls, original = [], getattr(owner, name)
+
+    def recording(*arguments: object) -> object:
+        calls.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
